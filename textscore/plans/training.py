@@ -13,8 +13,8 @@ of shards grows with the number of examples, so every shard's group stays
 bounded.
 
 Posts whose post_id is divisible by 5 are held out: their labels never enter
-training.  Held-out posts are scored in the JVM (the model's weights become
-literal arrays) and evaluated per topic by exact ROC area.
+training.  Held-out posts are scored by an Arrow UDF against the broadcast
+model and evaluated per topic by exact ROC area.
 """
 
 from __future__ import annotations
@@ -98,24 +98,20 @@ def train_topic_classifier(batches: DataFrame, width: int, rounds: int = ROUNDS,
     return w
 
 
-def score_columns(w: np.ndarray, width: int):
-    """Per-topic probability Columns of a fitted model, evaluated in the JVM."""
-    real = F.filter(
-        F.arrays_zip(F.col("input_ids").alias("i"), F.col("attention_mask").alias("m")),
-        lambda e: (e["m"] == 1) & (e["i"] >= len(V.RESERVED)),
-    )
-    count = F.greatest(F.size(real), F.lit(1)).cast("double")
-    logits = []
-    for k in range(N_TOPICS):
-        weights = F.array(*[F.lit(float(v)) for v in w[k, :width]])
-        total = F.aggregate(real, F.lit(0.0), lambda acc, e: acc + F.element_at(weights, e["i"] + 1))
-        logits.append(total / F.sqrt(count) + F.lit(float(w[k, width])))
-    top = F.greatest(*logits)
-    exps = [F.exp(z - top) for z in logits]
-    denom = exps[0]
-    for e in exps[1:]:
-        denom = denom + e
-    return [e / denom for e in exps]
+def score_udf(w: np.ndarray, width: int, spark: SparkSession):
+    """(input_ids, attention_mask) -> per-topic probabilities, with the model broadcast once."""
+    bc = spark.sparkContext.broadcast(w)
+
+    def fn(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        model = bc.value
+        for ids_s, mask_s in batches:
+            ids = np.vstack(ids_s.to_numpy())
+            mask = np.vstack(mask_s.to_numpy())
+            x = np.hstack([_features(ids, mask, width), np.ones((len(ids), 1))])
+            p = _softmax(x @ model.T)
+            yield pd.Series(list(p))
+
+    return F.pandas_udf(fn, "array<double>")
 
 
 def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -123,7 +119,9 @@ def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None
     posts, lex = read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon")
     encoded = V.vocabulary_encode(posts, lex)
     resolved = L.resolve_post_labels(read_table(spark, root, "post_labels"))
-    examples = L.attach_labels(encoded, resolved).where(F.col("label").isNotNull())
+    labelled = L.attach_labels(encoded, resolved).where(F.col("label").isNotNull())
+    # A post with null text has no encoding and cannot be an example.
+    examples = labelled.where(F.col("input_ids").isNotNull())
     held = F.pmod(F.col("post_id"), F.lit(HOLDOUT_MODULUS)) == 0
     width = V.VOCABULARY_SIZE + len(V.RESERVED)
 
@@ -138,8 +136,7 @@ def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None
     ).parquet(model_path)
 
     test = examples.where(held)
-    probs = score_columns(w, width)
-    scored = test.select("label", F.array(*probs).alias("p"))
+    scored = test.select("label", score_udf(w, width, spark)(F.col("input_ids"), F.col("attention_mask")).alias("p"))
     long = scored.select(
         "label", F.posexplode("p").alias("topic_index", "score")
     ).withColumn("positive", F.col("label") == F.col("topic_index"))
