@@ -1,9 +1,12 @@
 """Summarising tables of documents.
 
 The input is filtered (valid documents, one row per key) *before* the model
-column is added, and then repartitioned by key so that a Parquet file with a
-single large row group does not leave all model work to one task.  The model
-is a nondeterministic UDF, so Catalyst neither duplicates nor reorders it.
+column is added.  Input that comes out of a deduplication is already spread
+over the shuffle partitions; a raw scan is repartitioned only when it has
+fewer splits than the cluster has task slots (a small file with one large row
+group would otherwise leave all model work to one task), so a large scan is
+never shuffled just to be scored.  The model is a nondeterministic UDF, so
+Catalyst neither duplicates nor reorders it.
 """
 
 from __future__ import annotations
@@ -20,10 +23,15 @@ from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_versi
 DEFAULT_CONFIG = GenerationConfig(min_length=20, max_length=40, truncation=True, do_sample=False)
 
 
-def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-repartition rows by key before per-row model work."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, n), key)
+def spread_scan(df: DataFrame, key: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Repartition a raw scan (no shuffle in its plan) that has fewer splits than task slots.
+
+    Counting the splits of a scan only lists files; it runs no job.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def config_for(version: ModelVersion, seed: int | None = None) -> GenerationConfig:
@@ -44,11 +52,16 @@ def summarize_table(
     text: str,
     config: GenerationConfig = DEFAULT_CONFIG,
     out: str = "generated_summary",
-    partitions: int | None = None,
+    scan_input: bool = False,
 ) -> DataFrame:
-    """Keep all input columns of rows with valid text and append a summary."""
+    """Keep all input columns of rows with valid text and append a summary.
+
+    Set `scan_input` when `df` is a plain table scan, to spread small scans.
+    """
     valid = df.where(is_valid_text(text))
-    return spread(valid, key, partitions).withColumn(out, summarize_column(text, config, key=key))
+    if scan_input:
+        valid = spread_scan(valid, key)
+    return valid.withColumn(out, summarize_column(text, config, key=key))
 
 
 def summarize_articles(articles: DataFrame, config: GenerationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -96,7 +109,7 @@ def staging_comparison(articles: DataFrame, registry: DataFrame, split: str = "v
     prod = resolve_version(registry, SUMMARIZER, stage="production")
     stag = resolve_version(registry, SUMMARIZER, stage="staging")
     current = current_articles(articles).where(F.col("split") == split).select("article_id", "document")
-    both = spread(current, "article_id").select(
+    both = current.select(
         "article_id",
         summarize_column("document", config_for(prod, seed), key="article_id").alias("production_summary"),
         summarize_column("document", config_for(stag, seed), key="article_id").alias("staging_summary"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from textscore.functions.text import normalize_text, normalized_tokens
 from textscore.operators.dedupe import dedupe_post_deliveries
 from textscore.operators.lexicon import emoji_names
+from textscore.session import cut_lineage
 
 # Reserved vocabulary entries and their ids: start, padding, end, unknown.
 RESERVED = [("<s>", 0), ("<pad>", 1), ("</s>", 2), ("<unk>", 3)]
@@ -133,7 +134,12 @@ def all_post_tokens(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def vocabulary_encode(posts: DataFrame, lexicon: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Build the vocabulary from the posts, then encode every post to 64 ids and a mask."""
-    tokens = post_token_arrays(posts, lexicon)
-    vocab = vocabulary_map(build_vocabulary(tokens, size))
-    return encode_with_vocabulary(all_post_tokens(posts, lexicon), vocab)
+    """Build the vocabulary from the posts, then encode every post to 64 ids and a mask.
+
+    The normalised tokens feed two passes (counting, then encoding), so they
+    are computed once and checkpointed instead of deduplicating and
+    normalising the feed twice.
+    """
+    tokens = cut_lineage(all_post_tokens(posts, lexicon))
+    vocab = vocabulary_map(build_vocabulary(tokens.where(F.col("tokens").isNotNull()), size))
+    return encode_with_vocabulary(tokens, vocab)

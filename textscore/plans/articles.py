@@ -90,7 +90,7 @@ def staging_comparison(spark: SparkSession, root: str) -> DataFrame:
 def summarize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document of the shared document table with a generated summary appended."""
     docs = read_table(spark, root, "documents")
-    return SM.summarize_table(docs, "doc_id", "text")
+    return SM.summarize_table(docs, "doc_id", "text", scan_input=True)
 
 
 def register_summary_function(spark: SparkSession, registry: DataFrame, name: str = SQL_FUNCTION_NAME):

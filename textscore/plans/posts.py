@@ -18,7 +18,8 @@ from textscore.operators import topics as TP
 from textscore.operators import vocab as V
 from textscore.operators.dedupe import dedupe_post_deliveries, quarantine_posts
 from textscore.operators.lexicon import emoji_names
-from textscore.session import scratch_path
+from textscore.operators.summarize import spread_scan
+from textscore.session import cut_lineage, scratch_path
 from textscore.sources import read_table
 from textscore import streaming as S
 
@@ -30,49 +31,54 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "posts")
 
 
+def _scanned_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts for row-by-row jobs: a scan with too few splits is spread over the task slots."""
+    return spread_scan(_posts(spark, root))
+
+
 # ----------------------------------------------------- normalisation steps
 
 
 def fold_punctuation(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.fold_punctuation("text").alias("folded"))
+    return _scanned_posts(spark, root).select("post_id", X.fold_punctuation("text").alias("folded"))
 
 
 def post_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.post_tokens("text").alias("tokens"))
+    return _scanned_posts(spark, root).select("post_id", X.post_tokens("text").alias("tokens"))
 
 
 def mask_mentions(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.mask_mentions(X.post_tokens("text")).alias("tokens"))
+    return _scanned_posts(spark, root).select("post_id", X.mask_mentions(X.post_tokens("text")).alias("tokens"))
 
 
 def mask_urls(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.mask_urls(X.post_tokens("text")).alias("tokens"))
+    return _scanned_posts(spark, root).select("post_id", X.mask_urls(X.post_tokens("text")).alias("tokens"))
 
 
 def demojize_tokens(spark: SparkSession, root: str) -> DataFrame:
     names = emoji_names(read_table(spark, root, "emoji_lexicon"))
-    return _posts(spark, root).select("post_id", X.demojize_tokens(X.post_tokens("text"), names).alias("tokens"))
+    return _scanned_posts(spark, root).select("post_id", X.demojize_tokens(X.post_tokens("text"), names).alias("tokens"))
 
 
 def split_negations(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.split_negations(X.joined_tokens("text")).alias("rewritten"))
+    return _scanned_posts(spark, root).select("post_id", X.split_negations(X.joined_tokens("text")).alias("rewritten"))
 
 
 def split_clitics(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.split_clitics(X.joined_tokens("text")).alias("rewritten"))
+    return _scanned_posts(spark, root).select("post_id", X.split_clitics(X.joined_tokens("text")).alias("rewritten"))
 
 
 def join_meridiem(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.join_meridiem(X.joined_tokens("text")).alias("rewritten"))
+    return _scanned_posts(spark, root).select("post_id", X.join_meridiem(X.joined_tokens("text")).alias("rewritten"))
 
 
 def squeeze_whitespace(spark: SparkSession, root: str) -> DataFrame:
-    return _posts(spark, root).select("post_id", X.squeeze_whitespace("text").alias("squeezed"))
+    return _scanned_posts(spark, root).select("post_id", X.squeeze_whitespace("text").alias("squeezed"))
 
 
 def normalize_posts(spark: SparkSession, root: str) -> DataFrame:
     names = emoji_names(read_table(spark, root, "emoji_lexicon"))
-    return _posts(spark, root).select("post_id", X.normalize_text("text", names).alias("normalized"))
+    return _scanned_posts(spark, root).select("post_id", X.normalize_text("text", names).alias("normalized"))
 
 
 def select_text_input(spark: SparkSession, root: str, key: str = "post_id", column: str | None = None) -> DataFrame:
@@ -135,8 +141,8 @@ def vocabulary_encode(spark: SparkSession, root: str) -> DataFrame:
 
 def _vocab_ids(spark: SparkSession, root: str) -> DataFrame:
     posts, lex = _posts(spark, root), read_table(spark, root, "emoji_lexicon")
-    vocab = V.vocabulary_map(V.build_vocabulary(V.post_token_arrays(posts, lex)))
-    tokens = V.all_post_tokens(posts, lex)
+    tokens = cut_lineage(V.all_post_tokens(posts, lex))
+    vocab = V.vocabulary_map(V.build_vocabulary(tokens.where(F.col("tokens").isNotNull())))
     return tokens.select("post_id", V.truncate_ids(V.token_ids("tokens", vocab)).alias("ids"))
 
 

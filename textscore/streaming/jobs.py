@@ -114,7 +114,7 @@ def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint:
     def each(batch: DataFrame, batch_id: int) -> None:
         first = dedupe_post_deliveries(batch).select("post_id", "text", "received_at")
         fresh = unseen(first, _read_sink(spark, sink), ["post_id"], "received_at", batch_id, horizon)
-        scored = score_texts(fresh, "text", spec, emoji, key="post_id")
+        scored = score_texts(fresh, "text", spec, emoji)
         out = scored.select("post_id", "received_at", F.lit(version.version).alias("model_version"), *TOPIC_COLUMNS)
         _write_batch(out, sink, batch_id)
 
