@@ -47,6 +47,20 @@ CASES = {
     "label_topic_scores": (H.label_topic_scores, R.HEAD_TOPIC_SCORES_SQL),
     "evaluate_summary_overlap": (A.evaluate_summary_overlap, R.EVALUATE_SUMMARY_OVERLAP_SQL),
     "source_summary_quality": (A.source_summary_quality, R.SOURCE_SUMMARY_QUALITY_SQL),
+    "topic_score_profile": (H.topic_score_profile, R.TOPIC_SCORE_PROFILE_SQL),
+    "top_posts_per_topic": (H.top_posts_per_topic, R.TOP_POSTS_PER_TOPIC_SQL),
+    "compare_encoder_versions": (H.compare_encoder_versions, R.COMPARE_ENCODER_VERSIONS_SQL),
+    "account_topic_profile": (H.account_topic_profile, R.ACCOUNT_TOPIC_PROFILE_SQL),
+    "daily_topic_trends": (H.daily_topic_trends, R.DAILY_TOPIC_TRENDS_SQL),
+    "evaluate_head_on_labels": (H.evaluate_head_on_labels, R.EVALUATE_HEAD_ON_LABELS_SQL),
+    "truncate_token_ids": (P.truncate_token_ids, R.TRUNCATE_TOKEN_IDS_SQL),
+    "pad_and_mask": (P.pad_and_mask, R.PAD_AND_MASK_SQL),
+    "vocabulary_encode": (P.vocabulary_encode, R.VOCABULARY_ENCODE_SQL),
+    "attach_labels": (P.attach_labels, R.ATTACH_LABELS_SQL),
+    "unmapped_symbols": (P.unmapped_symbols, R.UNMAPPED_SYMBOLS_SQL),
+    "dense_projection": (H.dense_projection, R.DENSE_PROJECTION_SQL),
+    "tanh_gelu": (H.tanh_gelu, R.TANH_GELU_SQL),
+    "sigmoid_scores": (H.sigmoid_scores, R.SIGMOID_SCORES_SQL),
 }
 
 

@@ -9,8 +9,13 @@ limit before the shuffle, so only k candidates per task and group move.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textscore.functions.text import WS, is_blank, post_tokens, fold_punctuation, word_count
 from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES
@@ -222,16 +227,30 @@ def late_arrival_report(posts: DataFrame) -> DataFrame:
 
 
 def unmapped_symbols(posts_first: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Single-code-point symbol tokens (So, Sk) that the lexicon does not name."""
+    """Single-code-point symbol tokens (categories So, Sk) that the lexicon does not name.
+
+    Counting runs in the JVM over every token; the Unicode category is then
+    looked up in Python for the distinct candidate symbols only (bounded by
+    the number of code points), because the JVM's regex tables lag behind
+    current Unicode and miss newer emoji.
+    """
     toks = posts_first.select("post_id", F.explode(post_tokens(fold_punctuation("text"))).alias("symbol"))
-    single = toks.where((F.length("symbol") == 1) & F.regexp_like("symbol", F.lit(r"^[\p{So}\p{Sk}]$")))
+    single = toks.where(F.length("symbol") == 1)
     known = lexicon.select("symbol").distinct()
     # The lexicon is a small lookup table; the anti join is broadcast by size.
     missing = single.join(known, "symbol", "left_anti")
     agg = missing.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("post_id").alias("n_posts"))
-    hexcode = F.upper(F.hex(F.ascii("symbol")))
-    padded = F.when(F.length(hexcode) < 4, F.lpad(hexcode, 4, "0")).otherwise(hexcode)
-    return agg.select("symbol", F.concat(F.lit("U+"), padded).alias("code_point"), "n", "n_posts")
+    info = agg.withColumn("_u", _symbol_info("symbol"))
+    return info.where(F.col("_u.is_symbol")).select("symbol", F.col("_u.code_point").alias("code_point"), "n", "n_posts")
+
+
+@F.pandas_udf(
+    T.StructType([T.StructField("is_symbol", T.BooleanType()), T.StructField("code_point", T.StringType())])
+)
+def _symbol_info(symbols: pd.Series) -> pd.DataFrame:
+    cats = symbols.map(lambda s: unicodedata.category(s) in ("So", "Sk"))
+    points = symbols.map(lambda s: f"U+{ord(s):04X}")
+    return pd.DataFrame({"is_symbol": cats, "code_point": points})
 
 
 def trimmed(col: str):

@@ -314,3 +314,140 @@ SOURCE_SUMMARY_QUALITY_SQL = (
     "avg(p.recall) AS mean_recall, avg(p.f1) AS mean_f1 FROM pairs p JOIN latest l USING (article_id) "
     "GROUP BY l.source, p.model_version"
 )
+
+
+# ------------------------------------------------ reports over head scores
+
+_SCORES_CTE = f"scores AS ({HEAD_TOPIC_SCORES_SQL})"
+_OK_SCORES = f"ok AS (SELECT * FROM scores WHERE {TOPIC_COLUMNS[0]} IS NOT NULL)"
+_LONG = (
+    "long AS ("
+    + " UNION ALL ".join(
+        f"SELECT post_id, encoder_version, {i} AS topic_index, '{c}' AS topic, {c} AS score FROM ok"
+        for i, c in enumerate(TOPIC_COLUMNS)
+    )
+    + ")"
+)
+
+TOPIC_SCORE_PROFILE_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, {_LONG} SELECT encoder_version, topic, count(*) AS n, "
+    "avg(score) AS mean_score, max(score) AS max_score, "
+    "(count(CASE WHEN score > 0.5 THEN 1 END) / count(*))::DOUBLE AS share_above_half FROM long "
+    "GROUP BY encoder_version, topic"
+)
+
+TOP_POSTS_PER_TOPIC_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, {_LONG} SELECT encoder_version, topic, rank_no, post_id, score FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY encoder_version, topic ORDER BY score DESC, post_id) AS INTEGER) "
+    "AS rank_no FROM long) WHERE rank_no <= 10"
+)
+
+_TOPIC_NAME_LIST = "['Technology', 'Environment', 'Politics', 'Entertainment', 'Health & Wellness']"
+
+COMPARE_ENCODER_VERSIONS_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, d AS (SELECT a.post_id, ["
+    + ", ".join(f"abs(b.{c} - a.{c})" for c in TOPIC_COLUMNS)
+    + "] AS diffs FROM ok a JOIN ok b ON a.post_id = b.post_id AND a.encoder_version = 1 AND b.encoder_version = 2) "
+    "SELECT post_id, list_max(diffs) AS max_abs_diff, "
+    f"{_TOPIC_NAME_LIST}[list_position(list_transform(diffs, lambda x: x >= list_max(diffs) - 1e-12), true)] AS topic FROM d"
+)
+
+_TOPIC_MEANS = ", ".join(f"avg(s.{c}) AS {c}" for c in TOPIC_COLUMNS)
+
+ACCOUNT_TOPIC_PROFILE_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, {_FIRST_POSTS_CTE} SELECT f.account, s.encoder_version, count(*) AS n_posts, "
+    f"{_TOPIC_MEANS} FROM ok s JOIN first_posts f USING (post_id) GROUP BY f.account, s.encoder_version"
+)
+
+DAILY_TOPIC_TRENDS_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, {_FIRST_POSTS_CTE} SELECT CAST(f.created_at AT TIME ZONE 'UTC' AS DATE) AS day, "
+    f"f.lang, s.encoder_version, count(*) AS n_posts, {_TOPIC_MEANS} FROM ok s JOIN first_posts f USING (post_id) "
+    "GROUP BY 1, 2, 3"
+)
+
+EVALUATE_HEAD_ON_LABELS_SQL = (
+    f"WITH {_SCORES_CTE}, {_OK_SCORES}, {_LONG}, labels AS ({RESOLVE_POST_LABELS_SQL}), "
+    "ex AS (SELECT l.encoder_version, l.topic_index, l.post_id, l.score, (lab.label = l.topic_index) AS pos "
+    "FROM long l JOIN labels lab USING (post_id)), "
+    "cnt AS (SELECT encoder_version, topic_index, count(*) AS n_examples, count(CASE WHEN pos THEN 1 END) AS n_positive "
+    "FROM ex GROUP BY 1, 2), "
+    "pairs AS (SELECT p.encoder_version, p.topic_index, sum(CASE WHEN p.score > n.score THEN 1.0 "
+    "WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS u FROM ex p JOIN ex n ON p.encoder_version = n.encoder_version "
+    "AND p.topic_index = n.topic_index AND p.pos AND NOT n.pos GROUP BY 1, 2) "
+    f"SELECT c.encoder_version, CAST(c.topic_index AS INTEGER) AS topic_index, {_TOPIC_NAME_LIST}[c.topic_index + 1] AS topic, "
+    "c.n_examples, c.n_positive, CASE WHEN c.n_positive > 0 AND c.n_positive < c.n_examples "
+    "THEN pairs.u / (c.n_positive * (c.n_examples - c.n_positive)) END::DOUBLE AS auc "
+    "FROM cnt c LEFT JOIN pairs USING (encoder_version, topic_index)"
+)
+
+
+# --------------------------------------------------- vocabulary encodings
+
+_ALL_TOKENS_CTE = (
+    f"{_TOKEN_ROWS_CTE}, counts AS (SELECT token, count(*) AS n FROM toks "
+    "WHERE token NOT IN ('<s>', '<pad>', '</s>', '<unk>') GROUP BY token), "
+    "ranked AS (SELECT token, CAST(3 + row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS id FROM counts), "
+    "vocab AS (SELECT token, id FROM ranked WHERE id < 1004 UNION ALL SELECT * FROM (VALUES ('<s>', 0), "
+    "('<pad>', 1), ('</s>', 2), ('<unk>', 3)) v(token, id)), "
+    "vmap AS (SELECT map(list(token), list(id)) AS m FROM vocab), "
+    "alltok AS (SELECT post_id, CASE WHEN text IS NULL THEN NULL ELSE "
+    f"list_filter(string_split({_normalized('text')}, ' '), lambda t: t <> '') END AS tokens FROM first_posts, names_map), "
+    "ids AS (SELECT post_id, len(tokens) AS k, CASE WHEN tokens IS NULL THEN NULL ELSE list_concat([0], "
+    "list_transform(list_slice(tokens, 1, 62), lambda t: coalesce(m[t], 3)), [2]) END AS ids FROM alltok, vmap)"
+)
+
+TRUNCATE_TOKEN_IDS_SQL = f"WITH {_ALL_TOKENS_CTE} SELECT post_id, CAST(ids AS INTEGER[]) AS ids FROM ids"
+
+PAD_AND_MASK_SQL = (
+    f"WITH {_ALL_TOKENS_CTE} SELECT post_id, "
+    "CASE WHEN ids IS NOT NULL THEN CAST(list_concat(ids, list_transform(range(64 - len(ids)), lambda x: 1)) "
+    "AS INTEGER[]) END AS input_ids, CASE WHEN ids IS NOT NULL THEN CAST(list_concat(list_transform(range(len(ids)), "
+    "lambda x: 1), list_transform(range(64 - len(ids)), lambda x: 0)) AS INTEGER[]) END AS attention_mask FROM ids"
+)
+
+VOCABULARY_ENCODE_SQL = (
+    f"WITH {_ALL_TOKENS_CTE} SELECT post_id, "
+    "CASE WHEN ids IS NOT NULL THEN CAST(list_concat(ids, list_transform(range(64 - len(ids)), lambda x: 1)) "
+    "AS INTEGER[]) END AS input_ids, CASE WHEN ids IS NOT NULL THEN CAST(list_concat(list_transform(range(len(ids)), "
+    "lambda x: 1), list_transform(range(64 - len(ids)), lambda x: 0)) AS INTEGER[]) END AS attention_mask, CAST(k AS INTEGER) AS n_tokens FROM ids"
+)
+
+ATTACH_LABELS_SQL = (
+    f"WITH {_ALL_TOKENS_CTE}, labels AS ({RESOLVE_POST_LABELS_SQL}) SELECT ids.post_id, "
+    "CASE WHEN ids IS NOT NULL THEN CAST(list_concat(ids, list_transform(range(64 - len(ids)), lambda x: 1)) "
+    "AS INTEGER[]) END AS input_ids, CASE WHEN ids IS NOT NULL THEN CAST(list_concat(list_transform(range(len(ids)), "
+    "lambda x: 1), list_transform(range(64 - len(ids)), lambda x: 0)) AS INTEGER[]) END AS attention_mask, labels.label FROM ids LEFT JOIN labels USING (post_id)"
+)
+
+UNMAPPED_SYMBOLS_SQL = (
+    f"WITH {_FIRST_POSTS_CTE}, t AS (SELECT post_id, unnest(regexp_extract_all({_fold('text')}, {_TOKENS})) AS symbol "
+    "FROM first_posts) SELECT symbol, printf('U+%04X', ord(symbol)) AS code_point, count(*) AS n, "
+    "count(DISTINCT post_id) AS n_posts FROM t WHERE length(symbol) = 1 AND regexp_matches(symbol, '^[\\p{So}\\p{Sk}]$') "
+    "AND symbol NOT IN (SELECT symbol FROM emoji_lexicon) GROUP BY symbol"
+)
+
+
+# ------------------------------------------------------- head, stage by stage
+
+_PROJECTED_CTE = (
+    "valid AS (SELECT post_id, encoder_version, CAST(state AS DOUBLE[]) AS s FROM encoder_states "
+    f"WHERE state IS NOT NULL AND len(state) = 768 AND {_FINITE}), "
+    "proj AS (SELECT v.post_id, v.encoder_version, list(h.bias + list_dot_product(v.s, CAST(h.weights AS DOUBLE[])) "
+    "ORDER BY h.out_index) AS projected FROM valid v, head_weights h GROUP BY v.post_id, v.encoder_version), "
+    "projected AS (SELECT e.post_id, e.encoder_version, p.projected FROM encoder_states e LEFT JOIN proj p "
+    "ON e.post_id = p.post_id AND e.encoder_version = p.encoder_version)"
+)
+
+_GELU_TANH = "0.5 * tanh(x) * (1.0 + " + _erf_sql("tanh(x) / sqrt(2.0)") + ")"
+
+DENSE_PROJECTION_SQL = f"WITH {_PROJECTED_CTE} SELECT * FROM projected"
+
+TANH_GELU_SQL = (
+    f"WITH {_PROJECTED_CTE} SELECT post_id, encoder_version, "
+    f"list_transform(projected, lambda x: {_GELU_TANH}) AS activated FROM projected"
+)
+
+SIGMOID_SCORES_SQL = (
+    f"WITH {_PROJECTED_CTE} SELECT post_id, encoder_version, "
+    f"list_transform(projected, lambda x: 1.0 / (1.0 + exp(-({_GELU_TANH})))) AS scores FROM projected"
+)
