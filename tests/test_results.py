@@ -55,3 +55,16 @@ def test_stage_resolution(spark, small):
 
     with pytest.raises(NoSuchModelVersion):
         resolve_version(reg, "news_summarizer", stage="canary")
+
+
+def test_signature_check(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from textscore.sources.tables import SchemaMismatch, require_schema, schema_violations
+
+    df = spark.createDataFrame([(1, 2)], "doc_id long, text int")
+    sig = T.StructType([T.StructField("text", T.StringType()), T.StructField("lang", T.StringType())])
+    assert schema_violations(df, sig) == ["column text is int, expected string", "missing column lang"]
+    with pytest.raises(SchemaMismatch):
+        require_schema(df, sig)

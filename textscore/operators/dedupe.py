@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscore.functions.text import is_blank, is_valid_text
@@ -89,17 +89,27 @@ def quarantine_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each post's first row is its earliest delivery (ties as in
     `dedupe_post_deliveries`).  Reasons, first that applies: null_text,
     blank_text, duplicate_delivery (not the post's first row).  At most one
-    clean row per post.  The window is partitioned by post_id, so every group
-    is one post's handful of deliveries.
+    clean row per post.
+
+    Identical deliveries are collapsed by a grouping over all columns (combined
+    map-side), and each post's first row is a `min` over an ordering struct,
+    so even a post delivered millions of times never lands whole in one task;
+    copies are re-expanded only when the output rows are written.
     """
-    w = Window.partitionBy("post_id").orderBy(*[F.col(c).asc_nulls_first() for c in FIRST_DELIVERY_ORDER])
-    ranked = posts.withColumn("_rn", F.row_number().over(w))
+    order = F.struct(*FIRST_DELIVERY_ORDER, "created_at")
+    counted = posts.groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    first = counted.groupBy("post_id").agg(F.min(order).alias("_first"))
+    tagged = counted.join(first, "post_id").withColumn("_is_first", order.eqNullSafe(F.col("_first")))
     reason = (
         F.when(F.col("text").isNull(), F.lit("null_text"))
         .when(is_blank("text"), F.lit("blank_text"))
-        .when(F.col("_rn") > 1, F.lit("duplicate_delivery"))
+        .when(~F.col("_is_first"), F.lit("duplicate_delivery"))
     )
-    tagged = ranked.withColumn("reason", reason).drop("_rn")
+    tagged = tagged.withColumn("reason", reason)
     clean = tagged.where(F.col("reason").isNull()).select(*POST_COLUMNS)
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(*POST_COLUMNS, "reason")
-    return clean, quarantined
+    bad = tagged.where(F.col("reason").isNotNull()).select(*POST_COLUMNS, "reason", F.col("_n").alias("_copies"))
+    extra = tagged.where(F.col("reason").isNull() & (F.col("_n") > 1)).select(
+        *POST_COLUMNS, F.lit("duplicate_delivery").alias("reason"), (F.col("_n") - 1).alias("_copies")
+    )
+    quarantined = bad.unionByName(extra).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return clean, quarantined.drop("_copies", "_i")

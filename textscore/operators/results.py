@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles, quarantine_articles
@@ -139,11 +139,22 @@ def rescore_after_promotion_job(spark: SparkSession, articles: DataFrame, result
 
 
 def kept_results(results: DataFrame) -> DataFrame:
-    """Per (article_id, model_version): latest scored_at, then a non-null summary, then the smallest."""
-    w = Window.partitionBy("article_id", "model_version").orderBy(
-        F.col("scored_at").desc(), F.col("generated_summary").isNull().asc(), F.col("generated_summary").asc()
+    """Per (article_id, model_version): latest scored_at, then a non-null summary, then the smallest.
+
+    A `min` over (-scored_at, summary is null, summary) expresses that order,
+    so repeated result rows are combined map-side instead of being ranked in
+    one window task per key.
+    """
+    order = F.struct(
+        (-F.unix_micros("scored_at")).alias("a"),
+        F.col("generated_summary").isNull().alias("b"),
+        F.col("generated_summary").alias("c"),
+        F.col("scored_at").alias("d"),
+    )
+    kept = results.groupBy("article_id", "model_version").agg(F.min(order).alias("_k"))
+    return kept.select(
+        "article_id", "model_version", F.col("_k.c").alias("generated_summary"), F.col("_k.d").alias("scored_at")
     )
-    return results.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def upsert_snapshot(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime) -> DataFrame:

@@ -154,3 +154,32 @@ def corpus_split_scan(articles: DataFrame, version: str = "1.2.0", split: str =
     predicate.
     """
     return articles.where((articles["version"] == version) & (articles["split"] == split))
+
+
+class SchemaMismatch(ValueError):
+    pass
+
+
+def schema_violations(df: DataFrame, expected: T.StructType) -> list[str]:
+    """Differences between `df`'s columns and a model's declared input signature.
+
+    Checks that every expected column exists with the expected type; extra
+    columns are allowed (scoring keeps them).  Row-level rules (nulls, blank
+    text, array lengths) are counted by the check reports instead.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    problems = []
+    for field in expected.fields:
+        if field.name not in actual:
+            problems.append(f"missing column {field.name}")
+        elif actual[field.name] != field.dataType:
+            problems.append(f"column {field.name} is {actual[field.name].simpleString()}, expected {field.dataType.simpleString()}")
+    return problems
+
+
+def require_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
+    """`df` unchanged if it carries the expected columns and types; raises otherwise."""
+    problems = schema_violations(df, expected)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return df

@@ -97,9 +97,10 @@ def stream_dedupe_posts(spark: SparkSession, source: str, sink: str, checkpoint:
     feed = read_feed(spark, source, POSTS, file_glob)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_post_deliveries(batch)
+        first = dedupe_post_deliveries(batch).persist()
         fresh = unseen(first, _read_sink(spark, sink), ["post_id"], "received_at", batch_id, horizon)
         _write_batch(fresh.select(*POST_COLUMNS), sink, batch_id)
+        first.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
 
@@ -112,11 +113,12 @@ def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint:
     feed = read_feed(spark, source, POSTS, file_glob)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_post_deliveries(batch).select("post_id", "text", "received_at")
+        first = dedupe_post_deliveries(batch).select("post_id", "text", "received_at").persist()
         fresh = unseen(first, _read_sink(spark, sink), ["post_id"], "received_at", batch_id, horizon)
         scored = score_texts(fresh, "text", spec, emoji)
         out = scored.select("post_id", "received_at", F.lit(version.version).alias("model_version"), *TOPIC_COLUMNS)
         _write_batch(out, sink, batch_id)
+        first.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
 
@@ -133,11 +135,12 @@ def stream_article_summaries(spark: SparkSession, source: str, sink: str, checkp
     keys = ["article_id", "version"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_valid_text("document")).dropDuplicates(keys)
+        valid = batch.where(is_valid_text("document")).dropDuplicates(keys).persist()
         fresh = unseen(valid, _read_sink(spark, sink), keys, "ingested_at", batch_id, dt.timedelta(0))
         scored = summarize_table(fresh.select("article_id", "version", "ingested_at", "document"), "article_id", "document", cfg)
         out = scored.select("article_id", "version", "ingested_at", F.lit(version.version).alias("model_version"), "generated_summary")
         _write_batch(out, sink, batch_id)
+        valid.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
 
