@@ -9,9 +9,12 @@ errors of the per-task summaries add up to at most N / (capacity + 1), so
 summing the summaries token by token (a small shuffle of at most
 tasks x capacity rows) keeps that bound globally.
 
-Distinct counts use Spark's HyperLogLog++ (`approx_count_distinct`) and
-quantiles Spark's Greenwald-Khanna sketch (`percentile_approx`), both merged
-map-side.
+Distinct counts use Spark's DataSketches HLL aggregate (`hll_sketch_agg`):
+it keeps an exact list of hashed coupons while a group is small and switches
+to an HLL array only when it grows, so small groups (where 5% is less than
+one) are counted exactly and large ones with about 0.8% relative error at
+lgK = 14; sketches merge map-side.  Quantiles use Spark's Greenwald-Khanna
+sketch (`percentile_approx`), also merged map-side.
 """
 
 from __future__ import annotations
@@ -53,20 +56,29 @@ def approx_top_tokens(tokens: DataFrame, k: int = 100, error: float = 0.001) ->
     return merged.orderBy(F.col("est_n").desc(), F.col("token").asc()).limit(k)
 
 
-def approx_distinct_tokens_by_lang(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
+# log2 of the HLL bucket count; relative standard error about 1.04 / sqrt(2 ** LG_K).
+LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = LG_K):
+    """One-pass distinct count: exact for small groups, HLL for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_tokens_by_lang(tokens: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """(lang, n_posts, distinct_tokens) from (post_id, lang, tokens) with one row per post."""
     exploded = tokens.select("lang", F.posexplode_outer("tokens").alias("pos", "token"))
     return exploded.groupBy("lang").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_posts"),
-        F.approx_count_distinct("token", rsd).alias("distinct_tokens"),
+        approx_distinct("token", lg_k).alias("distinct_tokens"),
     )
 
 
-def approx_daily_active_accounts(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_accounts(posts: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """(day, n_rows, active_accounts) per UTC creation day."""
     day = F.to_date(F.col("created_at"))
     agg = posts.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("account", rsd).alias("_est")
+        F.count(F.lit(1)).alias("n_rows"), approx_distinct("account", lg_k).alias("_est")
     )
     return agg.select("day", "n_rows", F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("n_rows")).alias("active_accounts"))
 
