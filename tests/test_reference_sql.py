@@ -61,6 +61,8 @@ CASES = {
     "dense_projection": (H.dense_projection, R.DENSE_PROJECTION_SQL),
     "tanh_gelu": (H.tanh_gelu, R.TANH_GELU_SQL),
     "sigmoid_scores": (H.sigmoid_scores, R.SIGMOID_SCORES_SQL),
+    "topic_label_balance": (P.topic_label_balance, R.TOPIC_LABEL_BALANCE_SQL),
+    "summary_length_profile": (A.summary_length_profile, R.SUMMARY_LENGTH_PROFILE_SQL),
 }
 
 

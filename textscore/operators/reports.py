@@ -255,3 +255,35 @@ def _symbol_info(symbols: pd.Series) -> pd.DataFrame:
 
 def trimmed(col: str):
     return F.regexp_replace(F.col(col), f"^[{WS}]+|[{WS}]+$", "")
+
+
+def topic_label_balance(labels: DataFrame, posts_first: DataFrame) -> DataFrame:
+    """Per language and topic label: resolved labels and their share of the language's labelled posts."""
+    joined = labels.select("post_id", "label").join(posts_first.select("post_id", "lang"), "post_id")
+    counts = joined.groupBy("lang", "label").agg(F.count(F.lit(1)).alias("n_posts"))
+    per_lang = Window.partitionBy("lang")
+    return counts.select(
+        "lang",
+        F.col("label").alias("topic_index"),
+        F.element_at(F.array(*[F.lit(n) for n in TOPIC_NAMES]), F.col("label") + 1).alias("topic"),
+        "n_posts",
+        (F.col("n_posts") / F.sum("n_posts").over(per_lang)).cast("double").alias("share"),
+    )
+
+
+def summary_length_profile(results: DataFrame, registry: DataFrame, model_name: str) -> DataFrame:
+    """Per model_version: word counts of non-null summaries and how many sit exactly at max_length."""
+    settings = registry.where(F.col("model_name") == model_name).select(
+        F.col("version").alias("model_version"), "max_length"
+    )
+    words_ = results.where(F.col("generated_summary").isNotNull()).select(
+        "model_version", word_count("generated_summary").alias("w")
+    )
+    joined = words_.join(settings, "model_version", "left")
+    return joined.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("n_summaries"),
+        F.min("w").alias("min_words"),
+        F.avg("w").cast("double").alias("mean_words"),
+        F.max("w").alias("max_words"),
+        F.count_if(F.col("w") == F.col("max_length")).alias("n_at_max_length"),
+    )

@@ -168,6 +168,11 @@ def summary_length_violations(spark: SparkSession, root: str) -> DataFrame:
     return R.summary_length_violations(_results(spark, root), _registry(spark, root), SUMMARIZER)
 
 
+def summary_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Generated summary lengths per summariser version, and how many were cut at max_length."""
+    return R.summary_length_profile(_results(spark, root), _registry(spark, root), SUMMARIZER)
+
+
 def check_scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
     return R.check_scoring_inputs(_articles(spark, root), read_table(spark, root, "posts"))
 

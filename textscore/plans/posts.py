@@ -206,6 +206,12 @@ def build_training_batches(spark: SparkSession, root: str, batch_size: int = BAT
     return spark.read.parquet(path)
 
 
+def topic_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Class balance of the resolved topic labels per language, to plan training sets."""
+    first = dedupe_post_deliveries(_posts(spark, root))
+    return R.topic_label_balance(L.resolve_post_labels(read_table(spark, root, "post_labels")), first)
+
+
 def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     return L.label_agreement(read_table(spark, root, "post_labels"))
 

@@ -451,3 +451,19 @@ SIGMOID_SCORES_SQL = (
     f"WITH {_PROJECTED_CTE} SELECT post_id, encoder_version, "
     f"list_transform(projected, lambda x: 1.0 / (1.0 + exp(-({_GELU_TANH})))) AS scores FROM projected"
 )
+
+
+TOPIC_LABEL_BALANCE_SQL = (
+    f"WITH {_FIRST_POSTS_CTE}, labels AS ({RESOLVE_POST_LABELS_SQL}), c AS (SELECT f.lang, l.label AS topic_index, "
+    "count(*) AS n_posts FROM labels l JOIN first_posts f USING (post_id) GROUP BY 1, 2) "
+    f"SELECT lang, topic_index, {_TOPIC_NAME_LIST}[topic_index + 1] AS topic, n_posts, "
+    "(n_posts / sum(n_posts) OVER (PARTITION BY lang))::DOUBLE AS share FROM c"
+)
+
+SUMMARY_LENGTH_PROFILE_SQL = (
+    f"WITH w AS (SELECT r.model_version, {_word_count('r.generated_summary')} AS w, g.max_length "
+    "FROM summary_results r LEFT JOIN registry_versions g ON g.model_name = 'news_summarizer' "
+    "AND g.version = r.model_version WHERE r.generated_summary IS NOT NULL) "
+    "SELECT model_version, count(*) AS n_summaries, min(w)::BIGINT AS min_words, avg(w)::DOUBLE AS mean_words, "
+    "max(w)::BIGINT AS max_words, count(CASE WHEN w = max_length THEN 1 END) AS n_at_max_length FROM w GROUP BY model_version"
+)
