@@ -33,9 +33,15 @@ def normalized_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def post_token_arrays(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(post_id, lang, tokens) for the first delivery of every post with non-null text."""
-    norm = normalized_posts(posts, lexicon).where(F.col("normalized").isNotNull())
-    return norm.select("post_id", "lang", normalized_tokens("normalized").alias("tokens"))
+    """(post_id, lang, tokens) for the first delivery of every post with non-null text.
+
+    The null test is on the raw text (normalised text is null exactly when it
+    is): a filter on the normalised column would be pushed below the
+    projection and run the normaliser twice.
+    """
+    first = dedupe_post_deliveries(posts).where(F.col("text").isNotNull())
+    norm = normalize_text("text", emoji_names(lexicon))
+    return first.select("post_id", "lang", normalized_tokens(norm).alias("tokens"))
 
 
 def token_frequencies(tokens: DataFrame) -> DataFrame:
@@ -127,10 +133,9 @@ def encode_with_vocabulary(tokens: DataFrame, vocab: Column, length: int = SEQUE
 
 def all_post_tokens(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, tokens) for every distinct post; null text gives null tokens."""
-    norm = normalized_posts(posts, lexicon)
-    return norm.select(
-        "post_id", F.when(F.col("normalized").isNotNull(), normalized_tokens("normalized")).alias("tokens")
-    )
+    first = dedupe_post_deliveries(posts)
+    norm = normalize_text("text", emoji_names(lexicon))
+    return first.select("post_id", F.when(F.col("text").isNotNull(), normalized_tokens(norm)).alias("tokens"))
 
 
 def vocabulary_encode(posts: DataFrame, lexicon: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
