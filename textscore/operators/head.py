@@ -107,17 +107,18 @@ def broadcast_head(head_weights: DataFrame, rows: list[int] | None = None) -> He
 
 def valid_matrix(states: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of valid states (not null, `width` finite elements) and their mask."""
-    ok = np.zeros(len(states), dtype=bool)
-    rows = []
-    for i, s in enumerate(states):
-        if s is None or len(s) != width:
-            continue
-        a = np.asarray(s, dtype=np.float64)
-        if np.all(np.isfinite(a)):
-            ok[i] = True
-            rows.append(a)
-    mat = np.vstack(rows) if rows else np.zeros((0, width))
-    return mat, ok
+    present = states.notna().to_numpy()
+    lengths = np.zeros(len(states), dtype=np.int64)
+    lengths[present] = states[present].map(len).to_numpy()
+    right = present & (lengths == width)
+    if not right.any():
+        return np.zeros((0, width)), right
+    # Null elements become NaN here and fail the finiteness test with them.
+    mat = np.vstack(states[right].to_numpy()).astype(np.float64)
+    finite = np.isfinite(mat).all(axis=1)
+    ok = right.copy()
+    ok[np.flatnonzero(right)[~finite]] = False
+    return mat[finite], ok
 
 
 def project_udf(spec: HeadSpec, width: int = STATE_WIDTH):

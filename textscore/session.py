@@ -37,14 +37,14 @@ def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str =
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set a local one only where none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="textscore-ckpt-")
-        spark.sparkContext.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
-    return current.rstrip("/")
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="textscore-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
