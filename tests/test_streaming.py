@@ -65,3 +65,17 @@ def test_article_stream_equals_batch_keys(spark, small):
     keys = arts.select("article_id", "version").distinct()
     assert out.count() == out.select("article_id", "version").distinct().count() == keys.count()
     assert out.where(F.col("model_version") != 3).count() == 0
+
+
+def test_redelivered_file_adds_nothing(spark, small):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    os.link(os.path.join(small, "posts.parquet"), os.path.join(src, "a.parquet"))
+    sink = tempfile.mkdtemp(prefix="sink-") + "/s"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/c"
+    S.stream_dedupe_posts(spark, src, sink, ckpt, file_glob=None).awaitTermination()
+    first = S.read_result(spark, sink).count()
+    # A second file with the very same deliveries: every post is a repeat.
+    os.link(os.path.join(small, "posts.parquet"), os.path.join(src, "b.parquet"))
+    S.stream_dedupe_posts(spark, src, sink, ckpt, file_glob=None).awaitTermination()
+    out = S.read_result(spark, sink)
+    assert out.count() == first == out.select("post_id").distinct().count()

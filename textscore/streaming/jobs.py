@@ -9,10 +9,11 @@ repeat rows.
 
 Cross-batch deduplication ("pass each post on once") keeps its state in the
 sink itself.  A row is dropped when the sink already holds its key from an
-earlier batch; the lookup only reads sink rows whose event time lies within
-the re-send horizon of the current batch (a pushed-down Parquet filter on the
-time column), so, like watermarked state, the work per batch is bounded by
-the horizon rather than by the history.  Within a batch, the earliest
+earlier batch.  A small index next to the sink records each written batch's
+event-time range, so the lookup opens only the partitions of batches that
+reach into the re-send horizon of the current batch (and filters their rows
+by time): like watermarked state, the work per batch is bounded by the
+horizon rather than by the history of the stream.  Within a batch, the earliest
 delivery of each key is chosen exactly, which a streaming dedupe operator
 cannot guarantee when a first delivery and its re-send land in one batch.
 
@@ -59,7 +60,12 @@ def _read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
         return None
 
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+def _index_path(sink: str) -> str:
+    return f"{sink.rstrip('/')}_batches"
+
+
+def _write_batch(df: DataFrame, sink: str, batch_id: int, time_col: str | None = None) -> None:
+    """Write one micro-batch as partition batch_id=N (replays overwrite it) and index its time range."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -67,6 +73,34 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(sink)
     )
+    if time_col is None:
+        return
+    written = _read_sink(df.sparkSession, f"{sink.rstrip('/')}/batch_id={batch_id}")
+    if written is None:
+        return  # nothing new in this batch, so nothing to index
+    span = written.agg(F.min(time_col).alias("min_time"), F.max(time_col).alias("max_time"))
+    (
+        span.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(_index_path(sink))
+    )
+
+
+def _recent_sink(spark: SparkSession, sink: str, batch_id: int, lower) -> DataFrame | None:
+    """Sink rows of earlier batches whose event-time range reaches `lower` or later."""
+    index = _read_sink(spark, _index_path(sink))
+    if index is None:
+        return None
+    ids = [
+        r["batch_id"]
+        for r in index.where((F.col("batch_id") < batch_id) & (F.col("max_time") >= F.lit(lower))).select("batch_id").collect()
+    ]
+    if not ids:
+        return None
+    paths = [f"{sink.rstrip('/')}/batch_id={i}" for i in ids]
+    return spark.read.option("basePath", sink).parquet(*paths)
 
 
 def pinned_version(spark: SparkSession, checkpoint: str, registry: DataFrame, model_name: str, stage: str = "production"):
@@ -81,14 +115,15 @@ def pinned_version(spark: SparkSession, checkpoint: str, registry: DataFrame, mo
     return version
 
 
-def unseen(batch: DataFrame, sink: DataFrame | None, keys: list[str], time_col: str, batch_id: int, horizon: dt.timedelta) -> DataFrame:
+def unseen(batch: DataFrame, spark: SparkSession, sink: str, keys: list[str], time_col: str, batch_id: int, horizon: dt.timedelta) -> DataFrame:
     """Rows of `batch` whose key the sink does not hold from an earlier batch within the horizon."""
-    if sink is None:
-        return batch
     lower = batch.agg(F.min(time_col)).first()[0]
     if lower is None:
         return batch
-    seen = sink.where((F.col("batch_id") < batch_id) & (F.col(time_col) >= F.lit(lower - horizon))).select(*keys)
+    recent = _recent_sink(spark, sink, batch_id, lower - horizon)
+    if recent is None:
+        return batch
+    seen = recent.where(F.col(time_col) >= F.lit(lower - horizon)).select(*keys)
     return batch.join(seen, keys, "left_anti")
 
 
@@ -98,8 +133,8 @@ def stream_dedupe_posts(spark: SparkSession, source: str, sink: str, checkpoint:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         first = dedupe_post_deliveries(batch).persist()
-        fresh = unseen(first, _read_sink(spark, sink), ["post_id"], "received_at", batch_id, horizon)
-        _write_batch(fresh.select(*POST_COLUMNS), sink, batch_id)
+        fresh = unseen(first, spark, sink, ["post_id"], "received_at", batch_id, horizon)
+        _write_batch(fresh.select(*POST_COLUMNS), sink, batch_id, "received_at")
         first.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
@@ -114,10 +149,10 @@ def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         first = dedupe_post_deliveries(batch).select("post_id", "text", "received_at").persist()
-        fresh = unseen(first, _read_sink(spark, sink), ["post_id"], "received_at", batch_id, horizon)
+        fresh = unseen(first, spark, sink, ["post_id"], "received_at", batch_id, horizon)
         scored = score_texts(fresh, "text", spec, emoji)
         out = scored.select("post_id", "received_at", F.lit(version.version).alias("model_version"), *TOPIC_COLUMNS)
-        _write_batch(out, sink, batch_id)
+        _write_batch(out, sink, batch_id, "received_at")
         first.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
@@ -136,10 +171,10 @@ def stream_article_summaries(spark: SparkSession, source: str, sink: str, checkp
 
     def each(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid_text("document")).dropDuplicates(keys).persist()
-        fresh = unseen(valid, _read_sink(spark, sink), keys, "ingested_at", batch_id, dt.timedelta(0))
+        fresh = unseen(valid, spark, sink, keys, "ingested_at", batch_id, dt.timedelta(0))
         scored = summarize_table(fresh.select("article_id", "version", "ingested_at", "document"), "article_id", "document", cfg)
         out = scored.select("article_id", "version", "ingested_at", F.lit(version.version).alias("model_version"), "generated_summary")
-        _write_batch(out, sink, batch_id)
+        _write_batch(out, sink, batch_id, "ingested_at")
         valid.unpersist()
 
     return _start(feed, each, checkpoint, trigger_once)
