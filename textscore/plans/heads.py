@@ -47,7 +47,7 @@ def head_topic_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_encoder_states(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
-    """Count contract violations per encoder version, write them, and fail when nothing is valid."""
+    """Count input-rule violations per encoder version, write them, and fail when nothing is valid."""
     counts = R.check_encoder_states(_states(spark, root))
     path = output_path or scratch_path(spark, "encoder-state-checks")
     counts.write.mode("overwrite").parquet(path)
