@@ -79,3 +79,17 @@ def test_redelivered_file_adds_nothing(spark, small):
     S.stream_dedupe_posts(spark, src, sink, ckpt, file_glob=None).awaitTermination()
     out = S.read_result(spark, sink)
     assert out.count() == first == out.select("post_id").distinct().count()
+
+
+def test_stream_summaries_equal_batch_scoring(spark, small):
+    from textscore.plans import articles as A
+
+    sink = tempfile.mkdtemp(prefix="sink-") + "/b"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/b"
+    S.stream_article_summaries(spark, small, sink, ckpt, read_table(spark, small, "registry_versions")).awaitTermination()
+    streamed = {
+        r.article_id: r.generated_summary
+        for r in S.read_result(spark, sink).where(F.col("version") == "1.2.0").collect()
+    }
+    batch = {r.article_id: r.generated_summary for r in A.score_production_articles(spark, small).collect()}
+    assert streamed == batch
