@@ -23,7 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles, quarantine_articles
+from textscore.functions.text import is_valid_text
+from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles
 from textscore.operators.head import TOPIC_COLUMNS, head_topic_scores
 from textscore.operators.models import GenerationConfig, summarize_column
 from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_version
@@ -78,8 +79,11 @@ def score_production_articles_job(
     """
     version = resolve_version(registry, SUMMARIZER, stage="production")
     articles = spark.read.format(fmt).schema(ARTICLES).load(input_path)
-    _, quarantined = quarantine_articles(articles.where(F.col("version") == version_label))
-    quarantined.where(F.col("reason") != "duplicate_row").write.mode("overwrite").parquet(quarantine_path)
+    # Invalid documents are found row by row; no grouping (and no shuffle) is needed for them.
+    current_rows = articles.where(F.col("version") == version_label)
+    invalid = current_rows.where(~F.coalesce(is_valid_text("document"), F.lit(False)))
+    reason = F.when(F.col("document").isNull(), F.lit("null_document")).otherwise(F.lit("blank_document"))
+    invalid.withColumn("reason", reason).write.mode("overwrite").parquet(quarantine_path)
     current = current_articles(articles, version_label)
     scored = summarize_table(current, "article_id", "document", config_for(version))
     out = scored.select(*ARTICLE_COLUMNS, F.lit(version.version).alias("model_version"), "generated_summary")
