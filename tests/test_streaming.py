@@ -93,3 +93,20 @@ def test_stream_summaries_equal_batch_scoring(spark, small):
     }
     batch = {r.article_id: r.generated_summary for r in A.score_production_articles(spark, small).collect()}
     assert streamed == batch
+
+
+def test_post_topic_stream_equals_batch_and_restarts_cleanly(spark, small):
+    from textscore.plans import posts as P
+
+    sink = tempfile.mkdtemp(prefix="sink-") + "/t"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/t"
+    args = [read_table(spark, small, t) for t in ("emoji_lexicon", "registry_versions", "head_weights")]
+    S.stream_post_topics(spark, small, sink, ckpt, *args).awaitTermination()
+    S.stream_post_topics(spark, small, sink, ckpt, *args).awaitTermination()
+    streamed = S.read_result(spark, sink)
+    assert streamed.count() == streamed.select("post_id").distinct().count()
+    batch = {r.post_id: tuple(r)[1:] for r in P.classify_post_topics(spark, small).collect()}
+    got = {r.post_id: (r.model_version, *[r[c] for c in ("technology", "environment", "politics", "entertainment", "health_wellness")]) for r in streamed.collect()}
+    assert got == batch
+    firsts = {r.post_id: r.received_at for r in P.dedupe_post_deliveries_job(spark, small).collect()}
+    assert {r.post_id: r.received_at for r in streamed.collect()} == firsts
