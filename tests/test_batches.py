@@ -1,6 +1,5 @@
 """Seeded mini-batches: each example once, bounded batches, partition-independent."""
 
-from pyspark.sql import functions as F
 
 from textscore.operators.batches import shuffle_batches
 

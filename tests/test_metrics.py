@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from textscore.operators.metrics import exact_auc, unigram_overlap
 from textscore.operators.sketches import approx_top_tokens

@@ -1,7 +1,6 @@
 """The summariser column: lengths, determinism, seeded sampling."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from textscore.functions.text import word_count
 from textscore.operators.models import ExtractiveSummarizer, GenerationConfig, InputTooLong, summarize_column

@@ -18,7 +18,7 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("label").between(0, N_TOPICS - 1))
 
 
-def _latest_label(group: list[str]):
+def _latest_label():
     """Latest labelled_at wins, ties going to the smallest label."""
     return F.max_by(F.col("label"), F.struct(F.col("labelled_at"), -F.col("label")))
 
@@ -26,7 +26,7 @@ def _latest_label(group: list[str]):
 def resolve_post_labels(labels: DataFrame) -> DataFrame:
     """(post_id, label, annotators): one label per post from its usable annotations."""
     return usable_labels(labels).groupBy("post_id").agg(
-        _latest_label(["post_id"]).alias("label"),
+        _latest_label().alias("label"),
         F.count_distinct("annotator").alias("annotators"),
     )
 
@@ -42,7 +42,7 @@ def attach_labels(encoded: DataFrame, resolved: DataFrame | None) -> DataFrame:
 
 def label_agreement(labels: DataFrame) -> DataFrame:
     """Per annotator: posts labelled, posts shared, label pairs compared and agreements."""
-    per_annotator = usable_labels(labels).groupBy("post_id", "annotator").agg(_latest_label([]).alias("label"))
+    per_annotator = usable_labels(labels).groupBy("post_id", "annotator").agg(_latest_label().alias("label"))
     on_post = Window.partitionBy("post_id")
     same_label = Window.partitionBy("post_id", "label")
     counted = per_annotator.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textscore.operators import dedupe as D
 from textscore.operators import reports as R
@@ -11,6 +12,7 @@ from textscore.operators import results as RS
 from textscore.operators import sketches as K
 from textscore.operators import summarize as SM
 from textscore.operators.metrics import unigram_overlap
+from textscore.operators.models import ExtractiveSummarizerSpec, model_udf
 from textscore.operators.registry import SUMMARIZER, resolve_model_versions, resolve_version
 from textscore.functions.text import word_count
 from textscore.session import scratch_path
@@ -100,11 +102,7 @@ def register_summary_function(spark: SparkSession, registry: DataFrame, name: st
     once, at registration.
     """
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    cfg = SM.config_for(version)
-    from textscore.operators.models import ExtractiveSummarizerSpec, model_udf
-    from pyspark.sql import types as T
-
-    udf = model_udf(ExtractiveSummarizerSpec(cfg), T.StringType(), 1)
+    udf = model_udf(ExtractiveSummarizerSpec(SM.config_for(version)), T.StringType(), 1)
     spark.udf.register(name, udf)
     return version
 
