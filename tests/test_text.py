@@ -95,3 +95,24 @@ def test_mask_and_demojize_edge_tokens(spark):
 @pytest.mark.parametrize("text,count", [("a  b c", 3), ("", 0), ("one", 1), (" x\n", 1)])
 def test_word_count(spark, text, count):
     assert spark.createDataFrame([(text,)], "s string").select(X.word_count("s")).first()[0] == count
+
+
+def test_large_lexicon_takes_the_broadcast_route(spark):
+    from textscore.operators import lexicon as LX
+
+    lex = spark.createDataFrame(list(EMOJI.items()), "symbol string, name string")
+    limit = LX.MAX_INLINE_ENTRIES
+    try:
+        LX.MAX_INLINE_ENTRIES = 2
+        names = LX.emoji_names(lex)
+    finally:
+        LX.MAX_INLINE_ENTRIES = limit
+    assert isinstance(names, LX.BroadcastNames)
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(NORMALIZED)], "i int, s string")
+    out = df.select("i", X.normalize_text("s", names).alias("n")).orderBy("i").collect()
+    assert [r.n for r in out] == [e for _, e in NORMALIZED]
+
+
+def test_no_break_space_is_white_space(spark):
+    df = spark.createDataFrame([("a b  c",)], "s string")
+    assert df.select(X.normalize_text("s", literal_map(EMOJI))).first()[0] == "a b c"
