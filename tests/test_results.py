@@ -68,3 +68,22 @@ def test_signature_check(spark):
     assert schema_violations(df, sig) == ["column text is int, expected string", "missing column lang"]
     with pytest.raises(SchemaMismatch):
         require_schema(df, sig)
+
+
+def test_partitioned_corpus_split_is_pruned(spark, small):
+    from textscore.sources.tables import corpus_split_scan, read_corpus, write_corpus
+
+    path = tempfile.mkdtemp(prefix="corpus-") + "/c"
+    arts = read_table(spark, small, "articles")
+    write_corpus(arts, path)
+    scanned = corpus_split_scan(read_corpus(spark, path), "1.2.0", "train")
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    partition_filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)[0]
+    assert "= 1.2.0" in partition_filters and "= train" in partition_filters
+    assert "PushedFilters: []" in plan
+    flat = corpus_split_scan(arts, "1.2.0", "train")
+    key = ["article_id", "ingested_at"]
+    assert sorted(map(tuple, scanned.select(*key).collect())) == sorted(map(tuple, flat.select(*key).collect()))
+    assert scanned.columns == arts.columns

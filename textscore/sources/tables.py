@@ -183,3 +183,18 @@ def require_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return df
+
+
+def write_corpus(articles: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an article table as a corpus partitioned by version and split.
+
+    Reading one split of one version from it (`read_corpus` +
+    `corpus_split_scan`) then lists and reads only that partition's files.
+    """
+    articles.write.mode(mode).partitionBy("version", "split").parquet(path)
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """A corpus written by `write_corpus`, with the article columns in their usual order."""
+    df = spark.read.parquet(path)
+    return df.select(*[f.name for f in ARTICLES.fields])
