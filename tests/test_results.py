@@ -87,3 +87,39 @@ def test_partitioned_corpus_split_is_pruned(spark, small):
     key = ["article_id", "ingested_at"]
     assert sorted(map(tuple, scanned.select(*key).collect())) == sorted(map(tuple, flat.select(*key).collect()))
     assert scanned.columns == arts.columns
+
+
+def test_upsert_selection_rules(spark, small):
+    import datetime as dt
+
+    from textscore.operators.registry import resolve_version
+
+    reg = read_table(spark, small, "registry_versions")
+    v = resolve_version(reg, "news_summarizer", stage="production").version
+    t0 = dt.datetime(2026, 1, 1)
+    doc = "The council met today. The budget passed after a long debate in the council. Rain is expected."
+    # Made-up articles: 1 scored and fresh, 2 re-ingested after scoring, 3 scored with a null summary,
+    # 4 never scored, 5 only scored by an older version, 6 has a blank current document.
+    arts = [
+        (i, "1.2.0", "train", "s", t0, t0 + dt.timedelta(days=d), text, "ref")
+        for i, d, text in [(1, 0, doc), (2, 5, doc), (3, 0, doc), (4, 0, doc), (5, 0, doc), (6, 0, "  ")]
+    ]
+    articles = spark.createDataFrame(arts, read_table(spark, small, "articles").schema)
+    res = [
+        (1, v, "old one", t0 + dt.timedelta(days=1)),
+        (1, v, "older one", t0),
+        (2, v, "old two", t0 + dt.timedelta(days=1)),
+        (3, v, None, t0 + dt.timedelta(days=1)),
+        (3, v, "stale three", t0),
+        (5, v - 1, "previous five", t0 + dt.timedelta(days=1)),
+        (6, v, None, t0 + dt.timedelta(days=1)),
+    ]
+    results = spark.createDataFrame(res, read_table(spark, small, "summary_results").schema)
+    when = dt.datetime(2027, 1, 1)
+    snap = {(r.article_id, r.model_version): r for r in RS.upsert_snapshot(articles, results, resolve_version(reg, "news_summarizer", version=v), when).collect()}
+    assert set(snap) == {(1, v), (2, v), (3, v), (4, v), (5, v), (5, v - 1), (6, v)}
+    assert snap[(1, v)].generated_summary == "old one"
+    rescored = {k[0] for k, r in snap.items() if r.scored_at == when}
+    assert rescored == {2, 3, 4, 5}
+    assert snap[(6, v)].generated_summary is None and snap[(5, v - 1)].generated_summary == "previous five"
+    assert all(snap[(i, v)].generated_summary for i in (2, 3, 4, 5))
