@@ -83,7 +83,13 @@ def test_staging_comparison_lengths(spark, medium):
 
 
 def test_split_log_parameters(spark, small):
-    rows = A.summarize_split_and_log(spark, small, seed=3).collect()
+    import tempfile
+
+    log = tempfile.mkdtemp(prefix="log-") + "/predictions"
+    rows = A.summarize_split_and_log(spark, small, log_path=log, seed=3).collect()
+    runs = spark.read.parquet(log + "_runs").collect()
+    assert [r.run_id for r in runs] == [rows[0].run_id] and runs[0].params["do_sample"] == "true"
+    assert spark.read.parquet(log).select("run_id").distinct().count() == 1
     assert len(rows) == 10 and len({r.run_id for r in rows}) == 1
     assert all(r.prompt == "" and 1 <= len(r.output.split()) <= 40 for r in rows)
     assert rows[0].params == {

@@ -214,9 +214,18 @@ def prediction_log_rows(results: DataFrame, articles: DataFrame, version: ModelV
     )
 
 
+def record_run(spark: SparkSession, log_path: str, run_id: str, config: GenerationConfig) -> None:
+    """Append the run's parameters, once per run, to the run table next to the prediction log."""
+    row = [(run_id, config.as_params(), run_time())]
+    schema = "run_id string, params map<string,string>, started_at timestamp"
+    spark.createDataFrame(row, schema).write.mode("append").parquet(f"{log_path.rstrip('/')}_runs")
+
+
 def log_predictions_job(results: DataFrame, articles: DataFrame, registry: DataFrame, log_path: str, model_version: int = 3) -> DataFrame:
     version = resolve_version(registry, SUMMARIZER, version=model_version)
-    rows = prediction_log_rows(results, articles, version, uuid.uuid4().hex)
+    run_id = uuid.uuid4().hex
+    record_run(results.sparkSession, log_path, run_id, config_for(version))
+    rows = prediction_log_rows(results, articles, version, run_id)
     return stage_then_append(rows, log_path, partition_by=["run_id"])
 
 
@@ -248,6 +257,7 @@ def summarize_split_and_log_job(
     )
     sample = first_n(articles, version, split, n, valid_only=True).select("article_id", "document")
     run_id = uuid.uuid4().hex
+    record_run(articles.sparkSession, log_path, run_id, cfg)
     rows = sample.select(
         F.lit(run_id).alias("run_id"),
         "article_id",
