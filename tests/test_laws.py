@@ -102,3 +102,14 @@ def test_split_log_parameters(spark, small):
 def test_log_predictions_parameters(spark, small):
     rows = A.log_predictions(spark, small).collect()
     assert rows and all(r.params["max_length"] == "50" and r.params["do_sample"] == "false" for r in rows)
+
+
+def test_days_are_utc_in_any_session_time_zone(spark, small):
+    utc = sorted(map(tuple, P.late_arrival_report(spark, small).collect()))
+    daily = sorted(map(tuple, P.approx_daily_active_accounts(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, P.late_arrival_report(spark, small).collect())) == utc
+        assert sorted(map(tuple, P.approx_daily_active_accounts(spark, small).collect())) == daily
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

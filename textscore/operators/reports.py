@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from textscore.functions.text import WS, is_blank, post_tokens, fold_punctuation, word_count
 from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES
+from textscore.functions.time import utc_day
 
 SHORT_WORDS = 20
 INPUT_BUDGET_WORDS = 512
@@ -198,7 +199,7 @@ def account_topic_profile(scores: DataFrame, posts_first: DataFrame) -> DataFram
 
 
 def daily_topic_trends(scores: DataFrame, posts_first: DataFrame) -> DataFrame:
-    first = posts_first.select("post_id", F.to_date("created_at").alias("day"), "lang")
+    first = posts_first.select("post_id", utc_day("created_at").alias("day"), "lang")
     return topic_means_by(scores, first, ["day", "lang", "encoder_version"])
 
 
@@ -208,7 +209,7 @@ def daily_topic_trends(scores: DataFrame, posts_first: DataFrame) -> DataFrame:
 def late_arrival_report(posts: DataFrame) -> DataFrame:
     """Per arrival day: rows, first deliveries, repeats, late rows and the largest delay."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("created_at")
-    per_day = posts.groupBy(F.to_date("received_at").alias("day")).agg(
+    per_day = posts.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay_us > 3600 * 1_000_000).alias("late_1h"),
         F.count_if(delay_us > 86400 * 1_000_000).alias("late_1d"),
@@ -217,7 +218,7 @@ def late_arrival_report(posts: DataFrame) -> DataFrame:
     firsts = (
         posts.groupBy("post_id")
         .agg(F.min("received_at").alias("first_at"))
-        .groupBy(F.to_date("first_at").alias("day"))
+        .groupBy(utc_day("first_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_first"))
     )
     out = per_day.join(firsts, "day", "left").fillna(0, subset=["n_first"])

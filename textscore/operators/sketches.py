@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from textscore.functions.time import utc_day
 
 
 def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
@@ -76,7 +77,7 @@ def approx_distinct_tokens_by_lang(tokens: DataFrame, lg_k: int = LG_K) -> DataF
 
 def approx_daily_active_accounts(posts: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """(day, n_rows, active_accounts) per UTC creation day."""
-    day = F.to_date(F.col("created_at"))
+    day = utc_day("created_at")
     agg = posts.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), approx_distinct("account", lg_k).alias("_est")
     )
