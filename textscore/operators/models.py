@@ -19,7 +19,7 @@ deterministic stand-ins that make the jobs testable without weights:
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,15 +29,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOADED: dict = {}
+# Loaded models kept per Python worker; the least recently used one is
+# dropped beyond this many, so a long-lived worker serving many jobs does not
+# keep every model it ever loaded.
+MAX_LOADED_MODELS = 4
+_LOADED: OrderedDict = OrderedDict()
 
 
 def load_cached(spec):
-    """The loaded model for `spec`, loaded at most once per Python worker."""
+    """The loaded model for `spec`, loaded at most once per Python worker while it stays in use."""
     model = _LOADED.get(spec)
     if model is None:
         model = spec.load()
         _LOADED[spec] = model
+        while len(_LOADED) > MAX_LOADED_MODELS:
+            _LOADED.popitem(last=False)
+    else:
+        _LOADED.move_to_end(spec)
     return model
 
 
