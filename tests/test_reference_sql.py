@@ -63,6 +63,7 @@ CASES = {
     "sigmoid_scores": (H.sigmoid_scores, R.SIGMOID_SCORES_SQL),
     "topic_label_balance": (P.topic_label_balance, R.TOPIC_LABEL_BALANCE_SQL),
     "summary_length_profile": (A.summary_length_profile, R.SUMMARY_LENGTH_PROFILE_SQL),
+    "encoder_state_coverage": (H.encoder_state_coverage, R.ENCODER_STATE_COVERAGE_SQL),
 }
 
 

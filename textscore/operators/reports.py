@@ -288,3 +288,23 @@ def summary_length_profile(results: DataFrame, registry: DataFrame, model_name:
         F.max("w").alias("max_words"),
         F.count_if(F.col("w") == F.col("max_length")).alias("n_at_max_length"),
     )
+
+
+def encoder_state_coverage(states: DataFrame, posts_first: DataFrame) -> DataFrame:
+    """Per encoder version: posts with text, those with a usable cached state, and the share.
+
+    Head reports only see cached posts, so this says how much of the feed they describe.
+    """
+    with_text = posts_first.where(F.col("text").isNotNull()).select("post_id")
+    n_posts = with_text.count()
+    cached = states.where(valid_state()).select("post_id", "encoder_version").distinct()
+    covered = cached.join(with_text, "post_id")
+    agg = covered.groupBy("encoder_version").agg(F.count(F.lit(1)).alias("n_cached"))
+    versions = states.select("encoder_version").distinct()
+    out = versions.join(agg, "encoder_version", "left").fillna(0, subset=["n_cached"])
+    return out.select(
+        "encoder_version",
+        F.lit(n_posts).cast("bigint").alias("n_posts"),
+        F.col("n_cached").cast("bigint").alias("n_cached"),
+        (F.col("n_cached") / F.lit(max(n_posts, 1))).cast("double").alias("share"),
+    )

@@ -74,6 +74,11 @@ def _first_posts(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_post_deliveries(read_table(spark, root, "posts"))
 
 
+def encoder_state_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of posts with text that have a usable cached encoder state, per encoder version."""
+    return R.encoder_state_coverage(_states(spark, root), _first_posts(spark, root))
+
+
 def account_topic_profile(spark: SparkSession, root: str) -> DataFrame:
     return R.account_topic_profile(head_topic_scores(spark, root), _first_posts(spark, root))
 

@@ -467,3 +467,15 @@ SUMMARY_LENGTH_PROFILE_SQL = (
     "SELECT model_version, count(*) AS n_summaries, min(w)::BIGINT AS min_words, avg(w)::DOUBLE AS mean_words, "
     "max(w)::BIGINT AS max_words, count(CASE WHEN w = max_length THEN 1 END) AS n_at_max_length FROM w GROUP BY model_version"
 )
+
+
+ENCODER_STATE_COVERAGE_SQL = (
+    f"WITH {_FIRST_POSTS_CTE}, texts AS (SELECT post_id FROM first_posts WHERE text IS NOT NULL), "
+    "cached AS (SELECT DISTINCT post_id, encoder_version FROM encoder_states "
+    f"WHERE state IS NOT NULL AND len(state) = 768 AND {_FINITE}), "
+    "cov AS (SELECT encoder_version, count(*) AS n_cached FROM cached JOIN texts USING (post_id) GROUP BY 1), "
+    "v AS (SELECT DISTINCT encoder_version FROM encoder_states) "
+    "SELECT v.encoder_version, (SELECT count(*) FROM texts) AS n_posts, coalesce(cov.n_cached, 0) AS n_cached, "
+    "(coalesce(cov.n_cached, 0) / greatest((SELECT count(*) FROM texts), 1))::DOUBLE AS share "
+    "FROM v LEFT JOIN cov USING (encoder_version)"
+)
