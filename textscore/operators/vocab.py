@@ -145,6 +145,6 @@ def vocabulary_encode(posts: DataFrame, lexicon: DataFrame, size: int = VOCABULA
     are computed once and checkpointed instead of deduplicating and
     normalising the feed twice.
     """
-    tokens = cut_lineage(all_post_tokens(posts, lexicon))
+    tokens = cut_lineage(all_post_tokens(posts, lexicon), "post-tokens")
     vocab = vocabulary_map(build_vocabulary(tokens.where(F.col("tokens").isNotNull()), size))
     return encode_with_vocabulary(tokens, vocab)

@@ -141,7 +141,7 @@ def vocabulary_encode(spark: SparkSession, root: str) -> DataFrame:
 
 def _vocab_ids(spark: SparkSession, root: str) -> DataFrame:
     posts, lex = _posts(spark, root), read_table(spark, root, "emoji_lexicon")
-    tokens = cut_lineage(V.all_post_tokens(posts, lex))
+    tokens = cut_lineage(V.all_post_tokens(posts, lex), "post-tokens")
     vocab = V.vocabulary_map(V.build_vocabulary(tokens.where(F.col("tokens").isNotNull())))
     return tokens.select("post_id", V.truncate_ids(V.token_ids("tokens", vocab)).alias("ids"))
 

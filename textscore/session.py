@@ -56,11 +56,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise `df` in the shared checkpoint folder and continue from the written copy.
+def cut_lineage(df, name: str = "lineage"):
+    """Write `df` as a table in the shared checkpoint folder and continue from the written copy.
 
-    Used where one derived table feeds several passes (it is computed once)
-    and where a long lineage would make recovery after a lost executor costly.
+    Used where one derived table feeds several passes (it is computed once,
+    in one job) and where a long lineage would make recovery after a lost
+    executor costly.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
