@@ -64,6 +64,7 @@ CASES = {
     "topic_label_balance": (P.topic_label_balance, R.TOPIC_LABEL_BALANCE_SQL),
     "summary_length_profile": (A.summary_length_profile, R.SUMMARY_LENGTH_PROFILE_SQL),
     "encoder_state_coverage": (H.encoder_state_coverage, R.ENCODER_STATE_COVERAGE_SQL),
+    "summary_quality_by_week": (A.summary_quality_by_week, R.SUMMARY_QUALITY_BY_WEEK_SQL),
 }
 
 

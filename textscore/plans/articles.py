@@ -15,6 +15,7 @@ from textscore.operators.metrics import unigram_overlap
 from textscore.operators.models import ExtractiveSummarizerSpec, model_udf
 from textscore.operators.registry import SUMMARIZER, resolve_model_versions, resolve_version
 from textscore.functions.text import word_count
+from textscore.functions.time import utc_day
 from textscore.session import scratch_path
 from textscore.sources import corpus_split_scan as _split_scan
 from textscore.sources import read_table, table_path
@@ -178,7 +179,7 @@ def check_scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
 def _overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
     generated = RS.kept_results(_results(spark, root).where(F.col("generated_summary").isNotNull()))
     refs = D.current_articles(_articles(spark, root), valid_only=False).where(F.col("summary").isNotNull())
-    pairs = generated.select("article_id", "model_version", "generated_summary").join(
+    pairs = generated.select("article_id", "model_version", "generated_summary", "scored_at").join(
         refs.select("article_id", "summary"), "article_id"
     )
     return unigram_overlap(pairs, "generated_summary", "summary")
@@ -188,6 +189,19 @@ def evaluate_summary_overlap(spark: SparkSession, root: str) -> DataFrame:
     return _overlap_pairs(spark, root).select("article_id", "model_version", "precision", "recall", "f1")
 
 
+def summary_quality_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Mean overlap with the reference summaries per scoring week (UTC, weeks start on Monday) and version."""
+    pairs = _overlap_pairs(spark, root)
+    day = utc_day("scored_at")
+    week = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    return pairs.groupBy(week.alias("week"), "model_version").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg("precision").alias("mean_precision"),
+        F.avg("recall").alias("mean_recall"),
+        F.avg("f1").alias("mean_f1"),
+    )
+
+
 def source_summary_quality(spark: SparkSession, root: str) -> DataFrame:
     pairs = _overlap_pairs(spark, root)
     sources = D.latest_article_versions(_articles(spark, root)).select("article_id", R.trimmed("source").alias("source"))

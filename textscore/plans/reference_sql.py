@@ -286,24 +286,32 @@ HEAD_TOPIC_SCORES_SQL = (
 )
 
 _OVERLAP_PAIRS_CTE = (
-    "gen AS (SELECT article_id, model_version, generated_summary FROM (SELECT *, row_number() OVER ("
+    "gen AS (SELECT article_id, model_version, generated_summary, scored_at FROM (SELECT *, row_number() OVER ("
     "PARTITION BY article_id, model_version ORDER BY scored_at DESC, generated_summary) AS rn "
     "FROM summary_results WHERE generated_summary IS NOT NULL) WHERE rn = 1), "
     "ref AS (SELECT DISTINCT article_id, summary FROM articles WHERE version = '1.2.0' AND summary IS NOT NULL), "
-    "tok AS (SELECT g.article_id, g.model_version, "
+    "tok AS (SELECT g.article_id, g.model_version, g.scored_at, "
     "list_transform(regexp_extract_all(g.generated_summary, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS gt, "
     "list_transform(regexp_extract_all(r.summary, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS rt "
     "FROM gen g JOIN ref r USING (article_id)), "
-    "ov AS (SELECT article_id, model_version, len(gt) AS ng, len(rt) AS nr, "
+    "ov AS (SELECT article_id, model_version, scored_at, len(gt) AS ng, len(rt) AS nr, "
     "coalesce(list_sum(list_transform(list_distinct(gt), lambda t: least(len(list_filter(gt, lambda x: x = t)), "
     "len(list_filter(rt, lambda x: x = t))))), 0) AS o FROM tok), "
-    "pr AS (SELECT article_id, model_version, CASE WHEN ng > 0 THEN o / ng ELSE 0 END::DOUBLE AS precision, "
+    "pr AS (SELECT article_id, model_version, scored_at, CASE WHEN ng > 0 THEN o / ng ELSE 0 END::DOUBLE AS precision, "
     "CASE WHEN nr > 0 THEN o / nr ELSE 0 END::DOUBLE AS recall FROM ov), "
     "pairs AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) "
     "ELSE 0 END::DOUBLE AS f1 FROM pr)"
 )
 
-EVALUATE_SUMMARY_OVERLAP_SQL = f"WITH {_OVERLAP_PAIRS_CTE} SELECT * FROM pairs"
+EVALUATE_SUMMARY_OVERLAP_SQL = (
+    f"WITH {_OVERLAP_PAIRS_CTE} SELECT article_id, model_version, precision, recall, f1 FROM pairs"
+)
+
+SUMMARY_QUALITY_BY_WEEK_SQL = (
+    f"WITH {_OVERLAP_PAIRS_CTE} SELECT CAST(date_trunc('week', CAST(scored_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) "
+    "AS week, model_version, count(*) AS n_pairs, avg(precision) AS mean_precision, avg(recall) AS mean_recall, "
+    "avg(f1) AS mean_f1 FROM pairs GROUP BY 1, 2"
+)
 
 SOURCE_SUMMARY_QUALITY_SQL = (
     f"WITH {_OVERLAP_PAIRS_CTE}, latest AS (SELECT article_id, "
