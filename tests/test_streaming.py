@@ -110,3 +110,23 @@ def test_post_topic_stream_equals_batch_and_restarts_cleanly(spark, small):
     assert got == batch
     firsts = {r.post_id: r.received_at for r in P.dedupe_post_deliveries_job(spark, small).collect()}
     assert {r.post_id: r.received_at for r in streamed.collect()} == firsts
+
+
+def test_article_stream_restart_over_split_feed(spark, odd):
+    from textscore.functions.text import is_valid_text
+
+    base = _split_feed(spark, odd, "articles", "ingested_at", 3)
+    src = _feed_dir_with(base, 3, 1)
+    sink = tempfile.mkdtemp(prefix="sink-") + "/a"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/a"
+    reg = read_table(spark, odd, "registry_versions")
+    S.stream_article_summaries(spark, src, sink, ckpt, reg, file_glob=None).awaitTermination()
+    for i in (2, 3):
+        part = os.path.join(base, f"part{i}")
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(src, f"p{i}-{name}"))
+        S.stream_article_summaries(spark, src, sink, ckpt, reg, file_glob=None).awaitTermination()
+    out = S.read_result(spark, sink)
+    keys = read_table(spark, odd, "articles").where(is_valid_text("document")).select("article_id", "version").distinct()
+    assert out.count() == out.select("article_id", "version").distinct().count() == keys.count()

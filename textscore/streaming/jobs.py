@@ -1,21 +1,26 @@
 """Structured Streaming jobs: deduplicate and score feeds as they arrive.
 
-Every job reads its feed with `readStream` and a declared schema, keeps a
-checkpoint, and writes each micro-batch with `foreachBatch` into a sink table
-partitioned by `batch_id`, using dynamic partition overwrite.  A micro-batch
-that is replayed after a failure (its offsets were logged but its commit was
-not) therefore rewrites exactly its own partition: restarts neither lose nor
-repeat rows.
-
-Cross-batch deduplication ("pass each post on once") keeps its state in the
-sink itself.  A row is dropped when the sink already holds its key from an
-earlier batch.  A small index next to the sink records each written batch's
+Every job reads its feed with `readStream` and a declared schema and keeps a
+checkpoint.
+
+The article stream uses Spark's own streaming state: copies of an article
+version share one ingested_at and arrive together, so
+`withWatermark(...).dropDuplicatesWithinWatermark(...)` keeps one per key with
+state bounded by the copy horizon, and the Parquet file sink's commit log
+makes the output exactly-once across restarts.
+
+The post streams must pass on each post's *earliest* delivery, and a first
+delivery and its re-send (up to 20 days later) can land in the same
+micro-batch, where a streaming dedupe operator keeps whichever row it meets
+first.  They therefore write each micro-batch with `foreachBatch` into a sink
+table partitioned by `batch_id`, using dynamic partition overwrite: a
+micro-batch replayed after a failure rewrites exactly its own partition, so
+restarts neither lose nor repeat rows.  Within a batch the earliest delivery
+is chosen exactly; across batches a row is dropped when the sink already holds
+its key.  A small index next to the sink records each written batch's
 event-time range, so the lookup opens only the partitions of batches that
-reach into the re-send horizon of the current batch (and filters their rows
-by time): like watermarked state, the work per batch is bounded by the
-horizon rather than by the history of the stream.  Within a batch, the earliest
-delivery of each key is chosen exactly, which a streaming dedupe operator
-cannot guarantee when a first delivery and its re-send land in one batch.
+reach into the re-send horizon: like watermarked state, the work per batch is
+bounded by the horizon rather than by the history of the stream.
 
 Models are resolved once, when a checkpoint is first used, and the choice is
 stored next to the checkpoint so that a restarted query keeps it.
@@ -34,7 +39,8 @@ from textscore.operators.dedupe import POST_COLUMNS, dedupe_post_deliveries
 from textscore.operators.head import TOPIC_COLUMNS
 from textscore.operators.lexicon import emoji_names
 from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, resolve_version
-from textscore.operators.summarize import config_for, summarize_table
+from textscore.operators.models import summarize_column
+from textscore.operators.summarize import config_for
 from textscore.operators.topics import score_texts, topic_model
 from textscore.sources.tables import ARTICLES, POSTS
 
@@ -158,26 +164,39 @@ def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint:
     return _start(feed, each, checkpoint, trigger_once)
 
 
-def stream_article_summaries(spark: SparkSession, source: str, sink: str, checkpoint: str, registry: DataFrame, file_glob: str | None = "articles.parquet", trigger_once: bool = True, seed: int = 0):
+def stream_article_summaries(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    registry: DataFrame,
+    file_glob: str | None = "articles.parquet",
+    trigger_once: bool = True,
+    seed: int = 0,
+    copy_horizon: str = "2 days",
+):
     """Summarise each (article_id, version) once, with the production version fixed at start.
 
-    Copies of an article version share its ingested_at, so the sink lookup
-    only reads rows ingested no earlier than the batch's first row.
+    Copies of an article version share its ingested_at and arrive together,
+    so Spark's own streaming deduplication suits this feed: a watermark on
+    ingested_at bounds the state to the copy horizon, and the Parquet file
+    sink's commit log makes the output exactly-once across restarts.
     """
     version = pinned_version(spark, checkpoint, registry, SUMMARIZER)
     cfg = config_for(version, seed)
-    feed = read_feed(spark, source, ARTICLES, file_glob)
-    keys = ["article_id", "version"]
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_valid_text("document")).dropDuplicates(keys).persist()
-        fresh = unseen(valid, spark, sink, keys, "ingested_at", batch_id, dt.timedelta(0))
-        scored = summarize_table(fresh.select("article_id", "version", "ingested_at", "document"), "article_id", "document", cfg)
-        out = scored.select("article_id", "version", "ingested_at", F.lit(version.version).alias("model_version"), "generated_summary")
-        _write_batch(out, sink, batch_id, "ingested_at")
-        valid.unpersist()
-
-    return _start(feed, each, checkpoint, trigger_once)
+    feed = read_feed(spark, source, ARTICLES, file_glob).where(is_valid_text("document"))
+    unique = feed.withWatermark("ingested_at", copy_horizon).dropDuplicatesWithinWatermark(["article_id", "version"])
+    scored = unique.select(
+        "article_id",
+        "version",
+        "ingested_at",
+        F.lit(version.version).alias("model_version"),
+        summarize_column("document", cfg, key="article_id").alias("generated_summary"),
+    )
+    writer = scored.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode("append")
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def _start(feed: DataFrame, each, checkpoint: str, trigger_once: bool):
@@ -187,5 +206,5 @@ def _start(feed: DataFrame, each, checkpoint: str, trigger_once: bool):
 
 
 def read_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink table without its batch partition column."""
+    """The sink table (committed files only), without a batch partition column."""
     return spark.read.parquet(sink).drop("batch_id")
