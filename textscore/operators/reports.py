@@ -99,25 +99,44 @@ def summary_length_violations(results: DataFrame, registry: DataFrame, model_nam
     )
 
 
-def check_scoring_inputs(articles: DataFrame, posts: DataFrame) -> DataFrame:
-    """Rows breaking each input rule, per table: exactly ten rows."""
-
-    def rules(df: DataFrame, name: str, text: str) -> DataFrame:
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
-        agg = grouped.agg(
-            F.sum("_k").alias("rows"),
-            F.sum(F.when(F.col(text).isNull(), F.col("_k")).otherwise(0)).alias("null_text"),
-            F.sum(F.when(is_blank(text), F.col("_k")).otherwise(0)).alias("blank_text"),
-            F.sum(F.col("_k") - 1).alias("repeated_row"),
-        )
-        agg = agg.withColumn("valid", F.col("rows") - F.col("null_text") - F.col("blank_text"))
-        pairs = [F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("n_rows")) for r in
-                 ["rows", "null_text", "blank_text", "valid", "repeated_row"]]
-        return agg.select(F.lit(name).alias("table_name"), F.explode(F.array(*pairs)).alias("r")).select(
+def _input_rules(df: DataFrame, name: str, text: str, copy_key: list[str] | None) -> DataFrame:
+    """Ten-rule counts for one table.
+
+    Null and blank texts are counted in one global aggregate (partial per
+    task, no shuffle of rows).  Repeated rows are rows minus distinct rows:
+    where the table promises that rows equal in `copy_key` are copies, only
+    the key columns are grouped, so large texts never move; otherwise every
+    column is grouped (copies combined map-side).
+    """
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(text).isNull()).alias("null_text"),
+        F.count_if(F.coalesce(is_blank(text), F.lit(False))).alias("blank_text"),
+    )
+    group = copy_key or df.columns
+    repeats = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_k")).agg(
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("repeated_row")
+    )
+    counts = counts.withColumn("valid", F.col("rows") - F.col("null_text") - F.col("blank_text"))
+
+    def as_rules(df_: DataFrame, rules: list[str]) -> DataFrame:
+        pairs = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("n_rows")) for r in rules]
+        return df_.select(F.lit(name).alias("table_name"), F.explode(F.array(*pairs)).alias("r")).select(
             "table_name", "r.rule", "r.n_rows"
         )
 
-    return rules(articles, "articles", "document").unionByName(rules(posts, "posts", "text"))
+    return as_rules(counts, ["rows", "null_text", "blank_text", "valid"]).unionByName(as_rules(repeats, ["repeated_row"]))
+
+
+def check_scoring_inputs(articles: DataFrame, posts: DataFrame) -> DataFrame:
+    """Rows breaking each input rule, per table: exactly ten rows.
+
+    Article rows equal in (article_id, version) are copies of each other, so
+    article copies are counted on that key alone.
+    """
+    return _input_rules(articles, "articles", "document", ["article_id", "version"]).unionByName(
+        _input_rules(posts, "posts", "text", None)
+    )
 
 
 # ------------------------------------------------------- encoder states
