@@ -123,3 +123,17 @@ def test_upsert_selection_rules(spark, small):
     assert rescored == {2, 3, 4, 5}
     assert snap[(6, v)].generated_summary is None and snap[(5, v - 1)].generated_summary == "previous five"
     assert all(snap[(i, v)].generated_summary for i in (2, 3, 4, 5))
+
+
+def test_table_scan_formats_give_the_same_scores(spark, small):
+    from textscore.operators.summarize import summarize_table
+    from textscore.sources.tables import DOCUMENTS, table_scan
+
+    docs = read_table(spark, small, "documents")
+    base = {r.doc_id: r.generated_summary for r in summarize_table(docs, "doc_id", "text").collect()}
+    for fmt in ("orc", "json"):
+        path = tempfile.mkdtemp(prefix=f"docs-{fmt}-") + "/d"
+        docs.write.format(fmt).save(path)
+        other = table_scan(spark, path, fmt=fmt, schema=DOCUMENTS)
+        got = {r.doc_id: r.generated_summary for r in summarize_table(other, "doc_id", "text", scan_input=True).collect()}
+        assert got == base
