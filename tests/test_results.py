@@ -1,5 +1,6 @@
 """Result-table jobs: appends are idempotent, snapshots are new tables."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -137,3 +138,23 @@ def test_table_scan_formats_give_the_same_scores(spark, small):
         other = table_scan(spark, path, fmt=fmt, schema=DOCUMENTS)
         got = {r.doc_id: r.generated_summary for r in summarize_table(other, "doc_id", "text", scan_input=True).collect()}
         assert got == base
+
+
+def test_stage_matching_on_made_up_registry(spark):
+    import datetime as dt
+
+    from textscore.operators.registry import resolve_model_versions
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up registry rows with inconsistent stage spellings.
+    rows = [
+        ("m", 1, " Production\t", "r1", "b", 1, 10, True, False, t),
+        ("m", 2, "PRODUCTION", "r2", "b", 2, 20, True, False, t),
+        ("m", 3, "None", "r3", "b", 3, 30, True, False, t),
+        ("m", 4, None, "r4", "b", 4, 40, True, False, t),
+        ("m", 5, " staging", "r5", "b", None, 50, False, True, t),
+        ("n", 1, "archived", "r6", "b", 1, 10, True, False, t),
+    ]
+    reg = spark.createDataFrame(rows, read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "registry_versions").schema)
+    got = {(r.model_name, r.requested_stage): (r.version, r.max_length, r.min_length) for r in resolve_model_versions(reg).collect()}
+    assert got == {("m", "Production"): (2, 20, 2), ("m", "Staging"): (5, 50, None)}
