@@ -41,10 +41,12 @@ def _results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_split_scan(spark: SparkSession, root: str, version: str = "1.2.0", split: str = "train") -> DataFrame:
+    """One split of one corpus version, every row and column unchanged (a training or evaluation source)."""
     return _split_scan(_articles(spark, root), version, split)
 
 
 def first_n_articles(spark: SparkSession, root: str, version: str = "1.2.0", split: str = "train", n: int = 10) -> DataFrame:
+    """The n smallest article_ids of one split of one version: a development sample."""
     return RS.first_n(_articles(spark, root), version, split, n).select("article_id", "document")
 
 
@@ -54,6 +56,7 @@ def any_n_articles(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def latest_article_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each article once, from its newest corpus version: the current corpus snapshot."""
     return D.latest_article_versions(_articles(spark, root))
 
 
@@ -68,6 +71,7 @@ def quarantine_invalid_articles(spark: SparkSession, root: str, clean_path: str
 
 
 def resolve_model_version(spark: SparkSession, root: str) -> DataFrame:
+    """Highest registered version and its saved settings per model and requested stage."""
     return resolve_model_versions(_registry(spark, root))
 
 
@@ -75,18 +79,22 @@ def resolve_model_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summarize_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries of every current article at fixed lengths, long inputs truncated."""
     return SM.summarize_articles(_articles(spark, root))
 
 
 def summarize_sampled(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Summaries with sampling on, reproducible from the seed and the article_id alone."""
     return SM.summarize_sampled(_articles(spark, root), seed)
 
 
 def score_by_stage(spark: SparkSession, root: str, stage: str | None = "Staging", version: int | None = None) -> DataFrame:
+    """Summaries of current articles with the version a stage names (or a pinned one) and its settings."""
     return SM.score_by_stage(_articles(spark, root), _registry(spark, root), stage=stage, version=version, seed=SAMPLE_SEED)
 
 
 def staging_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Production and staging summaries of the validation split side by side, before a promotion."""
     return SM.staging_comparison(_articles(spark, root), _registry(spark, root), seed=SAMPLE_SEED)
 
 
@@ -109,6 +117,7 @@ def register_summary_function(spark: SparkSession, registry: DataFrame, name: st
 
 
 def sql_summary_function(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries of current articles through the summariser registered as a SQL function."""
     register_summary_function(spark, _registry(spark, root))
     D.current_articles(_articles(spark, root), valid_only=False).createOrReplaceTempView("current_articles")
     return spark.sql(f"SELECT article_id, {SQL_FUNCTION_NAME}(document) AS generated_summary FROM current_articles")
@@ -118,22 +127,26 @@ def sql_summary_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_production_articles(spark: SparkSession, root: str, output_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Batch job: score current articles with the production summariser and write the scored table."""
     out = output_path or scratch_path(spark, "scored-articles")
     quarantine = quarantine_path or scratch_path(spark, "scored-articles-quarantine")
     return RS.score_production_articles_job(spark, table_path(root, "articles"), _registry(spark, root), out, quarantine)
 
 
 def upsert_rescored_summaries(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Merge job: rescore missing or stale production results and write a new result snapshot."""
     out = output_path or scratch_path(spark, "summary-snapshot")
     return RS.upsert_rescored_summaries_job(spark, _articles(spark, root), _results(spark, root), _registry(spark, root), out)
 
 
 def log_predictions(spark: SparkSession, root: str, log_path: str | None = None, model_version: int = 3) -> DataFrame:
+    """Append a prediction log (input, output, empty prompt, parameters) for one summariser version."""
     log = log_path or scratch_path(spark, "prediction-log")
     return RS.log_predictions_job(_results(spark, root), _articles(spark, root), _registry(spark, root), log, model_version)
 
 
 def summarize_split_and_log(spark: SparkSession, root: str, log_path: str | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Development run: summarise the first articles of a split and log them with the run parameters."""
     log = log_path or scratch_path(spark, "prediction-log")
     return RS.summarize_split_and_log_job(_articles(spark, root), _registry(spark, root), log, seed)
 
@@ -146,24 +159,29 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact document length profile per source: counts, extremes, lower median, share of short documents."""
     return R.article_length_profile(_current(spark, root))
 
 
 def truncation_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, how many current articles exceed the summariser's 512-word input budget."""
     return R.truncation_exposure(_current(spark, root))
 
 
 def approx_article_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """One-pass estimates of the median, 90th and 99th percentile document length per source."""
     lengths = _current(spark, root).select("source", word_count("document").alias("n_words"))
     return K.approx_quantiles(lengths, "source", "n_words", [0.5, 0.9, 0.99])
 
 
 def summary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, how many current articles already have a usable production summary."""
     version = resolve_version(_registry(spark, root), SUMMARIZER, stage="production")
     return R.summary_coverage(_current(spark, root), _results(spark, root), version.version)
 
 
 def summary_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored summaries checked against their version's saved length settings, per version."""
     return R.summary_length_violations(_results(spark, root), _registry(spark, root), SUMMARIZER)
 
 
@@ -173,6 +191,7 @@ def summary_length_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the models' input rules (null, blank, repeated), per feed and rule."""
     return R.check_scoring_inputs(_articles(spark, root), read_table(spark, root, "posts"))
 
 
@@ -186,6 +205,7 @@ def _overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_summary_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Unigram precision, recall and F1 of stored summaries against the reference summaries."""
     return _overlap_pairs(spark, root).select("article_id", "model_version", "precision", "recall", "f1")
 
 
@@ -203,6 +223,7 @@ def summary_quality_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_summary_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Mean summary overlap per news source and summariser version, to find weak outlets."""
     pairs = _overlap_pairs(spark, root)
     sources = D.latest_article_versions(_articles(spark, root)).select("article_id", R.trimmed("source").alias("source"))
     joined = pairs.join(sources, "article_id")
@@ -218,6 +239,7 @@ def source_summary_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_article_summaries(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming job: summarise articles as they arrive, once per article version, restartable."""
     sink = sink or scratch_path(spark, "article-summaries-stream")
     checkpoint = checkpoint or scratch_path(spark, "article-summaries-ckpt")
     S.stream_article_summaries(spark, root, sink, checkpoint, _registry(spark, root)).awaitTermination()

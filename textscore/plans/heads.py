@@ -24,25 +24,30 @@ def _weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dense_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The head's 768 x 768 linear layer applied to every cached encoder state."""
     return H.dense_projection(_states(spark, root), _weights(spark, root))
 
 
 def tanh_gelu(spark: SparkSession, root: str) -> DataFrame:
+    """tanh and then exact GELU applied to every projected head output."""
     p = dense_projection(spark, root)
     return p.select("post_id", "encoder_version", H.tanh_gelu("projected").alias("activated"))
 
 
 def sigmoid_scores(spark: SparkSession, root: str) -> DataFrame:
+    """An independent sigmoid over every activated head output."""
     a = tanh_gelu(spark, root)
     return a.select("post_id", "encoder_version", H.sigmoid_scores("activated").alias("scores"))
 
 
 def label_topic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Head scores named by topic position, computed stage by stage."""
     s = sigmoid_scores(spark, root)
     return s.select("post_id", "encoder_version", *H.label_topic_scores("scores"))
 
 
 def head_topic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Five named topic scores per cached encoder state, end to end."""
     return H.head_topic_scores(_states(spark, root), _weights(spark, root))
 
 
@@ -59,14 +64,17 @@ def check_encoder_states(spark: SparkSession, root: str, output_path: str | None
 
 
 def topic_score_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of head topic scores per encoder version, for monitoring promotions."""
     return R.topic_score_profile(head_topic_scores(spark, root))
 
 
 def top_posts_per_topic(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten highest-scoring posts per topic and encoder version."""
     return R.top_posts_per_topic(head_topic_scores(spark, root), k)
 
 
 def compare_encoder_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Largest topic score change between encoder versions 1 and 2 per post scored by both."""
     return R.compare_encoder_versions(head_topic_scores(spark, root))
 
 
@@ -80,10 +88,12 @@ def encoder_state_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_topic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean topic scores per account and encoder version."""
     return R.account_topic_profile(head_topic_scores(spark, root), _first_posts(spark, root))
 
 
 def daily_topic_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Mean topic scores per creation day, language and encoder version."""
     return R.daily_topic_trends(head_topic_scores(spark, root), _first_posts(spark, root))
 
 

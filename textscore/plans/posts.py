@@ -40,43 +40,53 @@ def _scanned_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_punctuation(spark: SparkSession, root: str) -> DataFrame:
+    """Post text with U+2019 and U+2026 folded to ASCII."""
     return _scanned_posts(spark, root).select("post_id", X.fold_punctuation("text").alias("folded"))
 
 
 def post_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Post text split into words, handles, URLs, e-mails, emoticons, numbers and symbols."""
     return _scanned_posts(spark, root).select("post_id", X.post_tokens("text").alias("tokens"))
 
 
 def mask_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Post tokens with every mention replaced by @USER."""
     return _scanned_posts(spark, root).select("post_id", X.mask_mentions(X.post_tokens("text")).alias("tokens"))
 
 
 def mask_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Post tokens with every web-address-like token replaced by HTTPURL."""
     return _scanned_posts(spark, root).select("post_id", X.mask_urls(X.post_tokens("text")).alias("tokens"))
 
 
 def demojize_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Post tokens with single-code-point emoji replaced by their lexicon names."""
     names = emoji_names(read_table(spark, root, "emoji_lexicon"))
     return _scanned_posts(spark, root).select("post_id", X.demojize_tokens(X.post_tokens("text"), names).alias("tokens"))
 
 
 def split_negations(spark: SparkSession, root: str) -> DataFrame:
+    """Space-joined post tokens with negation clitics detached."""
     return _scanned_posts(spark, root).select("post_id", X.split_negations(X.joined_tokens("text")).alias("rewritten"))
 
 
 def split_clitics(spark: SparkSession, root: str) -> DataFrame:
+    """Space-joined post tokens with 'm, 're, 's, 'll, 'd and 've detached."""
     return _scanned_posts(spark, root).select("post_id", X.split_clitics(X.joined_tokens("text")).alias("rewritten"))
 
 
 def join_meridiem(spark: SparkSession, root: str) -> DataFrame:
+    """Space-joined post tokens with split a.m. and p.m. rejoined."""
     return _scanned_posts(spark, root).select("post_id", X.join_meridiem(X.joined_tokens("text")).alias("rewritten"))
 
 
 def squeeze_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Post text with white space runs collapsed and ends trimmed."""
     return _scanned_posts(spark, root).select("post_id", X.squeeze_whitespace("text").alias("squeezed"))
 
 
 def normalize_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Post text fully normalised for the social-media encoder."""
     names = emoji_names(read_table(spark, root, "emoji_lexicon"))
     return _scanned_posts(spark, root).select("post_id", X.normalize_text("text", names).alias("normalized"))
 
@@ -98,6 +108,7 @@ def select_text_input(spark: SparkSession, root: str, key: str = "post_id", colu
 
 
 def dedupe_post_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each post once: its first delivery."""
     return dedupe_post_deliveries(_posts(spark, root))
 
 
@@ -112,10 +123,12 @@ def quarantine_invalid_posts(spark: SparkSession, root: str, clean_path: str | N
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: rows, first deliveries, repeats and late arrivals, to size stream state."""
     return R.late_arrival_report(_posts(spark, root))
 
 
 def unmapped_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Single-symbol tokens the emoji lexicon does not name, to keep the lexicon complete."""
     first = dedupe_post_deliveries(_posts(spark, root))
     return R.unmapped_symbols(first, read_table(spark, root, "emoji_lexicon"))
 
@@ -128,14 +141,17 @@ def _tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised token counts per language."""
     return V.token_frequencies(_tokens(spark, root))
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The word vocabulary: reserved ids, then the 1,000 commonest normalised tokens."""
     return V.build_vocabulary(_tokens(spark, root))
 
 
 def vocabulary_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Every post encoded to 64 vocabulary ids with an attention mask."""
     return V.vocabulary_encode(_posts(spark, root), read_table(spark, root, "emoji_lexicon"))
 
 
@@ -147,10 +163,12 @@ def _vocab_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def truncate_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every post's vocabulary ids cut to the 64-id budget with start and end ids."""
     return _vocab_ids(spark, root)
 
 
 def pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Truncated ids padded to 64 with the matching attention mask."""
     ids = _vocab_ids(spark, root)
     present = F.col("ids").isNotNull()
     return ids.select(
@@ -161,22 +179,27 @@ def pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_subwords(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised posts encoded to 64 ids of the pretrained subword tokenizer."""
     return TP.encode_subwords(_posts(spark, root), read_table(spark, root, "emoji_lexicon"))
 
 
 def pooled_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """The encoder's pooled 768-wide state for every encoded post."""
     return TP.pooled_embedding(encode_subwords(spark, root))
 
 
 def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent normalised tokens, estimated in one pass."""
     return K.approx_top_tokens(_tokens(spark, root).select("tokens"))
 
 
 def approx_distinct_tokens_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct normalised tokens per language, estimated in one pass."""
     return K.approx_distinct_tokens_by_lang(_tokens(spark, root))
 
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posting accounts per day, estimated in one pass."""
     return K.approx_daily_active_accounts(_posts(spark, root))
 
 
@@ -184,15 +207,18 @@ def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_post_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One topic label per post from its usable annotations."""
     return L.resolve_post_labels(read_table(spark, root, "post_labels"))
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Encoded posts paired with their resolved labels."""
     encoded = vocabulary_encode(spark, root)
     return L.attach_labels(encoded, resolve_post_labels(spark, root))
 
 
 def shuffle_batches(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Labelled posts placed in seeded, shuffled mini-batches."""
     examples = attach_labels(spark, root).where(F.col("label").isNotNull()).select("post_id")
     return B.shuffle_batches(examples, batch_size, seed).select("post_id", "batch_id", "slot")
 
@@ -213,6 +239,7 @@ def topic_label_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each annotator agrees with others on the same posts."""
     return L.label_agreement(read_table(spark, root, "post_labels"))
 
 
@@ -251,6 +278,7 @@ def classify_documents(spark: SparkSession, root: str, output_path: str | None =
 
 
 def stream_dedupe_posts(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming job: pass each post on once, re-sends included, restartable."""
     sink = sink or scratch_path(spark, "posts-deduped")
     checkpoint = checkpoint or scratch_path(spark, "posts-deduped-ckpt")
     S.stream_dedupe_posts(spark, root, sink, checkpoint).awaitTermination()
@@ -258,6 +286,7 @@ def stream_dedupe_posts(spark: SparkSession, root: str, sink: str | None = None,
 
 
 def stream_post_topics(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming job: score each post once with the production topic model, restartable."""
     sink = sink or scratch_path(spark, "post-topics-stream")
     checkpoint = checkpoint or scratch_path(spark, "post-topics-ckpt")
     S.stream_post_topics(
