@@ -21,6 +21,7 @@ JOB_MODULES = (posts, articles, heads, training)
 
 
 def find_job(name: str):
+    """The public job function called `name` in the plan modules."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -29,6 +30,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m textscore", description="Run one textscore job.")
     parser.add_argument("job")
     parser.add_argument("tables_dir")

@@ -92,10 +92,12 @@ def post_tokens(text: Column | str) -> Column:
 
 
 def mask_mention(token: Column) -> Column:
+    """One token: @USER when it starts with '@'."""
     return F.when(token.startswith("@"), F.lit(MENTION_PLACEHOLDER)).otherwise(token)
 
 
 def is_url_like(token: Column) -> Column:
+    """True when the lower-cased token starts with 'http' or 'www'."""
     lowered = F.lower(token)
     return lowered.startswith("http") | lowered.startswith("www")
 
@@ -146,6 +148,7 @@ def map_tokens(tokens: Column | str, emoji_names) -> Column:
 
 
 def apply_rules(text: Column | str, rules: list[tuple[str, str]]) -> Column:
+    """Apply literal (find, replacement) rewrites in order, each replacing every occurrence."""
     out = _col(text)
     for find, replacement in rules:
         out = F.replace(out, F.lit(find), F.lit(replacement))
@@ -153,14 +156,17 @@ def apply_rules(text: Column | str, rules: list[tuple[str, str]]) -> Column:
 
 
 def split_negations(text: Column | str) -> Column:
+    """Detach 'cannot' and n't forms, restoring can't and ain't."""
     return apply_rules(text, NEGATION_RULES)
 
 
 def split_clitics(text: Column | str) -> Column:
+    """Detach 'm, 're, 's, 'll, 'd and 've from the preceding word."""
     return apply_rules(text, CLITIC_RULES)
 
 
 def join_meridiem(text: Column | str) -> Column:
+    """Rejoin a.m. and p.m. that tokenising split into letters and dots."""
     return apply_rules(text, MERIDIEM_RULES)
 
 

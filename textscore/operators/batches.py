@@ -23,6 +23,7 @@ _TWO_64 = 1.8446744073709552e19
 
 
 def shuffle_key(seed: int, key: str = "post_id"):
+    """64-bit hash of (seed, key): the shuffled order."""
     return F.xxhash64(F.lit(int(seed)), F.col(key))
 
 

@@ -65,7 +65,7 @@ TOPIC_OUTPUTS = [pos for _, _, pos in TOPICS]
 
 
 class HeadTooLarge(ValueError):
-    pass
+    """The head's weight table is over the broadcast size limit."""
 
 
 def load_head_matrix(head_weights: DataFrame, rows: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +100,7 @@ class HeadSpec:
 
 
 def broadcast_head(head_weights: DataFrame, rows: list[int] | None = None) -> HeadSpec:
+    """Collect (after a size check) and broadcast the head rows a scorer needs."""
     w, b = load_head_matrix(head_weights, rows)
     sc = head_weights.sparkSession.sparkContext
     return HeadSpec(token=uuid.uuid4().hex, broadcast=sc.broadcast((w, b)))
@@ -169,20 +170,24 @@ def _erf_small(z: Column) -> Column:
 
 
 def tanh_gelu_value(x: Column) -> Column:
+    """gelu(tanh(x)) with exact (erf) GELU, as a Spark expression."""
     t = F.tanh(x)
     return F.lit(0.5) * t * (F.lit(1.0) + _erf_small(t / F.lit(_SQRT2)))
 
 
 def sigmoid_value(x: Column) -> Column:
+    """1 / (1 + exp(-x)) as a Spark expression."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
 def tanh_gelu(projected: Column | str) -> Column:
+    """gelu(tanh(x)) for every element of an array column."""
     c = F.col(projected) if isinstance(projected, str) else projected
     return F.transform(c, tanh_gelu_value)
 
 
 def sigmoid_scores(activated: Column | str) -> Column:
+    """The sigmoid of every element of an array column."""
     c = F.col(activated) if isinstance(activated, str) else activated
     return F.transform(c, sigmoid_value)
 
@@ -221,6 +226,7 @@ def _erf_small_np(z: np.ndarray) -> np.ndarray:
 
 
 def head_scores_np(projected: np.ndarray) -> np.ndarray:
+    """sigmoid(gelu(tanh(x))) in NumPy, for scorers that run the head inside a UDF."""
     t = np.tanh(projected)
     g = 0.5 * t * (1.0 + _erf_small_np(t / _SQRT2))
     return 1.0 / (1.0 + np.exp(-g))

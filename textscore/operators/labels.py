@@ -15,6 +15,7 @@ N_TOPICS = 5
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
+    """Annotations whose label is a topic index 0 to 4."""
     return labels.where(F.col("label").between(0, N_TOPICS - 1))
 
 

@@ -25,7 +25,7 @@ MAX_INLINE_ENTRIES = 50_000
 
 
 class LookupTooLarge(ValueError):
-    pass
+    """A lookup table is over the inline size limit."""
 
 
 def collect_lookup(df: DataFrame, key: str, value: str, max_entries: int | None = None) -> dict:

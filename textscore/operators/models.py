@@ -117,7 +117,7 @@ class GenerationConfig:
 
 
 class InputTooLong(ValueError):
-    pass
+    """A document is over the input budget while truncation is off."""
 
 
 class ExtractiveSummarizer:
@@ -184,6 +184,7 @@ class ExtractiveSummarizer:
 
 @dataclass(frozen=True)
 class ExtractiveSummarizerSpec:
+    """Picklable spec of the extractive summariser under one generation config."""
     config: GenerationConfig
 
     def load(self) -> ExtractiveSummarizer:

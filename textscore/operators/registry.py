@@ -21,11 +21,12 @@ DEFAULT_STAGES = ("Production", "Staging")
 
 
 class NoSuchModelVersion(LookupError):
-    pass
+    """No registered version matches the requested stage or number."""
 
 
 @dataclass(frozen=True)
 class ModelVersion:
+    """One registered model version and its saved inference settings."""
     model_name: str
     version: int
     base_model: str

@@ -29,6 +29,7 @@ INPUT_BUDGET_WORDS = 512
 
 
 def with_word_count(articles: DataFrame) -> DataFrame:
+    """Adds n_words, the document's word count."""
     return articles.withColumn("n_words", word_count("document"))
 
 
@@ -143,6 +144,7 @@ def check_scoring_inputs(articles: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def valid_state(state: str = "state"):
+    """True for a non-null state of the head's width with only finite elements."""
     c = F.col(state)
     return c.isNotNull() & (F.size(c) == STATE_WIDTH) & F.forall(c, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
 
@@ -173,10 +175,12 @@ def stack_topics(scores: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def scored_rows(scores: DataFrame) -> DataFrame:
+    """Rows of a topic score table that have scores."""
     return scores.where(F.col(TOPIC_COLUMNS[0]).isNotNull())
 
 
 def topic_score_profile(scores: DataFrame) -> DataFrame:
+    """Per encoder version and topic: count, mean, max and share of scores above 0.5."""
     long = stack_topics(scored_rows(scores), ["post_id", "encoder_version"])
     return long.groupBy("encoder_version", "topic").agg(
         F.count(F.lit(1)).alias("n"),
@@ -187,6 +191,7 @@ def topic_score_profile(scores: DataFrame) -> DataFrame:
 
 
 def top_posts_per_topic(scores: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest-scoring posts per encoder version and topic (ties to the smaller post_id)."""
     long = stack_topics(scored_rows(scores), ["post_id", "encoder_version"])
     w = Window.partitionBy("encoder_version", "topic").orderBy(F.col("score").desc(), F.col("post_id").asc())
     ranked = long.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
@@ -207,6 +212,7 @@ def compare_encoder_versions(scores: DataFrame, base: int = 1, candidate: int =
 
 
 def topic_means_by(scores: DataFrame, posts_first: DataFrame, group: list) -> DataFrame:
+    """Scored posts joined to their first delivery, with counts and mean scores per group."""
     ok = scored_rows(scores).join(posts_first, "post_id")
     return ok.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_posts"), *[F.avg(c).alias(c) for c in TOPIC_COLUMNS]
@@ -214,10 +220,12 @@ def topic_means_by(scores: DataFrame, posts_first: DataFrame, group: list) -> Da
 
 
 def account_topic_profile(scores: DataFrame, posts_first: DataFrame) -> DataFrame:
+    """Mean topic scores per account and encoder version."""
     return topic_means_by(scores, posts_first.select("post_id", "account"), ["account", "encoder_version"])
 
 
 def daily_topic_trends(scores: DataFrame, posts_first: DataFrame) -> DataFrame:
+    """Mean topic scores per UTC creation day, language and encoder version."""
     first = posts_first.select("post_id", utc_day("created_at").alias("day"), "lang")
     return topic_means_by(scores, first, ["day", "lang", "encoder_version"])
 
@@ -274,6 +282,7 @@ def _symbol_info(symbols: pd.Series) -> pd.DataFrame:
 
 
 def trimmed(col: str):
+    """The column with surrounding white space removed."""
     return F.regexp_replace(F.col(col), f"^[{WS}]+|[{WS}]+$", "")
 
 

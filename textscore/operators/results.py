@@ -196,6 +196,7 @@ def upsert_rescored_summaries_job(spark: SparkSession, articles: DataFrame, resu
 
 
 def params_map(config: GenerationConfig):
+    """The five generation parameters as a MAP<STRING,STRING> literal."""
     params = config.as_params()
     return F.create_map(*[x for k in params for x in (F.lit(k), F.lit(params[k]))])
 
@@ -222,6 +223,7 @@ def record_run(spark: SparkSession, log_path: str, run_id: str, config: Generati
 
 
 def log_predictions_job(results: DataFrame, articles: DataFrame, registry: DataFrame, log_path: str, model_version: int = 3) -> DataFrame:
+    """Append the prediction log of one summariser version, recording the run's parameters."""
     version = resolve_version(registry, SUMMARIZER, version=model_version)
     run_id = uuid.uuid4().hex
     record_run(results.sparkSession, log_path, run_id, config_for(version))

@@ -36,6 +36,7 @@ def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
 
 
 def misra_gries_partitions(capacity: int):
+    """mapInPandas function folding each task's tokens into one Misra-Gries summary."""
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:

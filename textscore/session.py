@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "textscore") -> SparkSession:
+    """A session with the settings the jobs are written for (returns the active one if it exists)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)

@@ -157,7 +157,7 @@ def corpus_split_scan(articles: DataFrame, version: str = "1.2.0", split: str =
 
 
 class SchemaMismatch(ValueError):
-    pass
+    """A table lacks a column of a model's input signature or has the wrong type."""
 
 
 def schema_violations(df: DataFrame, expected: T.StructType) -> list[str]:
