@@ -88,7 +88,7 @@ def summary_length_violations(results: DataFrame, registry: DataFrame, model_nam
     """Per model_version: rows, null summaries, too short and too long."""
     settings = registry.where(F.col("model_name") == model_name).select(
         F.col("version").alias("model_version"), "min_length", "max_length"
-    )
+    ).dropDuplicates(["model_version"])
     # The registry holds a handful of rows per model; Spark broadcasts it by size.
     joined = results.join(settings, "model_version", "left").withColumn("_w", word_count("generated_summary"))
     present = F.col("generated_summary").isNotNull()
@@ -304,7 +304,7 @@ def summary_length_profile(results: DataFrame, registry: DataFrame, model_name:
     """Per model_version: word counts of non-null summaries and how many sit exactly at max_length."""
     settings = registry.where(F.col("model_name") == model_name).select(
         F.col("version").alias("model_version"), "max_length"
-    )
+    ).dropDuplicates(["model_version"])
     words_ = results.where(F.col("generated_summary").isNotNull()).select(
         "model_version", word_count("generated_summary").alias("w")
     )
