@@ -41,3 +41,14 @@ def test_normalisation_plan_has_no_python(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _physical(A.truncation_exposure(spark, small))
     assert "ReadSchema: struct<article_id:bigint,version:string,source:string,document:string>" in plan
+
+
+def test_spread_scan_only_spreads_small_scans(spark):
+    from textscore.operators.summarize import spread_scan
+
+    many = spark.range(100).repartition(8)
+    assert spread_scan(many, partitions=4) is many
+    one = spark.range(100).coalesce(1)
+    spread = spread_scan(one, partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
