@@ -248,7 +248,14 @@ def summarize_split_and_log_job(
     model_name: str = SUMMARIZER,
 ) -> DataFrame:
     """Development run: summarise the first n valid articles of a split and log them."""
-    base = registry.where(F.col("model_name") == model_name).select("base_model").limit(1).collect()
+    # The base model of the newest registered version of this model.
+    base = (
+        registry.where(F.col("model_name") == model_name)
+        .orderBy(F.col("version").desc())
+        .select("base_model")
+        .limit(1)
+        .collect()
+    )
     cfg = GenerationConfig(
         base_model=base[0]["base_model"] if base else "unknown",
         min_length=20,
