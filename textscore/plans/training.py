@@ -114,6 +114,21 @@ def score_udf(w: np.ndarray, width: int, spark: SparkSession):
     return F.pandas_udf(fn, "array<double>")
 
 
+def save_topic_classifier(spark: SparkSession, w: np.ndarray, width: int, path: str) -> None:
+    """Write the fitted weights, one row per topic in topic order, as a table."""
+    rows = [(k, TOPIC_NAMES[k], [float(v) for v in w[k, :width]], float(w[k, width])) for k in range(N_TOPICS)]
+    schema = "topic_index int, topic string, weights array<double>, bias double"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
+
+
+def load_topic_classifier(spark: SparkSession, path: str) -> np.ndarray:
+    """The weights written by `save_topic_classifier` (one row per topic; a bounded table)."""
+    rows = spark.read.parquet(path).orderBy("topic_index").collect()
+    if [r["topic_index"] for r in rows] != list(range(N_TOPICS)):
+        raise ValueError("a saved topic classifier needs exactly one row per topic, in topic order")
+    return np.array([[*r["weights"], r["bias"]] for r in rows], dtype=np.float64)
+
+
 def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on the non-held-out labelled posts; report held-out counts and ROC area per topic."""
     posts, lex = read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon")
@@ -129,11 +144,7 @@ def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None
     B.shuffle_batches(examples.where(~held), BATCH_SIZE, SEED).write.mode("overwrite").parquet(train_path)
     w = train_topic_classifier(spark.read.parquet(train_path), width)
 
-    model_path = model_path or scratch_path(spark, "topic-classifier")
-    rows = [(k, TOPIC_NAMES[k], [float(v) for v in w[k, :width]], float(w[k, width])) for k in range(N_TOPICS)]
-    spark.createDataFrame(rows, "topic_index int, topic string, weights array<double>, bias double").write.mode(
-        "overwrite"
-    ).parquet(model_path)
+    save_topic_classifier(spark, w, width, model_path or scratch_path(spark, "topic-classifier"))
 
     test = examples.where(held)
     scored = test.select("label", score_udf(w, width, spark)(F.col("input_ids"), F.col("attention_mask")).alias("p"))
