@@ -20,7 +20,8 @@ _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
 # str.split() also splits at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS_PER_CALL = 2000
-MEMO_ENTRIES = 800_000
+# When the memo is full it starts afresh: common chunks come back at once, rare ones seldom do.
+MEMO_ENTRIES = 250_000
 
 
 class ChunkEncoder:
@@ -41,7 +42,8 @@ class ChunkEncoder:
         self._words: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype="<u4").tobytes()
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         split = [None if _SEPARATORS.search(t) else t.split() for t in texts]
@@ -70,6 +72,11 @@ class ChunkEncoder:
             self._chunks[chunk] = self._words[word] + marks[mark]
 
     def _learn_words(self, words: list[str]) -> None:
+        # Lower-case ASCII words pass the tokenizer's text rules unchanged, so its merges can be asked directly.
+        merge = self._tokenizer.model.tokenize
+        for word in filter(str.isascii, words):
+            self._words[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word)])
+        words = [w for w in words if not w.isascii()]
         for i in range(0, len(words), _WORDS_PER_CALL):
             part = words[i : i + _WORDS_PER_CALL]
             ids = np.frombuffer(self.encode_whole(" ".join(part)), dtype="<u4")
