@@ -38,6 +38,8 @@ PERCENT = 80
 COMMON_SHINGLES = 200_000
 # A shingle is reported as common from this many texts of one batch on.
 COMMON_FROM = 4
+# Up to this many sets (16 bytes each) are sent to all tasks to find their texts; more are joined by a shuffle.
+BROADCAST_SETS = 500_000
 
 
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
@@ -81,6 +83,10 @@ def small_set_limit(list_length: float) -> int:
     return n
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    return int(mix(mix(shingles + np.uint64(1)).sum(keepdims=True)).view(np.int64)[0])
+
+
 def _keys(ordered: np.ndarray, small: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys under which a set is filed, and each key's position in the set."""
     n = len(ordered)
@@ -109,7 +115,7 @@ def file_sets(documents: DataFrame) -> DataFrame:
         for rows in text_slices(batches):
             columns: list[list] = [[], [], [], []]
             for found in shingle_sets(rows.column("text"), WIDTH):
-                set_id = int(mix(mix(found + np.uint64(1)).sum(keepdims=True)).view(np.int64)[0]) if len(found) else None
+                set_id = _set_id(found) if len(found) else None
                 keys = positions = found[:0]
                 if len(found) and set_id not in filed:
                     if len(filed) < 1_000_000:
@@ -157,8 +163,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     near = lists.where((F.col("set_id") != F.col("lead")) & _may_link("", "lead_"))
     pairs = cut_lineage(near.select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct(), "leader-pairs")
-    sets = _full_sets(documents, filed, lists.select("set_id").distinct())
-    links = cut_lineage(_similar(pairs, sets), "leader-links")
+    links = cut_lineage(_similar(pairs, documents, filed), "leader-links")
 
     # What is left: sets of one list that are in different components.
     members = connected_components(links)
@@ -169,7 +174,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     x, y = (entries.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n", "position", "component"))) for side in "xy")
     rest = x.join(y, "key").where((F.col("x_set_id") < F.col("y_set_id")) & (F.col("x_component") != F.col("y_component")) & _may_link("x_", "y_"))
     rest = rest.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(rest, sets))
+    links = links.unionByName(_similar(cut_lineage(rest, "other-pairs"), documents, filed))
 
     members = connected_components(links).withColumnRenamed("id", "set_id")
     placed = filed.select("doc_id", "n_shingles", "set_id").join(members, "set_id", "left")
@@ -178,21 +183,27 @@ def link_documents(documents: DataFrame) -> DataFrame:
     return placed.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _full_sets(documents: DataFrame, filed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the wanted sets, computed again from one document of each."""
-    chosen = filed.where(F.size("keys") > 0).join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+def _full_sets(pairs: DataFrame, documents: DataFrame, filed: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the sets in `pairs`, computed again from one document of each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = filed.where(F.size("keys") > 0).select("set_id", "doc_id").join(wanted, "set_id", "left_semi")
+    chosen = cut_lineage(chosen.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "paired-sets")
+    if chosen.count() <= BROADCAST_SETS:
+        chosen = F.broadcast(chosen)
 
     def expand(batches):
         for rows in text_slices(batches):
-            sets = [s.view(np.int64) for s in shingle_sets(rows.column("text"), WIDTH)]
-            yield pa.RecordBatch.from_arrays([rows.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
+            # A repeated doc_id also brings its other texts, which belong to other sets.
+            sets = {i: s.view(np.int64) for i, s in zip(rows.column("set_id").to_pylist(), shingle_sets(rows.column("text"), WIDTH)) if len(s) and _set_id(s) == i}
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.int64()), pa.array(sets.values(), pa.list_(pa.int64()))], ["set_id", "shingles"])
 
     texts = documents.join(chosen, "doc_id").select("set_id", "text")
     return cut_lineage(texts.mapInArrow(expand, "set_id bigint, shingles array<bigint>"), "full-sets")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, documents: DataFrame, filed: DataFrame) -> DataFrame:
     """The pairs (a, b) that link, by their full sets."""
+    sets = _full_sets(pairs, documents, filed)
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_x"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_y"))
     shared = F.size(F.array_intersect("_x", "_y"))
