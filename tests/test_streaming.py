@@ -1,6 +1,7 @@
 """Streams: a restart from the checkpoint adds nothing and loses nothing."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -69,13 +70,13 @@ def test_article_stream_equals_batch_keys(spark, small):
 
 def test_redelivered_file_adds_nothing(spark, small):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    os.link(os.path.join(small, "posts.parquet"), os.path.join(src, "a.parquet"))
+    shutil.copyfile(os.path.join(small, "posts.parquet"), os.path.join(src, "a.parquet"))
     sink = tempfile.mkdtemp(prefix="sink-") + "/s"
     ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/c"
     S.stream_dedupe_posts(spark, src, sink, ckpt, file_glob=None).awaitTermination()
     first = S.read_result(spark, sink).count()
     # A second file with the very same deliveries: every post is a repeat.
-    os.link(os.path.join(small, "posts.parquet"), os.path.join(src, "b.parquet"))
+    shutil.copyfile(os.path.join(small, "posts.parquet"), os.path.join(src, "b.parquet"))
     S.stream_dedupe_posts(spark, src, sink, ckpt, file_glob=None).awaitTermination()
     out = S.read_result(spark, sink)
     assert out.count() == first == out.select("post_id").distinct().count()
@@ -130,3 +131,20 @@ def test_article_stream_restart_over_split_feed(spark, odd):
     out = S.read_result(spark, sink)
     keys = read_table(spark, odd, "articles").where(is_valid_text("document")).select("article_id", "version").distinct()
     assert out.count() == out.select("article_id", "version").distinct().count() == keys.count()
+
+
+def test_articles_older_than_those_seen_are_kept(spark, small):
+    base = _split_feed(spark, small, "articles", "ingested_at", 2)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    sink, ckpt = tempfile.mkdtemp(prefix="sink-") + "/a", tempfile.mkdtemp(prefix="ckpt-") + "/a"
+    reg = read_table(spark, small, "registry_versions")
+    for part in ("part2", "part1", "part2"):  # the newer half first, then the older, then a redelivery
+        for name in os.listdir(os.path.join(base, part)):
+            if name.endswith(".parquet"):
+                shutil.copyfile(os.path.join(base, part, name), os.path.join(src, f"{len(os.listdir(src))}-{name}"))
+        S.stream_article_summaries(spark, src, sink, ckpt, reg, file_glob=None).awaitTermination()
+    from textscore.functions.text import is_valid_text
+
+    keys = read_table(spark, small, "articles").where(is_valid_text("document")).select("article_id", "version").distinct()
+    out = S.read_result(spark, sink).select("article_id", "version")
+    assert out.count() == out.distinct().count() == keys.count()

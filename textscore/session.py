@@ -6,8 +6,9 @@ session usually exists already and `getOrCreate` simply returns it.
 
 `checkpoint_root` returns the shared folder the cluster names in
 `spark.checkpoint.dir`.  Jobs that cut lineage or need scratch tables write
-below it, never to a machine-local temporary folder.  Only when the setting is
-absent (a laptop or a test) is a fresh local folder created and registered.
+below it, never to a machine-local temporary folder.  Only a session with a
+local master (a laptop or a test) may go without the setting: it gets a fresh
+local folder.  On a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str =
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
@@ -37,11 +39,18 @@ def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str =
     )
 
 
+def _is_local(master: str) -> bool:
+    """Whether all tasks run in the driver's own process (`local`, `local[4]`, but not `local-cluster[...]`)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set a local one only where none is configured."""
+    """The shared checkpoint folder; a local session without one gets a new local folder."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not _is_local(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="textscore-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", configured)

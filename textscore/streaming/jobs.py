@@ -3,11 +3,11 @@
 Every job reads its feed with `readStream` and a declared schema and keeps a
 checkpoint.
 
-The article stream uses Spark's own streaming state: copies of an article
-version share one ingested_at and arrive together, so
-`withWatermark(...).dropDuplicatesWithinWatermark(...)` keeps one per key with
-state bounded by the copy horizon, and the Parquet file sink's commit log
-makes the output exactly-once across restarts.
+The article stream uses Spark's own streaming state: `dropDuplicates` without a
+watermark keeps one row per article version, however late it arrives.  State
+grows with the number of article versions (two short keys each), so sessions
+from `get_spark` keep it in RocksDB.  The Parquet file sink's commit log makes
+the output exactly-once across restarts.
 
 The post streams must pass on each post's *earliest* delivery, and a first
 delivery and its re-send (up to 20 days later) can land in the same
@@ -173,19 +173,16 @@ def stream_article_summaries(
     file_glob: str | None = "articles.parquet",
     trigger_once: bool = True,
     seed: int = 0,
-    copy_horizon: str = "2 days",
 ):
     """Summarise each (article_id, version) once, with the production version fixed at start.
 
-    Copies of an article version share its ingested_at and arrive together,
-    so Spark's own streaming deduplication suits this feed: a watermark on
-    ingested_at bounds the state to the copy horizon, and the Parquet file
-    sink's commit log makes the output exactly-once across restarts.
+    Articles may arrive in any order and any time late: no watermark discards
+    them, and a version seen before is recognised whenever it comes again.
     """
     version = pinned_version(spark, checkpoint, registry, SUMMARIZER)
     cfg = config_for(version, seed)
     feed = read_feed(spark, source, ARTICLES, file_glob).where(is_valid_text("document"))
-    unique = feed.withWatermark("ingested_at", copy_horizon).dropDuplicatesWithinWatermark(["article_id", "version"])
+    unique = feed.dropDuplicates(["article_id", "version"])
     scored = unique.select(
         "article_id",
         "version",
