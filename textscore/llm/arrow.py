@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 # Text handled at once inside a task, so that a worker's memory does not
 # depend on how many long texts follow each other.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -26,7 +26,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(begin), texts[begin:]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about `size` bytes of `text` each, left in Arrow's form."""
     for batch in batches:
         begin = held = 0

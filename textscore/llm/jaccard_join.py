@@ -118,7 +118,7 @@ def file_sets(documents: DataFrame) -> DataFrame:
                 set_id = _set_id(found) if len(found) else None
                 keys = positions = found[:0]
                 if len(found) and set_id not in filed:
-                    if len(filed) < 1_000_000:
+                    if len(filed) < 200_000:
                         filed.add(set_id)
                     if len(common):
                         at = np.minimum(np.searchsorted(common, found), len(common) - 1)

@@ -20,7 +20,7 @@ from textscore.llm.arrow import text_chunks
 
 ORDERS = (5, 4, 3, 2, 1)
 UNDETERMINED = "und"
-MEMO_WORDS = 500_000
+MEMO_WORDS = 150_000
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -31,7 +31,6 @@ class LanguageModel:
     languages: tuple[str, ...]
     terms: dict[str, int]
     log_freq: np.ndarray
-    key: str
 
 
 def _count_terms(batches):
@@ -49,7 +48,7 @@ def _count_terms(batches):
         yield pa.RecordBatch.from_arrays(arrays, ["lang", "order", "term", "n"])
 
 
-def train_language_model(labelled: DataFrame, max_documents: int = 8_000, terms_per_order: int = 20_000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_documents: int = 8_000, terms_per_order: int = 10_000) -> LanguageModel:
     """Fit on the whole texts of about `max_documents` of the rows with a text and a lang.
 
     The sample is drawn by the hash of the text, so it does not depend on
@@ -77,11 +76,11 @@ def train_language_model(labelled: DataFrame, max_documents: int = 8_000, terms_
         order_of[row] = r["order"]
         totals[r["order"], column] += r["n"]
     log_freq = np.log(seen + 0.5) - np.log(totals)[order_of]
-    return LanguageModel(languages, terms, log_freq, f"{len(terms)}:{log_freq.sum()!r}")
+    return LanguageModel(languages, terms, log_freq)
 
 
 class _Scorer:
-    """Scores of words in one worker process: rows of `table`, remembered by word."""
+    """Scores of words within one task: rows of `table`, remembered by word."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.rows, self.table = model, {}, np.zeros((0, len(model.languages)))
@@ -106,16 +105,6 @@ class _Scorer:
         return np.zeros(log_freq.shape[1])
 
 
-_scorers: dict[str, _Scorer] = {}
-
-
-def _scorer(model: LanguageModel) -> _Scorer:
-    if model.key not in _scorers:
-        _scorers.clear()
-        _scorers[model.key] = _Scorer(model)
-    return _scorers[model.key]
-
-
 def identify_languages(documents: DataFrame, model: LanguageModel, lang_column: str = "lang_pred", score_column: str = "lang_score") -> DataFrame:
     """Add the predicted language of each whole text and its posterior probability.
 
@@ -127,7 +116,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, lang_column:
     kept = [c for c in documents.columns if c not in (lang_column, score_column)]
 
     def identify(batches):
-        scorer = _scorer(model)
+        scorer = _Scorer(model)
         for rows, texts in text_chunks(batches):
             words = [_WORDS.findall(t.lower()) if model.languages else [] for t in texts]
             scorer.learn({w for ws in words for w in ws})

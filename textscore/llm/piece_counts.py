@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textscore.llm.arrow import text_chunks
 
 WORD_START = "▁"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
