@@ -35,9 +35,10 @@ WIDTH = 5
 # Two sets link when PERCENT of their union is shared.
 PERCENT = 80
 # Shingles whose order follows their frequency; the others count as rare.
-COMMON_SHINGLES = 200_000
-# A shingle is reported as common from this many texts of one batch on.
-COMMON_FROM = 4
+COMMON_SHINGLES = 500_000
+# A shingle counts as common if this many texts in one slice of `COUNTED_BYTES` hold it.
+COMMON_FROM = 2
+COUNTED_BYTES = 16_000_000
 # Up to this many sets (16 bytes each) are sent to all tasks to find their texts; more are joined by a shuffle.
 BROADCAST_SETS = 500_000
 
@@ -50,7 +51,7 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, float
     """
 
     def count(batches):
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, COUNTED_BYTES):
             sets = shingle_sets(rows.column("text"), WIDTH)
             shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
             many = counts >= COMMON_FROM
@@ -63,8 +64,8 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, float
     counted = documents.select("text").mapInArrow(count, "shingle bigint, n bigint, distinct_shingles bigint")
     counted = cut_lineage(counted.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("distinct_shingles").alias("distinct_shingles")), "shingle-counts")
     total = counted.where("shingle is null").first()
-    rows = counted.where("shingle is not null").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").collect()
-    shingles = np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64)
+    rows = counted.where("shingle is not null").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()
+    shingles = rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(shingles)
     ranks = np.arange(len(rows), 0, -1, dtype=np.int64)
     return shingles[order], ranks[order], total["n"] / max(1, total["distinct_shingles"]) if total else 1.0
