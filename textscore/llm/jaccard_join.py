@@ -35,7 +35,7 @@ WIDTH = 5
 # Two sets link when PERCENT of their union is shared.
 PERCENT = 80
 # Shingles whose order follows their frequency; the others count as rare.
-COMMON_SHINGLES = 500_000
+COMMON_SHINGLES = 150_000
 # A shingle counts as common if this many texts in one slice of `COUNTED_BYTES` hold it.
 COMMON_FROM = 2
 COUNTED_BYTES = 16_000_000
