@@ -24,7 +24,7 @@ from textscore.session import cut_lineage
 
 VOCABULARY = 4_000
 # Counts of this many words are sent to every task; the counts of rarer words are joined.
-SHIPPED_COUNTS = 400_000
+SHIPPED_COUNTS = 150_000
 ROUNDS = 3
 # Every round trains on another of this many parts of the training texts.
 PARTS = 12
