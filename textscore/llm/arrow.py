@@ -9,21 +9,13 @@ import pyarrow.compute as pc
 
 # Text handled at once inside a task, so that a worker's memory does not
 # depend on how many long texts follow each other.
-CHUNK_CHARS = 2_000_000
+CHUNK_BYTES = 2_000_000
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches holding about `CHUNK_CHARS` characters, with their texts (null: empty)."""
-    for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
-        begin = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= CHUNK_CHARS:
-                yield batch.slice(begin, i + 1 - begin), texts[begin : i + 1]
-                begin, size = i + 1, 0
-        if begin < len(texts):
-            yield batch.slice(begin), texts[begin:]
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batches with about `CHUNK_BYTES` bytes of `text` each, with their texts (null: empty)."""
+    for rows in text_slices(batches, CHUNK_BYTES):
+        yield rows, [t or "" for t in rows.column("text").to_pylist()]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], size: int = 3_000_000) -> Iterator[pa.RecordBatch]:

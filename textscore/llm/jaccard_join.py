@@ -52,8 +52,12 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, float
 
     def count(batches):
         for rows in text_slices(batches, COUNTED_BYTES):
-            sets = shingle_sets(rows.column("text"), WIDTH)
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            # Hashed in smaller slices and sorted in place, to keep the worker small.
+            shingles = np.concatenate([s for part in text_slices([rows]) for s in shingle_sets(part.column("text"), WIDTH)])
+            shingles.sort()
+            first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
+            counts = np.diff(first, append=len(shingles))
+            shingles = shingles[first]
             many = counts >= COMMON_FROM
             keys = [*shingles[many].view(np.int64), None]
             yield pa.RecordBatch.from_arrays(

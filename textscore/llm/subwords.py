@@ -14,14 +14,15 @@ import re
 
 import numpy as np
 
-# Words of Latin letters, perhaps with a full stop or comma: always one
-# pre-token and one for the mark.
-_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+# A word of Latin letters, perhaps between marks: always one pre-token, and one
+# for the marks on either side.  An apostrophe may start a pre-token with letters.
+_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+_WORD = re.compile(f"{_MARKS}([A-Za-zÀ-ÖØ-öø-ɏ]+){_MARKS}")
 # str.split() also splits at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS_PER_CALL = 2000
 # When the memo is full it starts afresh: common chunks come back at once, rare ones seldom do.
-MEMO_ENTRIES = 250_000
+MEMO_ENTRIES = 150_000
 
 
 class ChunkEncoder:
@@ -40,6 +41,7 @@ class ChunkEncoder:
             raise ValueError("the tokenizer does not mark word ends with </w>")
         self._chunks: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
 
     def encode_whole(self, text: str) -> bytes:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -48,7 +50,7 @@ class ChunkEncoder:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         split = [None if _SEPARATORS.search(t) else t.split() for t in texts]
         if len(self._chunks) > MEMO_ENTRIES:
-            self._chunks, self._words = {}, {}
+            self._chunks, self._words, self._marks = {}, {}, {"": b""}
         new: set[str] = set()
         for chunks in split:
             if chunks:
@@ -62,14 +64,15 @@ class ChunkEncoder:
         for chunk in chunks:
             found = _WORD.fullmatch(chunk)
             if found:
-                word = found[1].lower() if chunk.isascii() else found[1]
-                plain.append((chunk, word, found[2]))
+                before, word, after = found.groups()
+                plain.append((chunk, before, word.lower() if chunk.isascii() else word, after))
             else:
                 self._chunks[chunk] = self.encode_whole(chunk)
-        self._learn_words(list({word for _, word, _ in plain} - self._words.keys()))
-        marks = {"": b"", ".": self.encode_whole("."), ",": self.encode_whole(",")}
-        for chunk, word, mark in plain:
-            self._chunks[chunk] = self._words[word] + marks[mark]
+        self._learn_words(list({word for _, _, word, _ in plain} - self._words.keys()))
+        marks = {m for _, before, _, after in plain for m in (before, after)}
+        self._marks.update((m, self.encode_whole(m)) for m in marks - self._marks.keys())
+        for chunk, before, word, after in plain:
+            self._chunks[chunk] = self._marks[before] + self._words[word] + self._marks[after]
 
     def _learn_words(self, words: list[str]) -> None:
         # Lower-case ASCII words pass the tokenizer's text rules unchanged, so its merges can be asked directly.
