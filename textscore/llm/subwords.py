@@ -15,8 +15,9 @@ import re
 import numpy as np
 
 # A word of Latin letters, perhaps between marks: always one pre-token, and one
-# for the marks on either side.  An apostrophe may start a pre-token with letters.
-_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+# for the marks on either side.  Apostrophes and bars are left out:
+# they may belong to an ending ('s) or to a special token (<|endoftext|>).
+_MARKS = r"([!-&(-/:-@\[-`{}~]*)"
 _WORD = re.compile(f"{_MARKS}([A-Za-zÀ-ÖØ-öø-ɏ]+){_MARKS}")
 # str.split() also splits at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
