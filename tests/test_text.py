@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textscore.functions import text as X
-from textscore.operators.lexicon import literal_map
+from textscore.functions.lookup import lookup_table
 from textscore.plans import posts as P
 
 EMOJI = {"😕": ":confused_face:", "😢": ":crying_face:", "☀": ":black_sun_with_rays:"}
@@ -48,12 +48,12 @@ def test_rewrite_rules_in_order(spark):
 
 def test_normalize_vectors(spark):
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(NORMALIZED)], "i int, s string")
-    out = df.select("i", X.normalize_text("s", literal_map(EMOJI)).alias("n")).orderBy("i").collect()
+    out = df.select("i", X.normalize_text("s", lookup_table(EMOJI)).alias("n")).orderBy("i").collect()
     assert [r.n for r in out] == [e for _, e in NORMALIZED]
 
 
 def test_normalize_is_jvm_only(spark):
-    df = spark.createDataFrame([("a b",)], "s string").select(X.normalize_text("s", literal_map(EMOJI)))
+    df = spark.createDataFrame([("a b",)], "s string").select(X.normalize_text("s", lookup_table(EMOJI)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -85,7 +85,7 @@ def test_mask_and_demojize_edge_tokens(spark):
     # Made-up tokens covering the prefix rules and multi-code-point symbols.
     df = spark.createDataFrame([(["@", "xhttp", "HTTPS://x", "☀️", "😢", "🇮🇹", "a@b.c"],)], "t array<string>")
     r = df.select(
-        X.mask_mentions("t").alias("m"), X.mask_urls("t").alias("u"), X.demojize_tokens("t", literal_map(EMOJI)).alias("d")
+        X.mask_mentions("t").alias("m"), X.mask_urls("t").alias("u"), X.demojize_tokens("t", lookup_table(EMOJI)).alias("d")
     ).first()
     assert r.m[0] == "@USER" and r.m[6] == "a@b.c"
     assert r.u[1] == "xhttp" and r.u[2] == "HTTPURL"
@@ -97,22 +97,21 @@ def test_word_count(spark, text, count):
     assert spark.createDataFrame([(text,)], "s string").select(X.word_count("s")).first()[0] == count
 
 
-def test_large_lexicon_takes_the_broadcast_route(spark):
-    from textscore.operators import lexicon as LX
+def test_large_lexicon_stays_in_the_jvm(spark):
+    from textscore.operators.lexicon import emoji_names
 
-    lex = spark.createDataFrame(list(EMOJI.items()), "symbol string, name string")
-    limit = LX.MAX_INLINE_ENTRIES
-    try:
-        LX.MAX_INLINE_ENTRIES = 2
-        names = LX.emoji_names(lex)
-    finally:
-        LX.MAX_INLINE_ENTRIES = limit
-    assert isinstance(names, LX.BroadcastNames)
+    # Made-up names for 20,000 code points besides the real ones.
+    names = {chr(0x4E00 + i): f":sign_{i}:" for i in range(20_000)} | EMOJI
+    lexicon = spark.createDataFrame(list(names.items()), "symbol string, name string")
+    table = emoji_names(lexicon)
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(NORMALIZED)], "i int, s string")
-    out = df.select("i", X.normalize_text("s", names).alias("n")).orderBy("i").collect()
-    assert [r.n for r in out] == [e for _, e in NORMALIZED]
+    out = df.select("i", X.normalize_text("s", table).alias("n")).orderBy("i")
+    assert [r.n for r in out.collect()] == [e for _, e in NORMALIZED]
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
+    signs = spark.createDataFrame([(list(names),)], "t array<string>").select(X.demojize_tokens("t", table)).first()[0]
+    assert signs == [names[t] if len(t) == 1 else t for t in names]
 
 
 def test_no_break_space_is_white_space(spark):
     df = spark.createDataFrame([("a b  c",)], "s string")
-    assert df.select(X.normalize_text("s", literal_map(EMOJI))).first()[0] == "a b c"
+    assert df.select(X.normalize_text("s", lookup_table(EMOJI))).first()[0] == "a b c"

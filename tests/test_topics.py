@@ -11,7 +11,7 @@ def test_pooling_matches_per_row_mean():
     lengths = rng.integers(0, 65, size=300)
     mask = (np.arange(64)[None, :] < lengths[:, None]).astype(np.int32)
     enc = EncoderSpec()
-    got = enc.encode(ids, mask, chunk_rows=37)
+    got = enc.encode(ids, mask, chunk_rows=37)[:, 0]
     for i in range(300):
         m = mask[i].astype(bool)
         if not m.any():

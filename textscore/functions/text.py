@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textscore.functions.lookup import look_up
+
 # White space as Python's str.split() sees it: Unicode category Z, the C0
 # separators TAB..CR and FS..US, and NEL.  Used inside bracket expressions.
 WS = r"\p{Z}\t-\r\x1c-\x1f\x85"
@@ -112,39 +114,25 @@ def mask_urls(tokens: Column | str) -> Column:
     return F.transform(_col(tokens), lambda t: F.when(is_url_like(t), F.lit(URL_PLACEHOLDER)).otherwise(t))
 
 
-def demojize_tokens(tokens: Column | str, emoji_names) -> Column:
-    """Tokens of exactly one code point found in `emoji_names` become that name.
-
-    `emoji_names` is a MAP<STRING,STRING> column (the literal map built by
-    `textscore.operators.lexicon.emoji_names`), or, for a lexicon too large
-    to inline, an object whose `apply(tokens)` does the lookup.
-    """
-    if not isinstance(emoji_names, Column):
-        return emoji_names.apply(_col(tokens))
-    return F.transform(_col(tokens), lambda t: _demojize_one(t, emoji_names))
-
+def demojize_tokens(tokens: Column | str, emoji_names: Column) -> Column:
+    """Tokens of exactly one code point found in the lookup table `emoji_names` become that name."""
+    return F.transform(_col(tokens), lambda t: F.when(F.length(t) == 1, _name_of(t, emoji_names)).otherwise(t))
 
-def _demojize_one(token: Column, emoji_names: Column) -> Column:
-    return F.when(F.length(token) == 1, F.coalesce(F.try_element_at(emoji_names, token), token)).otherwise(token)
 
+def _name_of(token: Column, emoji_names: Column) -> Column:
+    return F.coalesce(look_up(emoji_names, token), token)
 
-def map_tokens(tokens: Column | str, emoji_names) -> Column:
-    """The per-token normalisation; the first matching rule wins.
 
-    With a broadcast lexicon the emoji step runs after the mention and URL
-    rules; those never leave a single code point behind ('@' becomes
-    '@USER'), so the first-match order is unchanged.
-    """
-    inline = emoji_names is None or isinstance(emoji_names, Column)
+def map_tokens(tokens: Column | str, emoji_names: Column | None) -> Column:
+    """The per-token normalisation; the first matching rule wins."""
 
     def one(t: Column) -> Column:
         mapped = F.when(t.startswith("@"), F.lit(MENTION_PLACEHOLDER)).when(is_url_like(t), F.lit(URL_PLACEHOLDER))
-        if emoji_names is not None and inline:
-            mapped = mapped.when(F.length(t) == 1, F.coalesce(F.try_element_at(emoji_names, t), t))
+        if emoji_names is not None:
+            mapped = mapped.when(F.length(t) == 1, _name_of(t, emoji_names))
         return mapped.otherwise(t)
 
-    mapped = F.transform(_col(tokens), one)
-    return mapped if inline else emoji_names.apply(mapped)
+    return F.transform(_col(tokens), one)
 
 
 def apply_rules(text: Column | str, rules: list[tuple[str, str]]) -> Column:
@@ -180,7 +168,7 @@ def joined_tokens(text: Column | str) -> Column:
     return F.array_join(post_tokens(fold_punctuation(text)), " ")
 
 
-def normalize_text(text: Column | str, emoji_names) -> Column:
+def normalize_text(text: Column | str, emoji_names: Column | None) -> Column:
     """Full post normalisation for a social-media encoder (see module docstring)."""
     tokens = map_tokens(post_tokens(fold_punctuation(text)), emoji_names)
     rewritten = join_meridiem(split_clitics(split_negations(F.array_join(tokens, " "))))

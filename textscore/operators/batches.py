@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textscore.session import cut_lineage
+
 # Target number of examples per bucket; the bucket count follows from it.
 ROWS_PER_BUCKET = 1_000_000
 _TWO_63 = 9.223372036854776e18
@@ -31,9 +33,10 @@ def shuffle_batches(examples: DataFrame, batch_size: int = 1, seed: int = 0, key
     """All columns of `examples` plus batch_id and slot; each example exactly once."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    # Written once: counting, sizing and ranking all read it.
+    examples = cut_lineage(examples, "examples")
     if buckets is None:
-        total = examples.count()
-        buckets = max(1, min(65536, -(-total // ROWS_PER_BUCKET)))
+        buckets = max(1, -(-examples.count() // ROWS_PER_BUCKET))
     h = shuffle_key(seed, key)
     bucket = F.least(
         F.floor((h.cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64) * F.lit(buckets)).cast("int"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textscore.functions.text import is_blank, is_valid_text
+from textscore.session import cut_lineage
 
 CURRENT_VERSION = "1.2.0"
 
@@ -71,7 +72,8 @@ def quarantine_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("document").isNull(), F.lit("null_document"))
         .when(is_blank("document"), F.lit("blank_document"))
     )
-    tagged = counted.withColumn("_bad", reason)
+    # Written once, since both outputs read it.
+    tagged = cut_lineage(counted.withColumn("_bad", reason), "tagged-articles")
     clean = tagged.where(F.col("_bad").isNull()).select(*ARTICLE_COLUMNS)
     bad = tagged.where(F.col("_bad").isNotNull()).select(
         *ARTICLE_COLUMNS, F.col("_bad").alias("reason"), F.col("_n").alias("_copies")
@@ -105,7 +107,8 @@ def quarantine_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(is_blank("text"), F.lit("blank_text"))
         .when(~F.col("_is_first"), F.lit("duplicate_delivery"))
     )
-    tagged = tagged.withColumn("reason", reason)
+    # Written once, since both outputs read it.
+    tagged = cut_lineage(tagged.withColumn("reason", reason).drop("_first", "_is_first"), "tagged-posts")
     clean = tagged.where(F.col("reason").isNull()).select(*POST_COLUMNS)
     bad = tagged.where(F.col("reason").isNotNull()).select(*POST_COLUMNS, "reason", F.col("_n").alias("_copies"))
     extra = tagged.where(F.col("reason").isNull() & (F.col("_n") > 1)).select(

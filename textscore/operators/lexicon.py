@@ -1,85 +1,30 @@
-"""Small lookup tables turned into literal map columns.
+"""The emoji lexicon as a constant lookup table.
 
-The emoji lexicon and the word vocabulary are lookup tables applied to every
-token of every post.  Keeping the lookup inside a JVM expression (a literal
-MAP column) avoids exploding tokens and regrouping them, which would shuffle
-every token.  A lookup table is only inlined after its size has been checked.
-
-The emoji lexicon can only ever hit on single code points, so it is filtered
-to those first, which bounds it by the size of Unicode itself (about 1.1
-million code points).  A lexicon too large to inline is broadcast once as a
-dictionary instead and applied by an Arrow UDF to the token arrays.
+The lexicon is applied to every token of every post.  Keeping the lookup inside
+a JVM expression avoids exploding tokens and regrouping them, which would
+shuffle every token.  It can only ever hit on single code points, so it is
+filtered to those first, which bounds it by the size of Unicode itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest lookup table embedded into a plan as a literal map.
-MAX_INLINE_ENTRIES = 50_000
+from textscore.functions.lookup import lookup_table
 
-
-class LookupTooLarge(ValueError):
-    """A lookup table is over the inline size limit."""
+# Every Unicode code point once.
+MAX_CODE_POINTS = 0x110000
 
 
-def collect_lookup(df: DataFrame, key: str, value: str, max_entries: int | None = None) -> dict:
+def collect_lookup(df: DataFrame, key: str, value: str, max_entries: int) -> dict:
     """Collect a key/value table to the driver after checking its size."""
-    if max_entries is None:
-        max_entries = MAX_INLINE_ENTRIES
     rows = df.select(key, value).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
-        raise LookupTooLarge(f"lookup table has more than {max_entries} entries")
+        raise ValueError(f"lookup table has more than {max_entries} entries")
     return {r[0]: r[1] for r in rows}
 
 
-def literal_map(mapping: dict) -> Column:
-    """A literal MAP column; an empty mapping gives an empty map."""
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    keys = list(mapping.keys())
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(mapping[k]) for k in keys]))
-
-
-# Upper bound on single-code-point entries: every Unicode code point once.
-MAX_CODE_POINTS = 0x110000
-
-
-class BroadcastNames:
-    """A large emoji lexicon, broadcast once and applied to token arrays in Python."""
-
-    def __init__(self, broadcast):
-        self.broadcast = broadcast
-
-    def apply(self, tokens: Column) -> Column:
-        bc = self.broadcast
-
-        def fn(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            names = bc.value
-            for arrays in batches:
-                yield arrays.map(
-                    lambda a: None if a is None else [names.get(t, t) if len(t) == 1 else t for t in a]
-                )
-
-        return F.pandas_udf(fn, T.ArrayType(T.StringType()))(tokens)
-
-
-def emoji_names(lexicon: DataFrame) -> Column | BroadcastNames:
-    """The emoji lexicon as a literal map from one-code-point symbol to name.
-
-    Only single code points can ever be looked up, so longer symbols (with
-    U+FE0F, skin tones or flags) are dropped before the size check.  Beyond
-    the inline limit the lexicon is broadcast instead (still bounded by the
-    number of code points).
-    """
-    singles = lexicon.where(F.length("symbol") == 1)
-    try:
-        return literal_map(collect_lookup(singles, "symbol", "name"))
-    except LookupTooLarge:
-        mapping = collect_lookup(singles, "symbol", "name", MAX_CODE_POINTS)
-        return BroadcastNames(lexicon.sparkSession.sparkContext.broadcast(mapping))
+def emoji_names(lexicon: DataFrame) -> Column:
+    """The names of one-code-point symbols, as a table for `textscore.functions.lookup.look_up`."""
+    return lookup_table(collect_lookup(lexicon.where(F.length("symbol") == 1), "symbol", "name", MAX_CODE_POINTS))

@@ -3,7 +3,7 @@
 `exact_auc` computes the ROC area (Mann-Whitney statistic, ties counting one
 half) exactly, per group, without ranking a whole group on one task:
 scores are first collapsed to distinct values with positive and negative
-counts (map-side), then cut into buckets at approximate quantiles of each
+counts (map-side) and written once, then cut into buckets at approximate quantiles of each
 group.  Bucketing is monotone in the score, so equal scores share a bucket,
 and the number of negatives below a score is (negatives in lower buckets) +
 (negatives below it inside its bucket).  Only the bucket-level table, of
@@ -18,20 +18,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AUC_BUCKETS = 256
+from textscore.session import cut_lineage
 
+# Target number of distinct scores per bucket; the bucket count follows from it.
+SCORES_PER_BUCKET = 100_000
+# Up to this many values the tables of bucket bounds and offsets are broadcast; larger ones are joined by a shuffle.
+BROADCAST_VALUES = 1_000_000
 
-def exact_auc(df: DataFrame, group_cols: list[str], score: str, positive: str, buckets: int = AUC_BUCKETS) -> DataFrame:
+
+def exact_auc(df: DataFrame, group_cols: list[str], score: str, positive: str, buckets: int | None = None) -> DataFrame:
     """Per group: n_examples, n_positive and auc (null when one class is absent)."""
     pos = F.col(positive).cast("boolean")
     per_score = df.groupBy(*group_cols, score).agg(
         F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")
     )
+    per_score = cut_lineage(per_score, "score-counts")
+    groups, scores = per_score.agg(F.count_distinct(F.struct(*group_cols)), F.count(F.lit(1))).first()
+    buckets = buckets or 2 + scores // SCORES_PER_BUCKET
+    small = F.broadcast if groups * buckets <= BROADCAST_VALUES else lambda df: df
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = per_score.groupBy(*group_cols).agg(
         F.percentile_approx(score, fractions, 10000).alias("_bounds")
     )
-    tagged = per_score.join(bounds, group_cols).withColumn(
+    tagged = per_score.join(small(bounds), group_cols).withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < F.col(score)))
     ).drop("_bounds")
     bucket_neg = tagged.groupBy(*group_cols, "_b").agg(F.sum("_n").alias("_bn"))
@@ -44,7 +53,7 @@ def exact_auc(df: DataFrame, group_cols: list[str], score: str, positive: str, b
         ).alias("_off"),
     )
     in_bucket = Window.partitionBy(*group_cols, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.join(below_bucket, [*group_cols, "_b"]).withColumn(
+    ranked = tagged.join(small(below_bucket), [*group_cols, "_b"]).withColumn(
         "_below", F.col("_off") + F.coalesce(F.sum("_n").over(in_bucket), F.lit(0))
     )
     contrib = F.col("_p") * (F.col("_below") + F.lit(0.5) * F.col("_n"))

@@ -128,7 +128,7 @@ class ExtractiveSummarizer:
     Sentences are ranked by the mean in-document frequency of their content
     words, ties going to the earlier sentence; with sampling on, each
     sentence's score is scaled by a factor in [0.5, 1.5) drawn from a hash of
-    (seed, key, sentence position), so a seed reproduces its output exactly.
+    (seed, key or else text, sentence position), so a seed reproduces its output exactly.
     Sentences are taken in rank order until `min_length` words are reached,
     put back in document order and cut to `max_length` words.
     """
@@ -156,6 +156,7 @@ class ExtractiveSummarizer:
                 current = []
         if current:
             sentences.append(current)
+        key = text if key is None else key
         freq = Counter(t.lower() for w in words for t in _CONTENT.findall(w))
         scores = []
         for pos, sent in enumerate(sentences):
@@ -191,16 +192,15 @@ class ExtractiveSummarizerSpec:
         return ExtractiveSummarizer(self.config)
 
 
-def summarize_column(text: Column | str, config: GenerationConfig, key: Column | str | None = None, spec=None) -> Column:
-    """Summary of `text` under `config`; sampling uses `key` (required then) with the seed.
+def summarize_column(text: Column | str, config: GenerationConfig, key: Column | str | None = None, summarizer=ExtractiveSummarizerSpec) -> Column:
+    """Summary of `text` under `config`; sampling draws from the seed and `key`, or the text without a key.
 
-    `spec` plugs in another summariser; it defaults to the extractive stand-in.
+    `summarizer` turns a generation config into the spec of the model to run;
+    it defaults to the extractive stand-in.
     """
-    spec = spec or ExtractiveSummarizerSpec(config)
+    spec = summarizer(config)
     text_col = F.col(text) if isinstance(text, str) else text
-    if config.do_sample:
-        if key is None:
-            raise ValueError("sampled summaries need a key column")
+    if config.do_sample and key is not None:
         key_col = F.col(key) if isinstance(key, str) else key
         return model_udf(spec, T.StringType(), 2)(text_col, key_col.cast("string"))
     return model_udf(spec, T.StringType(), 1)(text_col)

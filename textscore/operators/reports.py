@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textscore.functions.text import WS, is_blank, post_tokens, fold_punctuation, word_count
+from textscore.functions.text import WS, is_blank, is_valid_text, post_tokens, fold_punctuation, word_count
 from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES
 from textscore.functions.time import utc_day
 
@@ -263,12 +263,10 @@ def unmapped_symbols(posts_first: DataFrame, lexicon: DataFrame) -> DataFrame:
     current Unicode and miss newer emoji.
     """
     toks = posts_first.select("post_id", F.explode(post_tokens(fold_punctuation("text"))).alias("symbol"))
-    single = toks.where(F.length("symbol") == 1)
-    known = lexicon.select("symbol").distinct()
-    # The lexicon is a small lookup table; the anti join is broadcast by size.
-    missing = single.join(known, "symbol", "left_anti")
-    agg = missing.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("post_id").alias("n_posts"))
-    info = agg.withColumn("_u", _symbol_info("symbol"))
+    # Per post first, where the posts already lie together; only one row per symbol meets the lexicon.
+    per_post = toks.where(F.length("symbol") == 1).groupBy("post_id", "symbol").count()
+    agg = per_post.groupBy("symbol").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("n_posts"))
+    info = agg.join(lexicon.select("symbol").distinct(), "symbol", "left_anti").withColumn("_u", _symbol_info("symbol"))
     return info.where(F.col("_u.is_symbol")).select("symbol", F.col("_u.code_point").alias("code_point"), "n", "n_posts")
 
 
@@ -323,8 +321,8 @@ def encoder_state_coverage(states: DataFrame, posts_first: DataFrame) -> DataFra
 
     Head reports only see cached posts, so this says how much of the feed they describe.
     """
-    with_text = posts_first.where(F.col("text").isNotNull()).select("post_id")
-    n_posts = with_text.count()
+    with_text = posts_first.where(is_valid_text("text")).select("post_id")
+    n_posts = with_text.agg(F.count(F.lit(1))).scalar()
     cached = states.where(valid_state()).select("post_id", "encoder_version").distinct()
     covered = cached.join(with_text, "post_id")
     agg = covered.groupBy("encoder_version").agg(F.count(F.lit(1)).alias("n_cached"))
@@ -332,7 +330,7 @@ def encoder_state_coverage(states: DataFrame, posts_first: DataFrame) -> DataFra
     out = versions.join(agg, "encoder_version", "left").fillna(0, subset=["n_cached"])
     return out.select(
         "encoder_version",
-        F.lit(n_posts).cast("bigint").alias("n_posts"),
+        n_posts.alias("n_posts"),
         F.col("n_cached").cast("bigint").alias("n_cached"),
-        (F.col("n_cached") / F.lit(max(n_posts, 1))).cast("double").alias("share"),
+        (F.col("n_cached") / F.greatest(n_posts, F.lit(1))).cast("double").alias("share"),
     )

@@ -19,18 +19,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.functions.text import is_valid_text
 from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles
 from textscore.operators.head import TOPIC_COLUMNS, head_topic_scores
-from textscore.operators.models import GenerationConfig, summarize_column
+from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, summarize_column
 from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_version
 from textscore.operators.summarize import config_for, summarize_table
-from textscore.session import scratch_path
-from textscore.sources.tables import ARTICLES
+from textscore.session import cut_lineage, scratch_path
+from textscore.sources.tables import ARTICLES, read_if_written
 
 RESULT_COLUMNS = ["article_id", "model_version", "generated_summary", "scored_at"]
 
@@ -69,6 +68,7 @@ def score_production_articles_job(
     quarantine_path: str,
     fmt: str = "parquet",
     version_label: str = "1.2.0",
+    summarizer=ExtractiveSummarizerSpec,
 ) -> DataFrame:
     """Score every current article with the production summariser and write the table.
 
@@ -83,19 +83,19 @@ def score_production_articles_job(
     current_rows = articles.where(F.col("version") == version_label)
     invalid = current_rows.where(~F.coalesce(is_valid_text("document"), F.lit(False)))
     reason = F.when(F.col("document").isNull(), F.lit("null_document")).otherwise(F.lit("blank_document"))
-    invalid.withColumn("reason", reason).write.mode("overwrite").parquet(quarantine_path)
+    invalid.withColumn("reason", reason).write.format(fmt).mode("overwrite").save(quarantine_path)
     current = current_articles(articles, version_label)
-    scored = summarize_table(current, "article_id", "document", config_for(version))
+    scored = summarize_table(current, "article_id", "document", config_for(version), summarizer=summarizer)
     out = scored.select(*ARTICLE_COLUMNS, F.lit(version.version).alias("model_version"), "generated_summary")
-    out.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    out.write.format(fmt).mode("overwrite").save(output_path)
+    return spark.read.format(fmt).load(output_path)
 
 
-def new_summaries(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime) -> DataFrame:
+def new_summaries(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Current articles lacking a usable result under `version`, scored now."""
     done = results.where((F.col("model_version") == version.version) & F.col("generated_summary").isNotNull()).select("article_id")
     todo = current_articles(articles).select("article_id", "document").join(done, "article_id", "left_anti")
-    scored = summarize_table(todo, "article_id", "document", config_for(version))
+    scored = summarize_table(todo, "article_id", "document", config_for(version), summarizer=summarizer)
     return scored.select(
         "article_id",
         F.lit(version.version).alias("model_version"),
@@ -104,12 +104,12 @@ def new_summaries(articles: DataFrame, results: DataFrame, version: ModelVersion
     )
 
 
-def append_new_summaries_job(spark: SparkSession, articles: DataFrame, results_path: str, registry: DataFrame) -> DataFrame:
+def append_new_summaries_job(spark: SparkSession, articles: DataFrame, results_path: str, registry: DataFrame, fmt: str = "parquet", summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Append summaries for current articles without a usable production result."""
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    results = spark.read.parquet(results_path)
-    rows = new_summaries(articles, results, version, run_time())
-    return stage_then_append(rows, results_path)
+    results = spark.read.format(fmt).load(results_path)
+    rows = new_summaries(articles, results, version, run_time(), summarizer)
+    return stage_then_append(rows, results_path, fmt)
 
 
 def rescore_candidates(articles: DataFrame, results: DataFrame, version: int) -> DataFrame:
@@ -124,12 +124,12 @@ def rescore_candidates(articles: DataFrame, results: DataFrame, version: int) ->
     return current.join(selected.select("article_id", "previous_version"), "article_id")
 
 
-def rescore_after_promotion_job(spark: SparkSession, articles: DataFrame, results_path: str, registry: DataFrame) -> DataFrame:
+def rescore_after_promotion_job(spark: SparkSession, articles: DataFrame, results_path: str, registry: DataFrame, fmt: str = "parquet", summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Rescore articles whose only results come from older versions; append them."""
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    results = spark.read.parquet(results_path)
+    results = spark.read.format(fmt).load(results_path)
     cand = rescore_candidates(articles, results, version.version)
-    scored = summarize_table(cand, "article_id", "document", config_for(version))
+    scored = summarize_table(cand, "article_id", "document", config_for(version), summarizer=summarizer)
     rows = scored.select(
         "article_id",
         "previous_version",
@@ -137,8 +137,8 @@ def rescore_after_promotion_job(spark: SparkSession, articles: DataFrame, result
         "generated_summary",
         F.lit(run_time()).cast("timestamp").alias("scored_at"),
     )
-    staged = stage(rows)
-    staged.select(*RESULT_COLUMNS).write.mode("append").parquet(results_path)
+    staged = stage(rows, fmt)
+    staged.select(*RESULT_COLUMNS).write.format(fmt).mode("append").save(results_path)
     return staged.select("article_id", "previous_version", "model_version", "generated_summary")
 
 
@@ -161,7 +161,7 @@ def kept_results(results: DataFrame) -> DataFrame:
     )
 
 
-def upsert_snapshot(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime) -> DataFrame:
+def upsert_snapshot(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """New result snapshot: stale or missing production results rescored, the rest unchanged."""
     kept = kept_results(results)
     prod = kept.where(F.col("model_version") == version.version).select(
@@ -171,25 +171,25 @@ def upsert_snapshot(articles: DataFrame, results: DataFrame, version: ModelVersi
     current = current_articles(articles).select("article_id", "document").join(latest_ingest, "article_id")
     joined = current.join(prod, "article_id", "left")
     stale = F.col("_old_at").isNull() | F.col("_old").isNull() | (F.col("_ingested") > F.col("_old_at"))
-    todo = joined.where(stale).select("article_id", "document")
-    rescored = summarize_table(todo, "article_id", "document", config_for(version)).select(
+    # Written once: it is scored, and its old results are dropped.
+    todo = cut_lineage(joined.where(stale).select("article_id", "document"), "stale-articles")
+    rescored = summarize_table(todo, "article_id", "document", config_for(version), summarizer=summarizer).select(
         "article_id",
         F.lit(version.version).alias("model_version"),
         "generated_summary",
         F.lit(scored_at).cast("timestamp").alias("scored_at"),
     )
-    untouched = kept.join(
-        rescored.select("article_id", "model_version"), ["article_id", "model_version"], "left_anti"
-    ).select(*RESULT_COLUMNS)
+    replaced = todo.select("article_id", F.lit(version.version).alias("model_version"))
+    untouched = kept.join(replaced, ["article_id", "model_version"], "left_anti").select(*RESULT_COLUMNS)
     return untouched.unionByName(rescored)
 
 
-def upsert_rescored_summaries_job(spark: SparkSession, articles: DataFrame, results: DataFrame, registry: DataFrame, output_path: str) -> DataFrame:
+def upsert_rescored_summaries_job(spark: SparkSession, articles: DataFrame, results: DataFrame, registry: DataFrame, output_path: str, fmt: str = "parquet", summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Write the merged snapshot to `output_path`, a new location."""
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    snapshot = upsert_snapshot(articles, results, version, run_time())
-    snapshot.write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    snapshot = upsert_snapshot(articles, results, version, run_time(), summarizer)
+    snapshot.write.format(fmt).mode("errorifexists").save(output_path)
+    return spark.read.format(fmt).load(output_path)
 
 
 # ----------------------------------------------------------- prediction log
@@ -246,6 +246,7 @@ def summarize_split_and_log_job(
     split: str = "train",
     n: int = 10,
     model_name: str = SUMMARIZER,
+    summarizer=ExtractiveSummarizerSpec,
 ) -> DataFrame:
     """Development run: summarise the first n valid articles of a split and log them."""
     # The base model of the newest registered version of this model.
@@ -271,7 +272,7 @@ def summarize_split_and_log_job(
         F.lit(run_id).alias("run_id"),
         "article_id",
         F.col("document").alias("input"),
-        summarize_column("document", cfg, key="article_id").alias("output"),
+        summarize_column("document", cfg, "article_id", summarizer).alias("output"),
         F.lit("").alias("prompt"),
         params_map(cfg).alias("params"),
     )
@@ -285,12 +286,9 @@ def append_new_topic_scores_job(spark: SparkSession, states: DataFrame, head_wei
     """Append head scores for valid cached states whose key the target lacks."""
     from textscore.operators.reports import valid_state
 
-    try:
-        existing = spark.read.parquet(target_path).select("post_id", "encoder_version")
-    except AnalysisException:
-        existing = None
+    existing = read_if_written(spark, target_path)
     todo = states.where(valid_state())
     if existing is not None:
-        todo = todo.join(existing, ["post_id", "encoder_version"], "left_anti")
+        todo = todo.join(existing.select("post_id", "encoder_version"), ["post_id", "encoder_version"], "left_anti")
     scores = head_topic_scores(todo, head_weights).select("post_id", "encoder_version", *TOPIC_COLUMNS)
     return stage_then_append(scores, target_path)

@@ -1,13 +1,8 @@
 """One-pass approximate summaries: heavy hitters, distinct counts, quantiles.
 
-Heavy hitters use mergeable Misra-Gries summaries (Misra & Gries, 1982;
-Agarwal et al., 2012).  Each task folds its Arrow batches into a summary of
-at most `capacity` counters (exact counts of a batch, added to the summary,
-then reduced by the (capacity+1)-th largest counter).  Every summary
-under-counts any token by at most (its input size) / (capacity + 1), and the
-errors of the per-task summaries add up to at most N / (capacity + 1), so
-summing the summaries token by token (a small shuffle of at most
-tasks x capacity rows) keeps that bound globally.
+Heavy hitters use Spark's DataSketches frequent-items aggregate
+(`approx_top_k`), which merges map-side; its error is a share of all
+occurrences that shrinks with the number of tracked items.
 
 Distinct counts use Spark's DataSketches HLL aggregate (`hll_sketch_agg`):
 it keeps an exact list of hashed coupons while a group is small and switches
@@ -19,43 +14,24 @@ sketch (`percentile_approx`), also merged map-side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from textscore.functions.time import utc_day
-
-
-def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
-    if len(summary) <= capacity:
-        return summary
-    threshold = summary.nlargest(capacity + 1).iloc[-1]
-    reduced = summary - threshold
-    return reduced[reduced > 0]
 
+from textscore.functions.time import utc_day
 
-def misra_gries_partitions(capacity: int):
-    """mapInPandas function folding each task's tokens into one Misra-Gries summary."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            tokens = batch["tokens"].explode().dropna()
-            if tokens.empty:
-                continue
-            counts = tokens.value_counts()
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"token": summary.index.astype(str), "est_n": summary.values.astype("int64")})
 
-    return fold
+# The frequent-items sketch errs by at most this many Nths when it tracks N items.
+SKETCH_ERROR = 3.5
 
 
 def approx_top_tokens(tokens: DataFrame, k: int = 100, error: float = 0.001) -> DataFrame:
-    """Up to k (token, est_n) with est_n within error * N below the true count."""
-    capacity = int(1.0 / error)
-    partial = tokens.select("tokens").mapInPandas(misra_gries_partitions(capacity), "token string, est_n bigint")
-    merged = partial.groupBy("token").agg(F.sum("est_n").alias("est_n"))
-    return merged.orderBy(F.col("est_n").desc(), F.col("token").asc()).limit(k)
+    """Up to k (token, est_n) with est_n within error * N of the true count."""
+    tracked = max(k, math.ceil(SKETCH_ERROR / error))
+    exploded = tokens.select(F.explode("tokens").alias("token")).where(F.col("token").isNotNull())
+    top = exploded.agg(F.expr(f"approx_top_k(token, {int(k)}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("token"), F.col("count").alias("est_n"))
 
 
 # log2 of the HLL bucket count; relative standard error about 1.04 / sqrt(2 ** LG_K).

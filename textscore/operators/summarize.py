@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textscore.functions.text import WS, is_valid_text
 from textscore.operators.dedupe import current_articles
-from textscore.operators.models import GenerationConfig, summarize_column
+from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, summarize_column
 from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_version
 
 # Fixed settings of the plain summarisation run.
@@ -53,24 +53,28 @@ def summarize_table(
     config: GenerationConfig = DEFAULT_CONFIG,
     out: str = "generated_summary",
     scan_input: bool = False,
+    sample_key: str | None = None,
+    summarizer=ExtractiveSummarizerSpec,
 ) -> DataFrame:
     """Keep all input columns of rows with valid text and append a summary.
 
+    Sampling draws from the seed and `sample_key`, or the text without one.
+    `summarizer` turns a generation config into the spec of the model to run.
     Set `scan_input` when `df` is a plain table scan, to spread small scans.
     """
     valid = df.where(is_valid_text(text))
     if scan_input:
         valid = spread_scan(valid, key)
-    return valid.withColumn(out, summarize_column(text, config, key=key))
+    return valid.withColumn(out, summarize_column(text, config, sample_key, summarizer))
 
 
-def summarize_articles(articles: DataFrame, config: GenerationConfig = DEFAULT_CONFIG) -> DataFrame:
+def summarize_articles(articles: DataFrame, config: GenerationConfig = DEFAULT_CONFIG, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """(article_id, generated_summary) for every current article with a valid document."""
     current = current_articles(articles).select("article_id", "document")
-    return summarize_table(current, "article_id", "document", config).select("article_id", "generated_summary")
+    return summarize_table(current, "article_id", "document", config, sample_key="article_id", summarizer=summarizer).select("article_id", "generated_summary")
 
 
-def summarize_sampled(articles: DataFrame, seed: int, base: GenerationConfig = DEFAULT_CONFIG) -> DataFrame:
+def summarize_sampled(articles: DataFrame, seed: int, base: GenerationConfig = DEFAULT_CONFIG, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """As `summarize_articles` with sampling on; randomness from (seed, article_id) only."""
     if seed is None:
         raise ValueError("a seed is required")
@@ -82,7 +86,7 @@ def summarize_sampled(articles: DataFrame, seed: int, base: GenerationConfig = D
         do_sample=True,
         seed=int(seed),
     )
-    return summarize_articles(articles, cfg)
+    return summarize_articles(articles, cfg, summarizer)
 
 
 def score_by_stage(
@@ -92,6 +96,7 @@ def score_by_stage(
     version: int | None = None,
     seed: int = 0,
     model_name: str = SUMMARIZER,
+    summarizer=ExtractiveSummarizerSpec,
 ) -> DataFrame:
     """Score current articles with a version chosen by stage or pinned number.
 
@@ -100,19 +105,19 @@ def score_by_stage(
     resolved = resolve_version(registry, model_name, stage=stage, version=version)
     cfg = config_for(resolved, seed)
     current = current_articles(articles).select("article_id", "document")
-    scored = summarize_table(current, "article_id", "document", cfg)
+    scored = summarize_table(current, "article_id", "document", cfg, summarizer=summarizer)
     return scored.select("article_id", F.lit(resolved.version).alias("model_version"), "generated_summary")
 
 
-def staging_comparison(articles: DataFrame, registry: DataFrame, split: str = "validation", seed: int = 0) -> DataFrame:
+def staging_comparison(articles: DataFrame, registry: DataFrame, split: str = "validation", seed: int = 0, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Production and staging summaries of one split side by side."""
     prod = resolve_version(registry, SUMMARIZER, stage="production")
     stag = resolve_version(registry, SUMMARIZER, stage="staging")
-    current = current_articles(articles).where(F.col("split") == split).select("article_id", "document")
+    current = current_articles(articles.where(F.col("split") == split)).select("article_id", "document")
     both = current.select(
         "article_id",
-        summarize_column("document", config_for(prod, seed), key="article_id").alias("production_summary"),
-        summarize_column("document", config_for(stag, seed), key="article_id").alias("staging_summary"),
+        summarize_column("document", config_for(prod, seed), summarizer=summarizer).alias("production_summary"),
+        summarize_column("document", config_for(stag, seed), summarizer=summarizer).alias("staging_summary"),
     )
 
     def squeeze(c):

@@ -5,7 +5,7 @@ is a plain `explode` + `groupBy`, which Spark combines map-side (partial
 aggregation), so a hot token or a hot language only ever costs one partial
 row per task before the shuffle.  The vocabulary is the top-k of that count
 (`orderBy(...).limit(k)` plans as a per-task top-k merged on one task, never a
-full sort), bounded by k; it is then inlined as a literal map so encoding
+full sort), bounded by k; it is then inlined as a constant table so encoding
 every post needs no join and no shuffle.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.functions.lookup import look_up, lookup_table
 from textscore.functions.text import normalize_text, normalized_tokens
 from textscore.operators.dedupe import dedupe_post_deliveries
 from textscore.operators.lexicon import emoji_names
@@ -47,14 +48,11 @@ def post_token_arrays(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def token_frequencies(tokens: DataFrame) -> DataFrame:
     """(lang, token, n, n_posts) from (post_id, lang, tokens).
 
-    One aggregation: every occurrence counts towards n, and only a token's
-    first occurrence in its post counts towards n_posts.
+    Counts per post first, where deduplicated posts already lie together, then
+    per language.
     """
-    exploded = tokens.select("lang", "tokens", F.posexplode("tokens").alias("pos", "token"))
-    first_in_post = F.array_position("tokens", F.col("token")) == F.col("pos") + 1
-    return exploded.groupBy("lang", "token").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(first_in_post).alias("n_posts")
-    )
+    per_post = tokens.select("post_id", "lang", F.explode("tokens").alias("token")).groupBy("post_id", "lang", "token").count()
+    return per_post.groupBy("lang", "token").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("n_posts"))
 
 
 def build_vocabulary(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -85,19 +83,18 @@ def _single_order():
 
 
 def vocabulary_map(vocabulary: DataFrame, max_entries: int = VOCABULARY_SIZE + len(RESERVED)) -> Column:
-    """The vocabulary as a literal token -> id map (its size is bounded by construction)."""
+    """The vocabulary as a constant table of token ids (its size is bounded by construction)."""
     rows = vocabulary.select("token", "id").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"vocabulary has more than {max_entries} entries")
     mapping = {r["token"]: int(r["id"]) for r in rows}
-    keys = list(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(mapping[k]) for k in keys]))
+    return lookup_table(mapping, "int")
 
 
 def token_ids(tokens: Column | str, vocab: Column) -> Column:
     """Each token's vocabulary id, unknown tokens taking the unknown id."""
     c = F.col(tokens) if isinstance(tokens, str) else tokens
-    return F.transform(c, lambda t: F.coalesce(F.try_element_at(vocab, t), F.lit(UNK_ID)))
+    return F.transform(c, lambda t: F.coalesce(look_up(vocab, t), F.lit(UNK_ID)))
 
 
 def truncate_ids(ids: Column | str, length: int = SEQUENCE_LENGTH) -> Column:

@@ -1,4 +1,8 @@
-"""Jobs over the news corpus, the summariser registry and the summary results."""
+"""Jobs over the news corpus, the summariser registry and the summary results.
+
+Jobs that summarise take `summarizer`, which turns a `GenerationConfig` into the
+spec of the model to run (see `textscore.operators.models`).
+"""
 
 from __future__ import annotations
 
@@ -78,47 +82,47 @@ def resolve_model_version(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ summaries
 
 
-def summarize_articles(spark: SparkSession, root: str) -> DataFrame:
+def summarize_articles(spark: SparkSession, root: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Summaries of every current article at fixed lengths, long inputs truncated."""
-    return SM.summarize_articles(_articles(spark, root))
+    return SM.summarize_articles(_articles(spark, root), summarizer=summarizer)
 
 
-def summarize_sampled(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
+def summarize_sampled(spark: SparkSession, root: str, seed: int = SAMPLE_SEED, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Summaries with sampling on, reproducible from the seed and the article_id alone."""
-    return SM.summarize_sampled(_articles(spark, root), seed)
+    return SM.summarize_sampled(_articles(spark, root), seed, summarizer=summarizer)
 
 
-def score_by_stage(spark: SparkSession, root: str, stage: str | None = "Staging", version: int | None = None) -> DataFrame:
+def score_by_stage(spark: SparkSession, root: str, stage: str | None = "Staging", version: int | None = None, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Summaries of current articles with the version a stage names (or a pinned one) and its settings."""
-    return SM.score_by_stage(_articles(spark, root), _registry(spark, root), stage=stage, version=version, seed=SAMPLE_SEED)
+    return SM.score_by_stage(_articles(spark, root), _registry(spark, root), stage=stage, version=version, seed=SAMPLE_SEED, summarizer=summarizer)
 
 
-def staging_comparison(spark: SparkSession, root: str) -> DataFrame:
+def staging_comparison(spark: SparkSession, root: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Production and staging summaries of the validation split side by side, before a promotion."""
-    return SM.staging_comparison(_articles(spark, root), _registry(spark, root), seed=SAMPLE_SEED)
+    return SM.staging_comparison(_articles(spark, root), _registry(spark, root), seed=SAMPLE_SEED, summarizer=summarizer)
 
 
-def summarize_documents(spark: SparkSession, root: str) -> DataFrame:
+def summarize_documents(spark: SparkSession, root: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Every document of the shared document table with a generated summary appended."""
     docs = read_table(spark, root, "documents")
-    return SM.summarize_table(docs, "doc_id", "text", scan_input=True)
+    return SM.summarize_table(docs, "doc_id", "text", scan_input=True, summarizer=summarizer)
 
 
-def register_summary_function(spark: SparkSession, registry: DataFrame, name: str = SQL_FUNCTION_NAME):
+def register_summary_function(spark: SparkSession, registry: DataFrame, name: str = SQL_FUNCTION_NAME, summarizer=ExtractiveSummarizerSpec):
     """Register the production summariser as a SQL function `name(string) -> string`.
 
     Null or blank input gives null; the version and its settings are resolved
     once, at registration.
     """
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    udf = model_udf(ExtractiveSummarizerSpec(SM.config_for(version)), T.StringType(), 1)
+    udf = model_udf(summarizer(SM.config_for(version)), T.StringType(), 1)
     spark.udf.register(name, udf)
     return version
 
 
-def sql_summary_function(spark: SparkSession, root: str) -> DataFrame:
+def sql_summary_function(spark: SparkSession, root: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Summaries of current articles through the summariser registered as a SQL function."""
-    register_summary_function(spark, _registry(spark, root))
+    register_summary_function(spark, _registry(spark, root), summarizer=summarizer)
     D.current_articles(_articles(spark, root), valid_only=False).createOrReplaceTempView("current_articles")
     return spark.sql(f"SELECT article_id, {SQL_FUNCTION_NAME}(document) AS generated_summary FROM current_articles")
 
@@ -126,17 +130,17 @@ def sql_summary_function(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------- result-table jobs
 
 
-def score_production_articles(spark: SparkSession, root: str, output_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+def score_production_articles(spark: SparkSession, root: str, output_path: str | None = None, quarantine_path: str | None = None, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Batch job: score current articles with the production summariser and write the scored table."""
     out = output_path or scratch_path(spark, "scored-articles")
     quarantine = quarantine_path or scratch_path(spark, "scored-articles-quarantine")
-    return RS.score_production_articles_job(spark, table_path(root, "articles"), _registry(spark, root), out, quarantine)
+    return RS.score_production_articles_job(spark, table_path(root, "articles"), _registry(spark, root), out, quarantine, summarizer=summarizer)
 
 
-def upsert_rescored_summaries(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+def upsert_rescored_summaries(spark: SparkSession, root: str, output_path: str | None = None, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Merge job: rescore missing or stale production results and write a new result snapshot."""
     out = output_path or scratch_path(spark, "summary-snapshot")
-    return RS.upsert_rescored_summaries_job(spark, _articles(spark, root), _results(spark, root), _registry(spark, root), out)
+    return RS.upsert_rescored_summaries_job(spark, _articles(spark, root), _results(spark, root), _registry(spark, root), out, summarizer=summarizer)
 
 
 def log_predictions(spark: SparkSession, root: str, log_path: str | None = None, model_version: int = 3) -> DataFrame:
@@ -145,10 +149,10 @@ def log_predictions(spark: SparkSession, root: str, log_path: str | None = None,
     return RS.log_predictions_job(_results(spark, root), _articles(spark, root), _registry(spark, root), log, model_version)
 
 
-def summarize_split_and_log(spark: SparkSession, root: str, log_path: str | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+def summarize_split_and_log(spark: SparkSession, root: str, log_path: str | None = None, seed: int = SAMPLE_SEED, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Development run: summarise the first articles of a split and log them with the run parameters."""
     log = log_path or scratch_path(spark, "prediction-log")
-    return RS.summarize_split_and_log_job(_articles(spark, root), _registry(spark, root), log, seed)
+    return RS.summarize_split_and_log_job(_articles(spark, root), _registry(spark, root), log, seed, summarizer=summarizer)
 
 
 # ------------------------------------------------------------- reports
@@ -238,10 +242,10 @@ def source_summary_quality(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- stream
 
 
-def stream_article_summaries(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def stream_article_summaries(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Streaming job: summarise articles as they arrive, once per article version, restartable."""
     sink = sink or scratch_path(spark, "article-summaries-stream")
     checkpoint = checkpoint or scratch_path(spark, "article-summaries-ckpt")
-    S.stream_article_summaries(spark, root, sink, checkpoint, _registry(spark, root)).awaitTermination()
+    S.stream_article_summaries(spark, root, sink, checkpoint, _registry(spark, root), summarizer=summarizer).awaitTermination()
     return S.read_result(spark, sink)
 

@@ -1,7 +1,8 @@
 """Jobs over the social-post feed: normalisation steps, encodings, labels, reports.
 
 Each function takes a Spark session and the folder holding the tables (one
-Parquet file per table) and returns the job's result as a DataFrame.
+Parquet file per table) and returns the job's result as a DataFrame.  Jobs that encode or
+score take `tokenizer` and `encoder` specs (see `textscore.operators.topics`).
 """
 
 from __future__ import annotations
@@ -178,14 +179,14 @@ def pad_and_mask(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def encode_subwords(spark: SparkSession, root: str) -> DataFrame:
+def encode_subwords(spark: SparkSession, root: str, tokenizer=None) -> DataFrame:
     """Normalised posts encoded to 64 ids of the pretrained subword tokenizer."""
-    return TP.encode_subwords(_posts(spark, root), read_table(spark, root, "emoji_lexicon"))
+    return TP.encode_subwords(_posts(spark, root), read_table(spark, root, "emoji_lexicon"), tokenizer)
 
 
-def pooled_embedding(spark: SparkSession, root: str) -> DataFrame:
+def pooled_embedding(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     """The encoder's pooled 768-wide state for every encoded post."""
-    return TP.pooled_embedding(encode_subwords(spark, root))
+    return TP.pooled_embedding(encode_subwords(spark, root), encoder)
 
 
 def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -217,16 +218,22 @@ def attach_labels(spark: SparkSession, root: str) -> DataFrame:
     return L.attach_labels(encoded, resolve_post_labels(spark, root))
 
 
+def _labelled_posts(spark: SparkSession, root: str) -> DataFrame:
+    """(post_id, label) of the feed's posts that have a resolved label."""
+    labels = resolve_post_labels(spark, root).select("post_id", "label")
+    return labels.join(_posts(spark, root).select("post_id"), "post_id", "left_semi")
+
+
 def shuffle_batches(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Labelled posts placed in seeded, shuffled mini-batches."""
-    examples = attach_labels(spark, root).where(F.col("label").isNotNull()).select("post_id")
-    return B.shuffle_batches(examples, batch_size, seed).select("post_id", "batch_id", "slot")
+    return B.shuffle_batches(_labelled_posts(spark, root), batch_size, seed).select("post_id", "batch_id", "slot")
 
 
 def build_training_batches(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED, output_path: str | None = None) -> DataFrame:
     """Labelled, encoded and shuffled mini-batches, written as a table."""
-    examples = attach_labels(spark, root).where(F.col("label").isNotNull())
-    out = B.shuffle_batches(examples, batch_size, seed)
+    placed = B.shuffle_batches(_labelled_posts(spark, root), batch_size, seed)
+    encoded = vocabulary_encode(spark, root).select("post_id", "input_ids", "attention_mask")
+    out = encoded.join(placed, "post_id").select(*encoded.columns, "label", "batch_id", "slot")
     path = output_path or scratch_path(spark, "training-batches")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -246,20 +253,22 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def classify_post_topics(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+def classify_post_topics(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
     """Score every distinct post with the production topic model; write the scores table."""
     scores = TP.classify_post_topics(
         _posts(spark, root),
         read_table(spark, root, "emoji_lexicon"),
         read_table(spark, root, "registry_versions"),
         read_table(spark, root, "head_weights"),
+        tokenizer=tokenizer,
+        encoder=encoder,
     )
     path = output_path or scratch_path(spark, "post-topics")
     scores.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def classify_documents(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+def classify_documents(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
     """Score the text column of the shared document table, keeping every input column."""
     docs = read_table(spark, root, "documents")
     scored = TP.classify_table(
@@ -268,6 +277,8 @@ def classify_documents(spark: SparkSession, root: str, output_path: str | None =
         read_table(spark, root, "emoji_lexicon"),
         read_table(spark, root, "registry_versions"),
         read_table(spark, root, "head_weights"),
+        tokenizer=tokenizer,
+        encoder=encoder,
     )
     path = output_path or scratch_path(spark, "document-topics")
     scored.write.mode("overwrite").parquet(path)
@@ -285,7 +296,7 @@ def stream_dedupe_posts(spark: SparkSession, root: str, sink: str | None = None,
     return S.read_result(spark, sink)
 
 
-def stream_post_topics(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def stream_post_topics(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
     """Streaming job: score each post once with the production topic model, restartable."""
     sink = sink or scratch_path(spark, "post-topics-stream")
     checkpoint = checkpoint or scratch_path(spark, "post-topics-ckpt")
@@ -297,5 +308,7 @@ def stream_post_topics(spark: SparkSession, root: str, sink: str | None = None,
         read_table(spark, root, "emoji_lexicon"),
         read_table(spark, root, "registry_versions"),
         read_table(spark, root, "head_weights"),
+        tokenizer=tokenizer,
+        encoder=encoder,
     ).awaitTermination()
     return S.read_result(spark, sink)

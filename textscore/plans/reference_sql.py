@@ -478,7 +478,7 @@ SUMMARY_LENGTH_PROFILE_SQL = (
 
 
 ENCODER_STATE_COVERAGE_SQL = (
-    f"WITH {_FIRST_POSTS_CTE}, texts AS (SELECT post_id FROM first_posts WHERE text IS NOT NULL), "
+    f"WITH {_FIRST_POSTS_CTE}, texts AS (SELECT post_id FROM first_posts WHERE text IS NOT NULL AND NOT regexp_matches(text, {_BLANK})), "
     "cached AS (SELECT DISTINCT post_id, encoder_version FROM encoder_states "
     f"WHERE state IS NOT NULL AND len(state) = 768 AND {_FINITE}), "
     "cov AS (SELECT encoder_version, count(*) AS n_cached FROM cached JOIN texts USING (post_id) GROUP BY 1), "

@@ -9,6 +9,7 @@ partitioned corpus) are pruned at planning time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -198,3 +199,14 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """A corpus written by `write_corpus`, with the article columns in their usual order."""
     df = spark.read.parquet(path)
     return df.select(*[f.name for f in ARTICLES.fields])
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if there is none yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # A folder without data files has no schema to infer.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

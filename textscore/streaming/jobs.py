@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +38,10 @@ from textscore.operators.dedupe import POST_COLUMNS, dedupe_post_deliveries
 from textscore.operators.head import TOPIC_COLUMNS
 from textscore.operators.lexicon import emoji_names
 from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, resolve_version
-from textscore.operators.models import summarize_column
+from textscore.operators.models import ExtractiveSummarizerSpec, summarize_column
 from textscore.operators.summarize import config_for
 from textscore.operators.topics import score_texts, topic_model
-from textscore.sources.tables import ARTICLES, POSTS
+from textscore.sources.tables import ARTICLES, POSTS, read_if_written
 
 # Longest gap between a post's first delivery and a re-send that must still
 # be recognised as a repeat.
@@ -59,13 +58,6 @@ def read_feed(spark: SparkSession, folder: str, schema, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(sink)
-    except AnalysisException:
-        return None
-
-
 def _index_path(sink: str) -> str:
     return f"{sink.rstrip('/')}_batches"
 
@@ -81,7 +73,7 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int, time_col: str | None =
     )
     if time_col is None:
         return
-    written = _read_sink(df.sparkSession, f"{sink.rstrip('/')}/batch_id={batch_id}")
+    written = read_if_written(df.sparkSession, f"{sink.rstrip('/')}/batch_id={batch_id}")
     if written is None:
         return  # nothing new in this batch, so nothing to index
     span = written.agg(F.min(time_col).alias("min_time"), F.max(time_col).alias("max_time"))
@@ -96,7 +88,7 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int, time_col: str | None =
 
 def _recent_sink(spark: SparkSession, sink: str, batch_id: int, lower) -> DataFrame | None:
     """Sink rows of earlier batches whose event-time range reaches `lower` or later."""
-    index = _read_sink(spark, _index_path(sink))
+    index = read_if_written(spark, _index_path(sink))
     if index is None:
         return None
     ids = [
@@ -112,7 +104,7 @@ def _recent_sink(spark: SparkSession, sink: str, batch_id: int, lower) -> DataFr
 def pinned_version(spark: SparkSession, checkpoint: str, registry: DataFrame, model_name: str, stage: str = "production"):
     """The version chosen when `checkpoint` was first used; resolved and stored on first use."""
     marker = f"{checkpoint.rstrip('/')}_model"
-    stored = _read_sink(spark, marker)
+    stored = read_if_written(spark, marker)
     if stored is not None:
         row = stored.first()
         return resolve_version(registry, model_name, version=int(row["version"]))
@@ -146,10 +138,10 @@ def stream_dedupe_posts(spark: SparkSession, source: str, sink: str, checkpoint:
     return _start(feed, each, checkpoint, trigger_once)
 
 
-def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint: str, lexicon: DataFrame, registry: DataFrame, head_weights: DataFrame, file_glob: str | None = "posts.parquet", horizon: dt.timedelta = RESEND_HORIZON, trigger_once: bool = True):
+def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint: str, lexicon: DataFrame, registry: DataFrame, head_weights: DataFrame, file_glob: str | None = "posts.parquet", horizon: dt.timedelta = RESEND_HORIZON, trigger_once: bool = True, tokenizer=None, encoder=None):
     """Score each post once with the production topic model, fixed for the checkpoint's life."""
     version = pinned_version(spark, checkpoint, registry, TOPIC_SCORER)
-    spec = topic_model(head_weights)
+    spec = topic_model(head_weights, tokenizer, encoder)
     emoji = emoji_names(lexicon)
     feed = read_feed(spark, source, POSTS, file_glob)
 
@@ -173,6 +165,7 @@ def stream_article_summaries(
     file_glob: str | None = "articles.parquet",
     trigger_once: bool = True,
     seed: int = 0,
+    summarizer=ExtractiveSummarizerSpec,
 ):
     """Summarise each (article_id, version) once, with the production version fixed at start.
 
@@ -188,7 +181,7 @@ def stream_article_summaries(
         "version",
         "ingested_at",
         F.lit(version.version).alias("model_version"),
-        summarize_column("document", cfg, key="article_id").alias("generated_summary"),
+        summarize_column("document", cfg, summarizer=summarizer).alias("generated_summary"),
     )
     writer = scored.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.outputMode("append")
