@@ -35,6 +35,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._merge = self._tokenizer.model.tokenize
         vocab = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self._ends[[i for piece, i in vocab.items() if piece.endswith("</w>")]] = True
@@ -61,26 +62,34 @@ class ChunkEncoder:
         return [self.encode_whole(t) if c is None else b"".join(map(known, c)) for t, c in zip(texts, split)]
 
     def _learn(self, chunks: set[str]) -> None:
-        plain = []
+        known, later = self._chunks, []
         for chunk in chunks:
-            found = _WORD.fullmatch(chunk)
-            if found:
+            if chunk.isascii() and chunk.isalpha():
+                known[chunk] = self._ascii_word(chunk.lower())
+            elif not (found := _WORD.fullmatch(chunk)):
+                known[chunk] = self.encode_whole(chunk)
+            elif chunk.isascii():
                 before, word, after = found.groups()
-                plain.append((chunk, before, word.lower() if chunk.isascii() else word, after))
+                known[chunk] = self._mark(before) + self._ascii_word(word.lower()) + self._mark(after)
             else:
-                self._chunks[chunk] = self.encode_whole(chunk)
-        self._learn_words(list({word for _, _, word, _ in plain} - self._words.keys()))
-        marks = {m for _, before, _, after in plain for m in (before, after)}
-        self._marks.update((m, self.encode_whole(m)) for m in marks - self._marks.keys())
-        for chunk, before, word, after in plain:
-            self._chunks[chunk] = self._marks[before] + self._words[word] + self._marks[after]
+                later.append((chunk, *found.groups()))
+        self._learn_words(list({word for _, _, word, _ in later} - self._words.keys()))
+        for chunk, before, word, after in later:
+            known[chunk] = self._mark(before) + self._words[word] + self._mark(after)
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _ascii_word(self, word: str) -> bytes:
         # Lower-case ASCII words pass the tokenizer's text rules unchanged, so its merges can be asked directly.
-        merge = self._tokenizer.model.tokenize
-        for word in filter(str.isascii, words):
-            self._words[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word)])
-        words = [w for w in words if not w.isascii()]
+        ids = self._words.get(word)
+        if ids is None:
+            ids = self._words[word] = b"".join([t.id.to_bytes(4, "little") for t in self._merge(word)])
+        return ids
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self._marks:
+            self._marks[mark] = self.encode_whole(mark)
+        return self._marks[mark]
+
+    def _learn_words(self, words: list[str]) -> None:
         for i in range(0, len(words), _WORDS_PER_CALL):
             part = words[i : i + _WORDS_PER_CALL]
             ids = np.frombuffer(self.encode_whole(" ".join(part)), dtype="<u4")
