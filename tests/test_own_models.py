@@ -98,3 +98,25 @@ def test_stage_and_preview_jobs(spark, small):
     with pytest.raises(Exception):
         A.score_by_stage(spark, small, stage="none such")
     assert A.any_n_articles(spark, small, 4).count() == 4
+
+
+def test_document_jobs_keep_every_row_and_column(spark, small):
+    documents = read_table(spark, small, "documents")
+    given = {r.doc_id: r for r in documents.collect()}
+    topics = P.classify_documents(spark, small).collect()
+    assert len(topics) == len(given)
+    assert all(r[c] == given[r.doc_id][c] for r in topics for c in documents.columns)
+    assert all(0 <= r.health_wellness <= 1 for r in topics if r.text is not None)
+    summaries = A.summarize_documents(spark, small).collect()
+    assert {r.doc_id for r in summaries} == {i for i, r in given.items() if r.text and r.text.split()}
+    assert all(r.generated_summary and len(r.generated_summary.split()) <= 40 for r in summaries)
+
+
+def test_topic_scores_are_appended_once(spark, small):
+    from textscore.plans import heads as H
+
+    target = scratch_path(spark, "topic-scores")
+    added = H.append_new_topic_scores(spark, small, target).count()
+    assert added == H.head_topic_scores(spark, small).where("health_wellness is not null").count() > 0
+    assert H.append_new_topic_scores(spark, small, target).count() == 0
+    assert spark.read.parquet(target).count() == added
