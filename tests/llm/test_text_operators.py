@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textscore.llm import language_id, packing, piece_counts, token_store, url_rules
+from textscore.llm import jobs, language_id, packing, piece_counts, token_store, url_rules
 from textscore.llm.subwords import ChunkEncoder, read_tokenizer
 from textscore.session import scratch_path
 
@@ -117,6 +117,17 @@ def test_language_of_odd_texts(spark, documents):
     assert {r.lang_pred for r in language_id.identify_languages(rows, empty).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = spark.createDataFrame([(1, "the cat", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id bigint, text string, lang string")
+    kept = jobs.keep_known_languages(spark, rows, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == rows.columns
+
+
+def test_a_tiny_share_of_the_labelled_texts_is_still_a_sample(spark):
+    labelled = spark.range(12_000_000).select(F.concat(F.lit("the cat "), "id").alias("text"), F.lit("en").alias("lang"))
+    assert language_id.train_language_model(labelled, max_documents=10).languages == ("en",)
+
+
 def test_url_rules(spark):
     rules = [
         url_rules.site_rule("allow", "com"), url_rules.site_rule("block", "example.com", "/en/"),

@@ -107,8 +107,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or no language likelier than all others."""
-    found = identify_languages(documents, train_language_model(documents), "_lang", "_score")
+    """Drop documents without a recognisable language: no letters, or no language likelier than all others.
+
+    Without labels to learn a language from, only documents without letters are dropped.
+    """
+    model = train_language_model(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(documents, model, "_lang", "_score")
     return found.where((F.col("_lang") != UNDETERMINED) & (F.col("_score") > 0.5)).select(documents.columns)
 
 

@@ -58,7 +58,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 8_000, terms_
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
     share = max_documents / max(1, labelled.where(F.col("lang").isNotNull()).count())
     if share < 1:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        usable = usable.where(F.xxhash64("text") < int(share * 2**64) - 2**63)
     counts = usable.mapInArrow(_count_terms, "lang string, order int, term string, n bigint")
     counts = counts.groupBy("lang", "order", "term").agg(F.sum("n").alias("n"))
     common = Window.partitionBy("lang", "order").orderBy(F.desc("n"), "term")
