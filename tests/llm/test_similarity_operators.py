@@ -9,10 +9,11 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from textscore.llm import benchmark_overlap, jaccard_join, jobs, merkle_audit, text_likelihood, weighted_fingerprints
+from textscore.llm import benchmark_overlap, jaccard_join, jobs, merkle_audit, text_likelihood, weighted_fingerprints, word_hashes
 from textscore.llm.gated_model import GatedModel
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -63,6 +64,12 @@ def test_join_finds_every_link(spark):
     assert jaccard_join.link_documents(rows.limit(0)).count() == 0
 
 
+def test_shingles_of_one_short_text():
+    for n in range(8):
+        (found,) = word_hashes.shingle_sets(pa.array([" ".join("abcdefgh"[:n])]))
+        assert len(found) == (max(1, n - 4) if n else 0)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = spark.createDataFrame([(1, "a b c d e f", 0), (2, "a b c d e f", 0), (3, "x", 0), (3, "x", 0), (None, "a b c d e f", 0), (4, None, 0)], SCHEMA)
     kept = jobs.keep_one_of_each_group(spark, rows, "")

@@ -80,10 +80,10 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     without words has none.
     """
     words, bounds = word_hashes(texts)
-    n = len(words)
-    runs = np.zeros(max(0, n - width + 1), dtype=np.uint64)
+    n = max(0, len(words) - width + 1)
+    runs = np.zeros(n, dtype=np.uint64)
     for i in range(width):
-        runs += words[i : n - width + 1 + i] * _WEIGHTS[i]
+        runs += words[i : i + n] * _WEIGHTS[i]
     runs = mix(runs)
     sets = []
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
