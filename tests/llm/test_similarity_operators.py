@@ -112,6 +112,21 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert "Python" not in kept._jdf.queryExecution().toString() and "Arrow" not in kept._jdf.queryExecution().toString()
 
 
+def test_leaks_with_many_replaced_words_are_found(spark):
+    rng = random.Random(4)
+    items = {n: [f"i{n}x{k}" for k in range(n)] for n in (8, 10, 13, 20, 50)}
+    bench = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id bigint, text string")
+    rows, want = [], set()
+    for n, item in items.items():
+        for replaced in [3 * n // 10] * 20 + [3 * n // 10 + 1] * (n < 13):
+            gone = set(rng.sample(range(n), replaced))
+            if 10 * (n - replaced) >= 7 * n:
+                want.add((len(rows), n, n - replaced))
+            rows.append((len(rows), " ".join(["before"] * 9 + ["other" if k in gone else w for k, w in enumerate(item)] + ["after"] * 9), 0))
+    got = benchmark_overlap.find_benchmark_items(spark.createDataFrame(rows, SCHEMA), bench)
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in got.collect()} == want
+
+
 def test_model_probabilities_sum_to_one_and_gradients_are_right():
     rng = np.random.default_rng(1)
     model = GatedModel(np.array([50, 30, 9, 5, 2]), 12)

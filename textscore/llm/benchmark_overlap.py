@@ -1,10 +1,9 @@
 """Find benchmark items in documents with spaced seeds.
 
-A mask lays over `SPAN` neighbouring words and ignores some of them.  Windows
-of a document and of an item that agree on the other words share a hash, also
-when an ignored word was replaced.  Hits that place an item at the same spot of
-a document are put together, and the share of the item's words that they found
-equal decides.
+A mask lays over neighbouring words and ignores some of them.  Windows of a
+document and of an item that agree on the other words share a hash, also when
+an ignored word was replaced.  Such hits only propose places; there the item's
+words are compared with the document's.
 
 Everything is Spark SQL expressions; no Python runs on the rows.
 """
@@ -14,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 1: compared, 0: ignored.  Any one replaced word leaves a hit in every passage of 11 words.
-MASKS = ("11011101", "10111011")
+# 1: compared, 0: ignored.  Together they hit every place where 70 % of at least eight words are equal.
+MASKS = ("1111", "11011", "110101", "11000011")
 SPAN = 8
+LEAST_WORDS = 8
 LEAST_EQUAL = 0.7
 # Above this many seeds the items are joined by a shuffle instead of a broadcast (about 100 bytes each).
 BROADCAST_SEEDS = 1_000_000
@@ -28,41 +28,57 @@ def _words(text) -> F.Column:
 
 
 def _seeds(rows: DataFrame, position: str) -> DataFrame:
-    """One row per mask and window of `SPAN` neighbours in `words`: its 0-based `position`, `mask` and `seed`.
+    """One row per mask and place in the word hashes `words`: its 0-based `position` and `seed` (null past the end).
 
     A row carries the word hashes of its window only, never its document's array.
     """
     kept = [c for c in rows.columns if c != "words"]
-    hashed = rows.select(*kept, F.transform("words", lambda w: F.xxhash64(w)).alias("_h"))
-    windows = F.greatest(F.size("_h") - (SPAN - 1), F.lit(0))
-    shifted = [F.slice("_h", i + 1, windows).alias(f"_w{i}") for i in range(SPAN)]
-    places = F.slice(F.sequence(F.lit(0), F.size("_h")), 1, windows).alias(position)
-    spread = hashed.select(*kept, F.inline(F.arrays_zip(places, *shifted)))
-    hashes = [F.xxhash64(F.lit(m), *(F.col(f"_w{i}") for i, bit in enumerate(mask) if bit == "1")) for m, mask in enumerate(MASKS)]
-    return spread.select(*kept, position, F.posexplode(F.array(*hashes)).alias("mask", "seed"))
+    n = F.size("words")
+    shifted = [F.slice("words", i + 1, n).alias(f"_w{i}") for i in range(SPAN)]
+    places = F.slice(F.sequence(F.lit(0), n), F.lit(1), n).alias(position)
+    spread = rows.select(*kept, F.inline(F.arrays_zip(places, *shifted)))
+    hashes = []
+    for m, mask in enumerate(MASKS):
+        seed = F.xxhash64(F.lit(m), *(F.col(f"_w{i}") for i, bit in enumerate(mask) if bit == "1"))
+        hashes.append(F.when(F.col(f"_w{len(mask) - 1}").isNotNull(), seed))
+    return spread.select(*kept, position, F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
+
+
+def _equal_in_place() -> F.Column:
+    """How many of the item's `words` equal the word at their place in the `window`."""
+    return F.aggregate(F.zip_with("words", "window", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0))), F.lit(0), lambda n, e: n + e)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, n_equal) for every document that holds a benchmark item.
 
     An item is held where at least 70 % of its words stand in place, compared
-    without case and punctuation; n_equal is the best such place.  Null texts
-    match nothing, nor do items of fewer than eight words, which are too short
-    to tell a leak from a common phrase.  Repeated rows of one doc_id or
-    item_id give one row.  Other columns are ignored.
+    without case and punctuation; n_equal is the best such place.  Null texts match nothing, nor do items of
+    fewer than eight words, which are too short to tell a leak from a common
+    phrase.  Repeated rows of one doc_id or item_id give one row.  Other
+    columns are ignored.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
-    items = _seeds(items, "item_at").distinct()
-    if items.count() <= BROADCAST_SEEDS:
-        items = F.broadcast(items)
-    texts = _seeds(documents.select("doc_id", _words(F.col("text")).alias("words")), "at").drop("mask")
-    hits = texts.join(items, "seed").groupBy("doc_id", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("_place"))
-    hits = hits.agg(F.collect_set(F.struct("mask", "item_at")).alias("_hits"))
-    # The words that a hit compared are equal; together the hits of one place cover its equal words.
-    compared = F.array(*(F.array(*(F.lit(i) for i, used in enumerate(mask) if used == "1")) for mask in MASKS))
-    covered = F.transform("_hits", lambda h: F.transform(F.get(compared, h["mask"]), lambda i: i + h["item_at"]))
-    placed = hits.withColumn("n_equal", F.size(F.array_distinct(F.flatten(covered))))
-    held = placed.where(F.col("n_equal") >= LEAST_EQUAL * F.col("n_words"))
+    def hashes(text):
+        return F.transform(_words(text), lambda w: F.xxhash64(w))
+
+    items = benchmark.select("item_id", hashes(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS).distinct()
+    items = items.withColumn("_item", F.xxhash64("item_id", "words"))
+    seeds = _seeds(items.select("_item", F.size("words").alias("n_words"), "words"), "item_at").distinct()
+    if seeds.count() <= BROADCAST_SEEDS:
+        seeds, items = F.broadcast(seeds), F.broadcast(items)
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("_row"), "doc_id", "text")
+    hits = _seeds(texts.select("_row", hashes(F.col("text")).alias("words")), "at").join(seeds, "seed")
+    places = hits.select("_row", F.struct("_item", "n_words", (F.col("at") - F.col("item_at")).alias("place")).alias("_place")).groupBy("_row").agg(F.collect_set("_place").alias("_places"))
+
+    def window(words, p):
+        around = F.sequence(p["place"], p["place"] + p["n_words"] - 1)
+        return F.struct(p["_item"].alias("_item"), F.transform(around, lambda i: F.get(words, i)).alias("window"))
+
+    # The array of one element has the words split and hashed once, not once for every place.
+    windows = F.flatten(F.transform(F.array(hashes(F.col("text"))), lambda words: F.transform("_places", lambda p: window(words, p))))
+    found = texts.join(places, "_row").select("doc_id", F.inline(windows)).join(items, "_item")
+    compared = found.select("doc_id", "item_id", F.size("words").alias("n_words"), _equal_in_place().alias("n_equal"))
+    held = compared.where(F.col("n_equal") >= LEAST_EQUAL * F.col("n_words"))
     return held.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_equal").alias("n_equal"))
 
 
