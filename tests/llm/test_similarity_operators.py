@@ -127,6 +127,20 @@ def test_leaks_with_many_replaced_words_are_found(spark):
     assert {(r.doc_id, r.item_id, r.n_equal) for r in got.collect()} == want
 
 
+def test_quoted_parts_and_shifted_copies_are_leaks(spark):
+    item = [f"i{k}" for k in range(60)]
+    short = [f"s{k}" for k in range(12)]
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id bigint, text string")
+    around = ["other"] * 20
+    texts = [
+        around + item[:30] + around, item[45:] + around, around + item[:30] + ["more"] + item[30:], item[:29] + item[30:],
+        short[:6] + ["more"] + short[6:], around + short[:5] + short[6:], around + item[20:30] + around, short[:6] + around + short[6:],
+    ]
+    rows = spark.createDataFrame([(i, " ".join(t), 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.item_id, r.n_equal) for r in benchmark_overlap.find_benchmark_items(rows, bench).collect()}
+    assert got == {(0, 1, 30), (1, 1, 15), (2, 1, 60), (3, 1, 59), (4, 2, 12), (5, 2, 11)}
+
+
 def test_model_probabilities_sum_to_one_and_gradients_are_right():
     rng = np.random.default_rng(1)
     model = GatedModel(np.array([50, 30, 9, 5, 2]), 12)

@@ -18,6 +18,10 @@ MASKS = ("1111", "11011", "110101", "11000011")
 SPAN = 8
 LEAST_WORDS = 8
 LEAST_EQUAL = 0.7
+# A quoted part counts as well: this many neighbouring words, of which so many are equal.
+RUN, RUN_EQUAL = 13, 11
+# Words that may be inserted or left out, in balance, before a place counts as another one.
+SHIFT = 3
 # Above this many seeds the items are joined by a shuffle instead of a broadcast (about 100 bytes each).
 BROADCAST_SEEDS = 1_000_000
 
@@ -44,16 +48,38 @@ def _seeds(rows: DataFrame, position: str) -> DataFrame:
     return spread.select(*kept, position, F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
-def _equal_in_place() -> F.Column:
-    """How many of the item's `words` equal the word at their place in the `window`."""
-    return F.aggregate(F.zip_with("words", "window", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0))), F.lit(0), lambda n, e: n + e)
+def _equal_in_order() -> F.Column:
+    """How many of the item's `words` stand in the `window` in order, each at most `SHIFT` words off its place."""
+    shifts = range(2 * SHIFT + 1)
+
+    def read(best, i):
+        # best[d]: equal words so far that end at most d - SHIFT words off.
+        word = F.get("words", i)
+        matched = (F.greatest(F.lit(0), *(F.get(best, F.lit(e)) for e in range(d + 1))) + F.coalesce((F.get("window", i + d) == word).cast("int"), F.lit(0)) for d in shifts)
+        return F.array(*(F.greatest(m, F.get(best, F.lit(d + 1))) if d < 2 * SHIFT else m for d, m in enumerate(matched)))
+
+    return F.array_max(F.aggregate(F.sequence(F.lit(0), F.size("words") - 1), F.array(*(F.lit(0) for _ in shifts)), read))
+
+
+def _equal_in_a_run() -> F.Column:
+    """The most equal words among `RUN` neighbours of the item, all exactly in place."""
+
+    def read(state, i):
+        equal = F.coalesce((F.get("window", i + SHIFT) == F.get("words", i)).cast("int"), F.lit(0))
+        last = F.shiftleft(state["last"], 1).bitwiseOR(equal).bitwiseAND(F.lit(2**RUN - 1))
+        return F.struct(last.alias("last"), F.greatest(state["most"], F.bit_count(state["last"])).alias("most"))
+
+    start = F.struct(F.lit(0).alias("last"), F.lit(0).alias("most"))
+    return F.aggregate(F.sequence(F.lit(0), F.size("words") - 1), start, read, lambda s: F.greatest(s["most"], F.bit_count(s["last"])))
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, n_words, n_equal) for every document that holds a benchmark item.
+    """(doc_id, item_id, n_words, n_equal) for every document that holds a benchmark item or a longer part of one.
 
-    An item is held where at least 70 % of its words stand in place, compared
-    without case and punctuation; n_equal is the best such place.  Null texts match nothing, nor do items of
+    An item is held where at least 70 % of its words stand in order, also with
+    a few words inserted or left out, or where 11 of 13 neighbouring words
+    stand in place.  Case and punctuation do not matter; n_equal counts the
+    equal words at the best place.  Null texts match nothing, nor do items of
     fewer than eight words, which are too short to tell a leak from a common
     phrase.  Repeated rows of one doc_id or item_id give one row.  Other
     columns are ignored.
@@ -71,14 +97,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     places = hits.select("_row", F.struct("_item", "n_words", (F.col("at") - F.col("item_at")).alias("place")).alias("_place")).groupBy("_row").agg(F.collect_set("_place").alias("_places"))
 
     def window(words, p):
-        around = F.sequence(p["place"], p["place"] + p["n_words"] - 1)
+        around = F.sequence(p["place"] - SHIFT, p["place"] + p["n_words"] + (SHIFT - 1))
         return F.struct(p["_item"].alias("_item"), F.transform(around, lambda i: F.get(words, i)).alias("window"))
 
     # The array of one element has the words split and hashed once, not once for every place.
     windows = F.flatten(F.transform(F.array(hashes(F.col("text"))), lambda words: F.transform("_places", lambda p: window(words, p))))
     found = texts.join(places, "_row").select("doc_id", F.inline(windows)).join(items, "_item")
-    compared = found.select("doc_id", "item_id", F.size("words").alias("n_words"), _equal_in_place().alias("n_equal"))
-    held = compared.where(F.col("n_equal") >= LEAST_EQUAL * F.col("n_words"))
+    compared = found.select("doc_id", "item_id", F.size("words").alias("n_words"), _equal_in_order().alias("n_equal"), _equal_in_a_run().alias("_run"))
+    held = compared.where((F.col("n_equal") >= LEAST_EQUAL * F.col("n_words")) | (F.col("_run") >= RUN_EQUAL))
     return held.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_equal").alias("n_equal"))
 
 
