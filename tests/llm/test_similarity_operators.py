@@ -185,6 +185,14 @@ def test_scores_beat_word_frequencies_on_held_out_texts(spark, medium):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in training for w in tokens), n)
 
 
+def test_every_document_trains_the_model(spark):
+    words, counts = np.arange(3), np.array([3, 2, 1])
+    start = GatedModel(counts, 5).weights
+    for i in range(8):
+        model = text_likelihood.train_model(spark.createDataFrame([(i, "a b c d", 0)], SCHEMA), words, counts, 5)
+        assert any((model.weights[k] != v).any() for k, v in start.items()), i
+
+
 def test_scores_without_training_texts(spark):
     rows = text_likelihood.score_texts(spark.createDataFrame([(1, "a b", 0), (2, None, 0)], SCHEMA), F.lit(True)).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(3, 0, 0), (1, 0, 0)]

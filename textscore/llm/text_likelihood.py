@@ -25,9 +25,8 @@ from textscore.session import cut_lineage
 VOCABULARY = 4_000
 # Counts of this many words are sent to every task; the counts of rarer words are joined.
 SHIPPED_COUNTS = 150_000
+# Every round trains on another part of the training texts; together they cover all.
 ROUNDS = 3
-# Every round trains on another of this many parts of the training texts.
-PARTS = 12
 END = int(mix(np.array([0x656E64], np.uint64)).view(np.int64)[0])
 
 
@@ -69,12 +68,12 @@ def _average(batches):
 
 
 def train_model(documents: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, others: float) -> GatedModel:
-    """Train on whole texts: `ROUNDS` of `PARTS` parts of the documents, chosen by the hash of the id."""
+    """Train on all texts, each read once: a document's round is chosen by the hash of its id."""
     model = GatedModel(counts, others)
     order = np.argsort(vocabulary)
     keys, numbers = vocabulary[order], order
     for part in range(ROUNDS):
-        chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)) == part).select("text")
+        chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(ROUNDS)) == part).select("text")
 
         def train(batches):
             local = model
