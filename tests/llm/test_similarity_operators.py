@@ -93,6 +93,14 @@ def test_fingerprints_follow_weighted_similarity(spark):
     assert rows[0].fingerprint == ""
 
 
+def test_repeated_rows_do_not_change_fingerprints(spark):
+    text = made_up_texts()[-1]
+    rows = spark.createDataFrame([(1, text, 0)] * 2 + [(2, text, 0)] + [(3, "a b c", 0)] * 3, SCHEMA)
+    for found in (weighted_fingerprints.compare_with_edits(rows), weighted_fingerprints.fingerprint_documents(rows)):
+        prints = {r.doc_id: r.fingerprint for r in found.collect()}
+        assert found.count() == 3 and prints[1] == prints[2] != prints[3]
+
+
 def test_leaks_with_replaced_words_are_found(spark):
     rng = random.Random(2)
     words = [f"q{i}" for i in range(2000)]

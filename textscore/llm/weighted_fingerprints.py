@@ -80,9 +80,9 @@ def likeness(a: str, b: str) -> F.Column:
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, fingerprint, samples) of every whole text; rows that share doc_id and text give one row."""
     keys = ["doc_id", "text_hash"]
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").repartition(*keys)
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").repartition(*keys).dropDuplicates(keys)
     sampled = sample_terms(term_weights(texts, keys, ["text"]), keys, ["text"])
-    named = texts.select(*keys).distinct().join(sampled, keys, "left")
+    named = texts.select(*keys).join(sampled, keys, "left")
     return named.select("doc_id", fingerprint_text("text_samples").alias("fingerprint"), F.col("text_samples").alias("samples"))
 
 
@@ -120,6 +120,8 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     order = cut_lineage(_followers(texts), "document-followers")
+    # A repeated row would count its words once more.
+    texts = texts.repartition(*keys).dropDuplicates(keys)
     # The next document sends only the characters that replace the end.
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     asked = order.select(F.col("next_id").alias("doc_id"), F.col("next_hash").alias("text_hash"), F.col("doc_id").alias("to_id"), F.col("text_hash").alias("to_hash"), quarter.alias("quarter"))
