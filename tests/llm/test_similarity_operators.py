@@ -228,3 +228,10 @@ def test_audit_finds_the_damaged_records_of_warc_files(spark):
     assert merkle_audit.audit_replicas(ours, ours).count() == 0
     lost = merkle_audit.audit_replicas(ours, theirs.where("archive = 'a.warc'")).where("archive = 'b.warc.gz'").collect()
     assert len(lost) == 5 and all(r.replica_offset is None for r in lost)
+
+
+def test_a_lost_record_changes_only_its_own_branch(spark):
+    records = spark.range(3000).select(F.lit("a").alias("archive"), (F.col("id") * 700).alias("offset"), F.encode(F.col("id").cast("string"), "UTF-8").alias("record"))
+    hashes = merkle_audit.leaf_hashes(records)
+    found = merkle_audit.audit_replicas(hashes, hashes.where("offset != 3500")).collect()
+    assert [(r.offset, r.replica_offset) for r in found] == [(3500, None)]

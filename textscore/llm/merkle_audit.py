@@ -1,7 +1,9 @@
 """Fixity audit of WARC replicas with Merkle trees.
 
-The records of an archive, in offset order, are the leaves of a tree; a node
-hashes the hashes of up to `FANOUT` children.  Replicas with equal roots hold
+The records of an archive are the leaves of a tree.  Those that begin in the
+same `RANGE_BYTES` bytes share a parent, and each further node hashes the
+hashes of `FANOUT` neighbouring ranges.  The ranges are fixed, so a lost record
+changes only its own branch.  Replicas with equal roots hold
 equal archives.  Where roots differ, only the mismatching branches are
 followed down to the damaged records.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from textscore.session import cut_lineage
 
 FANOUT = 16
+RANGE_BYTES = 1 << 16
 
 
 def warc_record(url, payload, record_id) -> F.Column:
@@ -75,31 +78,36 @@ def leaf_hashes(records: DataFrame) -> DataFrame:
 
 
 def _leaves(hashes: DataFrame) -> DataFrame:
-    """Number the records of each archive in offset order; the leaf hash also covers the range's place."""
-    order = Window.partitionBy("archive").orderBy("offset", "length", "hash")
+    """One node per record, numbered by its offset; the leaf hash also covers the record's place.
+
+    `copy` tells records at the same offset apart.
+    """
+    order = Window.partitionBy("archive", "offset").orderBy("length", "hash")
     return hashes.select(
         F.coalesce("archive", F.lit("")).alias("archive"), "offset", "length", "hash"
     ).select(
         "archive",
-        (F.row_number().over(order) - 1).cast("bigint").alias("node"),
+        F.coalesce("offset", F.lit(0)).cast("bigint").alias("node"),
+        F.row_number().over(order).alias("copy"),
         F.unhex(F.sha2(F.concat(F.encode(F.concat_ws(":", "offset", "length"), "UTF-8"), "hash"), 256)).alias("hash"),
         F.col("offset").alias("first"),
         (F.col("offset") + F.col("length")).alias("end"),
     )
 
 
-def _parents(level: DataFrame) -> DataFrame:
-    """The next level: hashes of up to `FANOUT` neighbours, in order, and the byte range that they cover."""
-    children = F.sort_array(F.collect_list(F.struct("node", "hash")))
-    grouped = level.groupBy("archive", F.floor(F.col("node") / FANOUT).alias("node")).agg(children.alias("c"), F.min("first").alias("first"), F.max("end").alias("end"))
+def _parents(level: DataFrame, width: int = FANOUT) -> DataFrame:
+    """The next level: hashes of the nodes in each range of `width` numbers, in order, and the bytes that they cover."""
+    children = F.sort_array(F.collect_list(F.struct("node", "copy", "hash")))
+    grouped = level.groupBy("archive", F.floor(F.col("node") / width).alias("node")).agg(children.alias("c"), F.min("first").alias("first"), F.max("end").alias("end"))
     joined = F.aggregate("c.hash", F.lit(b""), lambda all_, h: F.concat(all_, h))
-    return grouped.select("archive", "node", F.unhex(F.sha2(joined, 256)).alias("hash"), "first", "end")
+    return grouped.select("archive", "node", F.lit(1).alias("copy"), F.unhex(F.sha2(joined, 256)).alias("hash"), "first", "end")
 
 
 def merkle_levels(hashes: DataFrame) -> list[DataFrame]:
     """All levels of every archive's tree, leaves first; the last holds one root per archive."""
     levels = [cut_lineage(_leaves(hashes), "merkle-leaves")]
-    widest = levels[0].agg(F.max("node")).first()[0] or 0
+    widest = (levels[0].agg(F.max("node")).first()[0] or 0) // RANGE_BYTES
+    levels.append(cut_lineage(_parents(levels[0], RANGE_BYTES), "merkle-level"))
     while widest:
         levels.append(cut_lineage(_parents(levels[-1]), "merkle-level"))
         widest //= FANOUT
@@ -112,19 +120,20 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     Both inputs hold (archive, offset, length, hash) as from `leaf_hashes`.
     Returns archive, offset and length in the primary (null: only in the
     replica), replica_offset and replica_length (null: missing there).
-    Equal replicas give no rows, as do two empty ones.  A record that is
-    inserted or lost shifts its followers, which then differ as ranges too.
+    Equal replicas give no rows, as do two empty ones.  A lost record is one
+    row; records that stand at another offset than in the primary differ.
     """
     ours, theirs = merkle_levels(primary), merkle_levels(replica)
     while len(ours) != len(theirs):
         shorter = min(ours, theirs, key=len)
         shorter.append(cut_lineage(_parents(shorter[-1]), "merkle-level"))
     suspects = None
-    for mine, other in zip(reversed(ours), reversed(theirs)):
+    for depth in reversed(range(len(ours))):
+        mine, other = ours[depth], theirs[depth]
         if suspects is not None:
-            mine, other = (_below(level, suspects) for level in (mine, other))
+            mine, other = (_below(level, suspects, FANOUT if depth else RANGE_BYTES) for level in (mine, other))
         a, b = mine.alias("a"), other.alias("b")
-        same_place = (F.col("a.archive") == F.col("b.archive")) & (F.col("a.node") == F.col("b.node"))
+        same_place = (F.col("a.archive") == F.col("b.archive")) & (F.col("a.node") == F.col("b.node")) & (F.col("a.copy") == F.col("b.copy"))
         differs = a.join(b, same_place, "full").where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
         suspects = cut_lineage(
             differs.select(
@@ -137,7 +146,7 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return suspects.drop("node")
 
 
-def _below(level: DataFrame, suspects: DataFrame) -> DataFrame:
+def _below(level: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """Nodes of a level whose parent is among the mismatches."""
     parents = suspects.select("archive", F.col("node").alias("_parent"))
-    return level.withColumn("_parent", F.floor(F.col("node") / FANOUT)).join(parents, ["archive", "_parent"], "left_semi").drop("_parent")
+    return level.withColumn("_parent", F.floor(F.col("node") / width)).join(parents, ["archive", "_parent"], "left_semi").drop("_parent")
