@@ -87,7 +87,7 @@ def test_fingerprints_follow_weighted_similarity(spark):
         a, b = Counter(text.split()), Counter(edited.split())
         if a and b:
             errors.append(rows[i].near_edited - (a & b).total() / (a | b).total())
-    assert abs(np.mean(errors)) < 0.05
+    assert abs(np.mean(errors)) < 0.05 and np.sqrt(np.mean(np.square(errors))) < 0.09
     same = [r.fingerprint for i, r in rows.items() if texts[i] == texts[-1]]
     assert len(same) >= 6 and len(set(same)) == 1
     assert rows[0].fingerprint == ""

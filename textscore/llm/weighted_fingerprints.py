@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from textscore.session import cut_lineage
 
-SAMPLES = 16
+SAMPLES = 32
 
 
 def _uniform(bits: str, shift: int) -> str:
