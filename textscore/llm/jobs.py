@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.llm.benchmark_overlap import drop_contaminated, find_benchmark_items
+from textscore.llm.code_compression import codebooks_digest, compress_vectors, with_total
+from textscore.llm.filter_audit import audit_filters, judge_documents
 from textscore.llm.jaccard_join import link_documents
 from textscore.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from textscore.llm.packing import cut_pieces, pack_best_fit
@@ -20,6 +22,7 @@ from textscore.llm.subwords import read_tokenizer
 from textscore.llm.text_likelihood import score_texts
 from textscore.llm.token_store import token_store_index, write_token_store
 from textscore.llm.url_rules import filter_urls, site_rule, word_rule
+from textscore.llm.vector_search import nearest_vectors
 from textscore.llm.weighted_fingerprints import compare_with_edits
 from textscore.session import scratch_path
 
@@ -106,6 +109,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, to judge how similar the corpus is to itself."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order, and how much good and toxic text goes with it."""
+    return audit_filters(judge_documents(_table(spark, folder, "documents")), _table(spark, folder, "labels"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what they lose per vector and per label."""
+    coded, codebooks = compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    totals = with_total(coded.select("vec_id", "code", F.col("code_error").alias("error"), "label"), F.col("label"), "error", "label_error")
+    return totals.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or no language likelier than all others.
 
