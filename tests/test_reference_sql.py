@@ -28,7 +28,7 @@ CASES = {
     "latest_article_versions": (A.latest_article_versions, R.LATEST_ARTICLE_VERSIONS_SQL),
     "corpus_split_scan": (A.corpus_split_scan, R.CORPUS_SPLIT_SCAN_SQL),
     "first_n_articles": (A.first_n_articles, R.FIRST_N_ARTICLES_SQL),
-    "select_text_input": (P.select_text_input, R.SELECT_TEXT_INPUT_SQL),
+    "select_text_input": (P.select_post_text, R.SELECT_TEXT_INPUT_SQL),
     "resolve_model_version": (A.resolve_model_version, R.RESOLVE_MODEL_VERSION_SQL),
     "resolve_post_labels": (P.resolve_post_labels, R.RESOLVE_POST_LABELS_SQL),
     "label_agreement": (P.label_agreement, R.LABEL_AGREEMENT_SQL),

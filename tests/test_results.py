@@ -158,3 +158,17 @@ def test_stage_matching_on_made_up_registry(spark):
     reg = spark.createDataFrame(rows, read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "registry_versions").schema)
     got = {(r.model_name, r.requested_stage): (r.version, r.max_length, r.min_length) for r in resolve_model_versions(reg).collect()}
     assert got == {("m", "Production"): (2, 20, 2), ("m", "Staging"): (5, 50, None)}
+
+
+def test_run_time_is_right_in_any_time_zone(spark, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        now = RS.run_time()
+        row = spark.createDataFrame([(now,)], "t timestamp").select(F.unix_micros("t").alias("stored"), F.unix_micros(F.lit(now)).alias("literal")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(row.stored / 1e6 - time.time()) < 60 and row.literal == row.stored

@@ -115,3 +115,13 @@ def test_large_lexicon_stays_in_the_jvm(spark):
 def test_no_break_space_is_white_space(spark):
     df = spark.createDataFrame([("a b  c",)], "s string")
     assert df.select(X.normalize_text("s", lookup_table(EMOJI))).first()[0] == "a b c"
+
+
+def test_long_unbroken_runs_stay_one_token(spark):
+    n = 200_000
+    runs = [",".join(["7"] * n), "-".join(["ab"] * n), "a@b" + ".co" * n, "l'" * n + "x"]
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(runs)], "id int, text string")
+    from textscore.functions.text import post_tokens
+
+    got = rows.select("id", post_tokens("text").alias("tokens")).collect()
+    assert {r.id: r.tokens for r in got} == {i: [r] for i, r in enumerate(runs)}

@@ -38,3 +38,20 @@ def test_topic_model_equals_its_stages(spark, small):
     assert staged and set(staged) <= set(direct)
     for pid, vals in staged.items():
         assert np.allclose(vals, direct[pid], rtol=1e-9, atol=1e-12)
+
+
+def test_equal_texts_get_equal_scores_in_any_batch(spark, small):
+    from textscore.operators.topics import score_texts, topic_model
+    from textscore.plans import posts as P
+
+    texts = [r.text for r in P.read_table(spark, small, "posts").where("text is not null").limit(150).collect()]
+    # Every text twice, among different neighbours.
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, t) for i, t in enumerate(texts[::3])]
+    df = spark.createDataFrame(rows, "id int, text string").repartition(7)
+    from pyspark.sql import functions as F
+
+    from textscore.operators.lexicon import emoji_names
+
+    spec = topic_model(P.read_table(spark, small, "head_weights"))
+    scored = {r.id: tuple(r)[2:] for r in score_texts(df, "text", spec, emoji_names(P.read_table(spark, small, "emoji_lexicon"))).collect()}
+    assert all(scored[1000 + i] == scored[3 * i] for i in range(len(texts[::3])))

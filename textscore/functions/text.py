@@ -34,14 +34,16 @@ WS_RUN = f"[{WS}]+"
 BLANK = rf"\A[{WS}]*\z"
 NON_WS_RUN = f"[^{WS}]+"
 
-# Token alternatives, tried in this order at each position.
+# Token alternatives, tried in this order at each position.  Repeated groups are
+# possessive (`++`, `*+`): Java would otherwise recurse once per repetition and
+# overflow its stack on a long unbroken run.
 TOKEN_PATTERNS = [
     ("url", rf"(?i:https?://|www\.)[^{WS}]+"),
-    ("email", r"[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    ("email", r"[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"),
     ("handle", r"[@#][\p{L}\p{N}_]+"),
     ("emoticon", r"[:;=]-?[()DPp]"),
-    ("number", r"\p{N}+(?:[.,:/]\p{N}+)+"),
-    ("word", r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*(?:['-][\p{L}\p{M}\p{N}_]+)*"),
+    ("number", r"\p{N}+(?:[.,:/]\p{N}+)++"),
+    ("word", r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*(?:['-][\p{L}\p{M}\p{N}_]+)*+"),
     ("dots", r"\.{2,}"),
     ("other", rf"[^{WS}]"),
 ]

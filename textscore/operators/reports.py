@@ -20,9 +20,12 @@ from pyspark.sql import types as T
 from textscore.functions.text import WS, is_blank, is_valid_text, post_tokens, fold_punctuation, word_count
 from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES
 from textscore.functions.time import utc_day
+from textscore.session import cut_lineage
 
 SHORT_WORDS = 20
 INPUT_BUDGET_WORDS = 512
+# Scores that differ by no more than this count as equal.
+SCORE_TIE = 1e-12
 
 
 # ------------------------------------------------------------- articles
@@ -191,10 +194,24 @@ def topic_score_profile(scores: DataFrame) -> DataFrame:
 
 
 def top_posts_per_topic(scores: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest-scoring posts per encoder version and topic (ties to the smaller post_id)."""
+    """The k highest-scoring posts per encoder version and topic.
+
+    Posts whose scores differ by at most SCORE_TIE from the next one are tied
+    and go by post_id.  Of equal scores only the k smallest post_ids can be
+    listed, so a text that very many posts share is cut down before any
+    ranking, and then everything below the k-th score is.
+    """
+    group = ["encoder_version", "topic"]
     long = stack_topics(scored_rows(scores), ["post_id", "encoder_version"])
-    w = Window.partitionBy("encoder_version", "topic").orderBy(F.col("score").desc(), F.col("post_id").asc())
-    ranked = long.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
+    of_score = Window.partitionBy(*group, "score").orderBy("post_id")
+    long = cut_lineage(long.withColumn("_n", F.row_number().over(of_score)).where(F.col("_n") <= k), "topic-scores")
+    down = Window.partitionBy(*group).orderBy(F.col("score").desc(), F.col("post_id").asc())
+    last = long.withColumn("_n", F.row_number().over(down)).where(F.col("_n") <= k).groupBy(*group).agg(F.min("score").alias("_last"))
+    near = long.join(last, group).where(F.col("score") >= F.col("_last") - SCORE_TIE)
+    apart = F.coalesce(F.lag("score").over(down) - F.col("score") > SCORE_TIE, F.lit(False))
+    tied = near.withColumn("_apart", apart.cast("int")).withColumn("_tie", F.sum("_apart").over(down))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("_tie", "post_id"))
+    ranked = tied.withColumn("rank_no", place).where(F.col("rank_no") <= k)
     return ranked.select("encoder_version", "topic", F.col("rank_no").cast("int"), "post_id", "score")
 
 

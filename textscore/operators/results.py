@@ -35,8 +35,11 @@ RESULT_COLUMNS = ["article_id", "model_version", "generated_summary", "scored_at
 
 
 def run_time() -> dt.datetime:
-    """The run's timestamp (UTC, microseconds), shared by every row it writes."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The run's timestamp, shared by every row it writes.
+
+    It carries its time zone, so that the driver's own one doesn't matter.
+    """
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def stage(df: DataFrame, fmt: str = "parquet") -> DataFrame:

@@ -105,6 +105,11 @@ def select_text_input(spark: SparkSession, root: str, key: str = "post_id", colu
     return posts.select(key, F.col(column).cast("string").alias("input_text"))
 
 
+def select_post_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text of every post as a model's input, unchanged."""
+    return select_text_input(spark, root, column="text")
+
+
 # -------------------------------------------------------------- cleaning
 
 

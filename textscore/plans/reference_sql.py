@@ -12,7 +12,6 @@ from textscore.functions.text import (
     CLITIC_RULES,
     MERIDIEM_RULES,
     NEGATION_RULES,
-    TOKEN_REGEX,
     WS,
 )
 from textscore.operators.head import _ERF_TERMS, TOPIC_COLUMNS, TOPIC_OUTPUTS
@@ -29,7 +28,15 @@ def _rules(expr: str, rules: list[tuple[str, str]]) -> str:
     return expr
 
 
-_TOKENS = _q(TOKEN_REGEX)
+_TOKENS = _q(
+    rf"(?i:https?://|www\.)[^{WS}]+"  # web address
+    r"|[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"  # e-mail address
+    r"|[@#][\p{L}\p{N}_]+"  # handle or hashtag
+    r"|[:;=]-?[()DPp]"  # emoticon
+    r"|\p{N}+(?:[.,:/]\p{N}+)+"  # number, date or time
+    r"|[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*(?:['-][\p{L}\p{M}\p{N}_]+)*"  # word
+    rf"|\.{{2,}}|[^{WS}]"  # dots, any other character
+)
 _WS_RUN = _q(f"[{WS}]+")
 _BLANK = _q(rf"^[{WS}]*$")
 _WORDS = _q(f"[^{WS}]+")
@@ -113,7 +120,7 @@ FIRST_N_ARTICLES_SQL = (
     "ORDER BY article_id LIMIT 10"
 )
 
-SELECT_TEXT_INPUT_SQL = "SELECT post_id, account AS input_text FROM posts"
+SELECT_TEXT_INPUT_SQL = "SELECT post_id, text AS input_text FROM posts"
 
 RESOLVE_MODEL_VERSION_SQL = (
     "SELECT model_name, requested_stage, version, min_length, max_length, truncation, do_sample FROM ("
