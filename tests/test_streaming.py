@@ -148,3 +148,56 @@ def test_articles_older_than_those_seen_are_kept(spark, small):
     keys = read_table(spark, small, "articles").where(is_valid_text("document")).select("article_id", "version").distinct()
     out = S.read_result(spark, sink).select("article_id", "version")
     assert out.count() == out.distinct().count() == keys.count()
+
+
+def test_many_small_batches_cost_the_same(spark, medium):
+    """Forty micro-batches with re-sends among them, cut by a restart: each post once, and no batch reads the past."""
+    parts = 40
+    rows = read_table(spark, medium, "posts").orderBy("received_at").toPandas()
+    feed, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("feed-", "sink-", "ckpt-"))
+    times = []
+    for half in (range(parts // 2), range(parts // 2, parts)):
+        for i in half:
+            part = rows.iloc[i * len(rows) // parts : (i + 1) * len(rows) // parts]
+            part.to_parquet(os.path.join(feed, f"{i:03}.parquet"), coerce_timestamps="us")
+            os.utime(os.path.join(feed, f"{i:03}.parquet"), (i + 1e9, i + 1e9))
+        query = S.stream_dedupe_posts(spark, feed, sink, ckpt, file_glob=None, files_per_trigger=1)
+        query.awaitTermination()
+        times += [p["batchDuration"] for p in query.recentProgress if p["numInputRows"]]
+    out = S.read_result(spark, sink)
+    expected = dedupe_post_deliveries(read_table(spark, medium, "posts"))
+    assert len(times) == parts
+    assert out.count() == expected.count() and expected.exceptAll(out).count() == 0
+    # The median of the last ten batches is no worse than twice that of the ten after the start.
+    assert sorted(times[-10:])[5] < 2 * sorted(times[5:15])[5]
+
+
+def test_markers_expire(spark, small):
+    import datetime as dt
+
+    feed, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("feed-", "sink-", "ckpt-"))
+    posts = dedupe_post_deliveries(read_table(spark, small, "posts")).limit(20).toPandas()
+    for name in ("a", "b"):
+        posts.to_parquet(os.path.join(feed, f"{name}.parquet"), coerce_timestamps="us")
+        S.stream_dedupe_posts(spark, feed, sink, ckpt, file_glob=None, horizon=dt.timedelta(milliseconds=1)).awaitTermination()
+    assert S.read_result(spark, sink).count() == 40
+
+
+def test_earliest_rows_break_ties_like_the_batch_job(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from textscore.operators.dedupe import POST_COLUMNS
+    from textscore.sources.tables import POSTS
+
+    t = dt.datetime(2026, 5, 1)
+    late = t + dt.timedelta(seconds=1)
+    # Made-up deliveries: equal times, null and non-ASCII texts.
+    rows = [
+        (1, "b", "it", "x", t, late), (1, "a", "it", "x", t, late), (1, "a", None, "x", t, late), (1, "a", "it", "w", t, late + dt.timedelta(1)),
+        (2, "a", "it", "\U0001f600", t, t), (2, "a", "it", "\uffee", t, t), (3, "a", "it", "x", t, t), (3, "a", "it", None, t, t), (4, "a", "it", None, t, t),
+    ]
+    expected = {tuple(r) for r in dedupe_post_deliveries(spark.createDataFrame(rows, POSTS)).collect()}
+    got = S.jobs.earliest_rows(pd.DataFrame(rows, columns=POST_COLUMNS))
+    assert {tuple(None if pd.isna(x) else x for x in r) for r in got.itertuples(index=False)} == expected

@@ -220,12 +220,26 @@ def compare_encoder_versions(scores: DataFrame, base: int = 1, candidate: int =
     ok = scored_rows(scores)
     a = ok.where(F.col("encoder_version") == base).select("post_id", *[F.col(c).alias(f"a_{c}") for c in TOPIC_COLUMNS])
     b = ok.where(F.col("encoder_version") == candidate).select("post_id", *[F.col(c).alias(f"b_{c}") for c in TOPIC_COLUMNS])
-    both = a.join(b, "post_id")
-    diffs = F.array(*[F.abs(F.col(f"b_{c}") - F.col(f"a_{c}")) for c in TOPIC_COLUMNS])
-    staged = both.select("post_id", diffs.alias("d")).withColumn("max_abs_diff", F.array_max("d"))
+    return with_largest_difference(a.join(b, "post_id"), "a", "b").select("post_id", "max_abs_diff", "topic")
+
+
+def with_largest_difference(scores: DataFrame, one: str, other: str) -> DataFrame:
+    """Adds max_abs_diff between two sets of score columns (`one`_technology and so on), and the first topic that reaches it."""
+    diffs = F.array(*[F.abs(F.col(f"{other}_{c}") - F.col(f"{one}_{c}")) for c in TOPIC_COLUMNS])
+    staged = scores.withColumn("_d", diffs).withColumn("max_abs_diff", F.array_max("_d"))
     names = F.array(*[F.lit(n) for n in TOPIC_NAMES])
-    first_hit = F.array_position(F.transform("d", lambda x: x >= F.col("max_abs_diff") - F.lit(1e-12)), F.lit(True))
-    return staged.select("post_id", "max_abs_diff", F.element_at(names, first_hit.cast("int")).alias("topic"))
+    first_hit = F.array_position(F.transform("_d", lambda x: x >= F.col("max_abs_diff") - F.lit(SCORE_TIE)), F.lit(True))
+    return staged.withColumn("topic", F.element_at(names, first_hit.cast("int"))).drop("_d")
+
+
+def compare_score_sources(live: DataFrame, cached: DataFrame) -> DataFrame:
+    """Per post with scores from both: live_ and cached_ scores, the largest difference and its topic.
+
+    `live` has a model_version; only cached scores of that encoder version count.
+    """
+    a = scored_rows(live).select("post_id", "model_version", *[F.col(c).alias(f"live_{c}") for c in TOPIC_COLUMNS])
+    b = scored_rows(cached).select("post_id", F.col("encoder_version").alias("model_version"), *[F.col(c).alias(f"cached_{c}") for c in TOPIC_COLUMNS])
+    return with_largest_difference(a.join(b, ["post_id", "model_version"]), "live", "cached")
 
 
 def topic_means_by(scores: DataFrame, posts_first: DataFrame, group: list) -> DataFrame:

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.functions.text import is_valid_text
-from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles
+from textscore.operators.dedupe import ARTICLE_COLUMNS, current_articles, dedupe_post_deliveries
 from textscore.operators.head import TOPIC_COLUMNS, head_topic_scores
 from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, summarize_column
-from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_version
+from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, ModelVersion, resolve_version
+from textscore.operators.reports import valid_state
 from textscore.operators.summarize import config_for, summarize_table
+from textscore.operators.topics import encode_posts
 from textscore.session import cut_lineage, scratch_path
 from textscore.sources.tables import ARTICLES, read_if_written
 
@@ -285,10 +287,33 @@ def summarize_split_and_log_job(
 # --------------------------------------------------------------- topic scores
 
 
+def posts_without_state(posts: DataFrame, states: DataFrame, encoder_version: int) -> DataFrame:
+    """(post_id, text) of the distinct posts with text that lack a usable state under one encoder version."""
+    usable = states.where((F.col("encoder_version") == encoder_version) & valid_state()).select("post_id")
+    first = dedupe_post_deliveries(posts).where(is_valid_text("text")).select("post_id", "text")
+    return first.join(usable, "post_id", "left_anti")
+
+
+def fill_encoder_cache_job(posts: DataFrame, lexicon: DataFrame, registry: DataFrame, states: DataFrame, output_path: str, tokenizer=None, encoder=None) -> DataFrame:
+    """Encode the posts that lack a usable state, and write the completed cache to `output_path`, a new location.
+
+    Only missing states are computed.  A new state replaces an unusable one of
+    the same post and version; all other rows are taken over as they are.
+    Returns the new rows.
+    """
+    version = resolve_version(registry, TOPIC_SCORER, stage="production").version
+    todo = posts_without_state(posts, states, version)
+    new = encode_posts(todo, lexicon, tokenizer, encoder).select(
+        "post_id", F.lit(version).alias("encoder_version"), "state", F.lit(run_time()).cast("timestamp").alias("computed_at")
+    )
+    new = stage(new)
+    kept = states.join(new.select("post_id", "encoder_version"), ["post_id", "encoder_version"], "left_anti")
+    kept.select(new.columns).unionByName(new).write.mode("errorifexists").parquet(output_path)
+    return new
+
+
 def append_new_topic_scores_job(spark: SparkSession, states: DataFrame, head_weights: DataFrame, target_path: str) -> DataFrame:
     """Append head scores for valid cached states whose key the target lacks."""
-    from textscore.operators.reports import valid_state
-
     existing = read_if_written(spark, target_path)
     todo = states.where(valid_state())
     if existing is not None:

@@ -82,13 +82,17 @@ def _single_order():
     return Window.orderBy(F.col("n").desc(), F.col("token").asc())
 
 
-def vocabulary_map(vocabulary: DataFrame, max_entries: int = VOCABULARY_SIZE + len(RESERVED)) -> Column:
-    """The vocabulary as a constant table of token ids (its size is bounded by construction)."""
+def vocabulary_ids(vocabulary: DataFrame, max_entries: int = VOCABULARY_SIZE + len(RESERVED)) -> dict[str, int]:
+    """Token ids on the driver (the vocabulary's size is bounded by construction)."""
     rows = vocabulary.select("token", "id").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         raise ValueError(f"vocabulary has more than {max_entries} entries")
-    mapping = {r["token"]: int(r["id"]) for r in rows}
-    return lookup_table(mapping, "int")
+    return {r["token"]: int(r["id"]) for r in rows}
+
+
+def vocabulary_map(vocabulary: DataFrame) -> Column:
+    """The vocabulary as a constant table of token ids."""
+    return lookup_table(vocabulary_ids(vocabulary), "int")
 
 
 def token_ids(tokens: Column | str, vocab: Column) -> Column:

@@ -10,7 +10,8 @@ from textscore.operators import labels as L
 from textscore.operators import reports as R
 from textscore.operators.dedupe import dedupe_post_deliveries
 from textscore.operators.metrics import exact_auc
-from textscore.operators.results import append_new_topic_scores_job
+from textscore.operators.results import append_new_topic_scores_job, fill_encoder_cache_job
+from textscore.operators.topics import classify_post_topics
 from textscore.session import scratch_path
 from textscore.sources import read_table
 
@@ -117,3 +118,24 @@ def append_new_topic_scores(spark: SparkSession, root: str, target_path: str | N
     """Append head scores for cached states not yet in the target (a new table if none given)."""
     target = target_path or scratch_path(spark, "topic-scores")
     return append_new_topic_scores_job(spark, _states(spark, root), _weights(spark, root), target)
+
+
+def fill_encoder_cache(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
+    """Encode posts that lack a usable cached state, write the completed cache, and return the new states."""
+    return fill_encoder_cache_job(
+        read_table(spark, root, "posts"),
+        read_table(spark, root, "emoji_lexicon"),
+        read_table(spark, root, "registry_versions"),
+        _states(spark, root),
+        output_path or scratch_path(spark, "encoder-states"),
+        tokenizer,
+        encoder,
+    )
+
+
+def topic_scores_by_source_model(spark: SparkSession, root: str, tokenizer=None, encoder=None) -> DataFrame:
+    """Scores from the live encoder beside those from cached states, per post, to catch drift of the cache."""
+    live = classify_post_topics(
+        read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon"), read_table(spark, root, "registry_versions"), _weights(spark, root), tokenizer, encoder
+    )
+    return R.compare_score_sources(live, head_topic_scores(spark, root))

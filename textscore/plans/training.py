@@ -15,23 +15,29 @@ bounded.
 Posts whose post_id is divisible by 5 are held out: their labels never enter
 training.  Held-out posts are scored by an Arrow UDF against the broadcast
 model and evaluated per topic by exact ROC area.
+
+A saved model holds its vocabulary, so it scores texts it has never seen:
+`load_topic_model` gives the form that `score_posts_with_own_model` takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.functions.lookup import lookup_table
 from textscore.operators import batches as B
 from textscore.operators import labels as L
 from textscore.operators import vocab as V
-from textscore.operators.head import TOPIC_NAMES
+from textscore.operators.head import TOPIC_COLUMNS, TOPIC_NAMES
 from textscore.operators.metrics import exact_auc
-from textscore.session import scratch_path
+from textscore.operators.topics import score_posts_with_model
+from textscore.session import cut_lineage, scratch_path
 from textscore.sources import read_table
 
 N_TOPICS = len(TOPIC_NAMES)
@@ -114,10 +120,10 @@ def score_udf(w: np.ndarray, width: int, spark: SparkSession):
     return F.pandas_udf(fn, "array<double>")
 
 
-def save_topic_classifier(spark: SparkSession, w: np.ndarray, width: int, path: str) -> None:
-    """Write the fitted weights, one row per topic in topic order, as a table."""
-    rows = [(k, TOPIC_NAMES[k], [float(v) for v in w[k, :width]], float(w[k, width])) for k in range(N_TOPICS)]
-    schema = "topic_index int, topic string, weights array<double>, bias double"
+def save_topic_classifier(spark: SparkSession, w: np.ndarray, width: int, path: str, vocabulary: dict[str, int] | None = None) -> None:
+    """Write the fitted weights and the vocabulary they belong to, one row per topic in topic order, as a table."""
+    rows = [(k, TOPIC_NAMES[k], [float(v) for v in w[k, :width]], float(w[k, width]), vocabulary) for k in range(N_TOPICS)]
+    schema = "topic_index int, topic string, weights array<double>, bias double, vocabulary map<string,int>"
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
 
 
@@ -129,23 +135,85 @@ def load_topic_classifier(spark: SparkSession, path: str) -> np.ndarray:
     return np.array([[*r["weights"], r["bias"]] for r in rows], dtype=np.float64)
 
 
-def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Train on the non-held-out labelled posts; report held-out counts and ROC area per topic."""
+@dataclass(frozen=True)
+class FittedTopicModel:
+    """A fitted classifier for normalised texts: its vocabulary and weights, small enough to travel to every worker."""
+
+    vocabulary: tuple[tuple[str, int], ...]
+    weights: tuple[tuple[float, ...], ...]
+
+    def load(self):
+        return _LoadedTopicModel(dict(self.vocabulary), np.array(self.weights))
+
+
+class _LoadedTopicModel:
+    def __init__(self, vocabulary: dict[str, int], weights: np.ndarray):
+        self.ids = {token: i for token, i in vocabulary.items() if i >= len(V.RESERVED)}
+        self.rows, self.bias = np.ascontiguousarray(weights[:, :-1].T), weights[:, -1]
+
+    def predict(self, texts: pd.Series) -> np.ndarray:
+        """Texts x topics, from the words that an encoded text has room for."""
+        room = V.SEQUENCE_LENGTH - 2
+        known = [[self.ids[t] for t in [t for t in text.split(" ") if t][:room] if t in self.ids] for text in texts]
+        # Added up text by text, so that a score doesn't depend on the texts around it.
+        z = np.array([self.rows[ids].sum(axis=0) / np.sqrt(max(len(ids), 1)) for ids in known]).reshape(-1, len(self.bias))
+        return _softmax(z + self.bias)
+
+
+def load_topic_model(spark: SparkSession, path: str) -> FittedTopicModel:
+    """The model that `fit_topic_classifier` saved at `path`, ready to score texts."""
+    weights = load_topic_classifier(spark, path)
+    vocabulary = spark.read.parquet(path).select("vocabulary").first()[0]
+    if not vocabulary:
+        raise ValueError(f"the model at {path} was saved without its vocabulary")
+    return FittedTopicModel(tuple(sorted(vocabulary.items())), tuple(map(tuple, weights.tolist())))
+
+
+def score_posts_with_own_model(spark: SparkSession, root: str, model=None, model_name: str = "fitted", output_path: str | None = None) -> DataFrame:
+    """Score every post with a topic model of your own, and write the scores table.
+
+    `model` is a spec whose `load()` returns an object with `predict(texts)`:
+    five scores from 0 to 1 for each normalised text, in topic order.  Without
+    one, `fit_topic_classifier` first fits and saves a model from the same tables.
+    """
+    if model is None:
+        model_path = scratch_path(spark, "topic-classifier")
+        fit_and_save(spark, root, model_path)
+        model = load_topic_model(spark, model_path)
+    scored = score_posts_with_model(read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon"), model)
+    path = output_path or scratch_path(spark, "own-topic-scores")
+    scored.select("post_id", F.lit(model_name).alias("model_name"), *TOPIC_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit_and_save(spark: SparkSession, root: str, model_path: str) -> tuple[DataFrame, np.ndarray]:
+    """Fit the classifier and save it with its vocabulary; returns all labelled examples and the weights."""
     posts, lex = read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon")
-    encoded = V.vocabulary_encode(posts, lex)
+    tokens = cut_lineage(V.all_post_tokens(posts, lex), "post-tokens")
+    vocabulary = V.vocabulary_ids(V.build_vocabulary(tokens.where(F.col("tokens").isNotNull())))
+    encoded = V.encode_with_vocabulary(tokens, lookup_table(vocabulary, "int"))
     resolved = L.resolve_post_labels(read_table(spark, root, "post_labels"))
     labelled = L.attach_labels(encoded, resolved).where(F.col("label").isNotNull())
     # A post with null text has no encoding and cannot be an example.
     examples = labelled.where(F.col("input_ids").isNotNull())
-    held = F.pmod(F.col("post_id"), F.lit(HOLDOUT_MODULUS)) == 0
     width = V.VOCABULARY_SIZE + len(V.RESERVED)
 
     train_path = scratch_path(spark, "classifier-batches")
-    B.shuffle_batches(examples.where(~held), BATCH_SIZE, SEED).write.mode("overwrite").parquet(train_path)
+    B.shuffle_batches(examples.where(~held_out()), BATCH_SIZE, SEED).write.mode("overwrite").parquet(train_path)
     w = train_topic_classifier(spark.read.parquet(train_path), width)
+    save_topic_classifier(spark, w, width, model_path, vocabulary)
+    return examples, w
 
-    save_topic_classifier(spark, w, width, model_path or scratch_path(spark, "topic-classifier"))
 
+def held_out():
+    """Whether a post is kept out of training."""
+    return F.pmod(F.col("post_id"), F.lit(HOLDOUT_MODULUS)) == 0
+
+
+def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train on the non-held-out labelled posts; report held-out counts and ROC area per topic."""
+    examples, w = fit_and_save(spark, root, model_path or scratch_path(spark, "topic-classifier"))
+    held, width = held_out(), w.shape[1] - 1
     test = examples.where(held)
     scored = test.select("label", score_udf(w, width, spark)(F.col("input_ids"), F.col("attention_mask")).alias("p"))
     long = scored.select(

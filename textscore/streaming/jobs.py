@@ -1,26 +1,22 @@
 """Structured Streaming jobs: deduplicate and score feeds as they arrive.
 
-Every job reads its feed with `readStream` and a declared schema and keeps a
-checkpoint.
+Every job reads its feed with `readStream` and a declared schema, keeps its
+state in Spark's own state store, and writes with the Parquet file sink, whose
+commit log makes the output exactly-once across restarts.
 
-The article stream uses Spark's own streaming state: `dropDuplicates` without a
-watermark keeps one row per article version, however late it arrives.  State
-grows with the number of article versions (two short keys each), so sessions
-from `get_spark` keep it in RocksDB.  The Parquet file sink's commit log makes
-the output exactly-once across restarts.
+The article stream uses `dropDuplicates` without a watermark: it keeps one row
+per article version, however late it arrives.  State grows with the number of
+article versions (two short keys each).
 
 The post streams must pass on each post's *earliest* delivery, and a first
-delivery and its re-send (up to 20 days later) can land in the same
-micro-batch, where a streaming dedupe operator keeps whichever row it meets
-first.  They therefore write each micro-batch with `foreachBatch` into a sink
-table partitioned by `batch_id`, using dynamic partition overwrite: a
-micro-batch replayed after a failure rewrites exactly its own partition, so
-restarts neither lose nor repeat rows.  Within a batch the earliest delivery
-is chosen exactly; across batches a row is dropped when the sink already holds
-its key.  A small index next to the sink records each written batch's
-event-time range, so the lookup opens only the partitions of batches that
-reach into the re-send horizon: like watermarked state, the work per batch is
-bounded by the horizon rather than by the history of the stream.
+delivery and its re-send can land in the same micro-batch, where
+`dropDuplicates` keeps whichever row it meets first.  They keep one marker per
+post instead (`FirstDelivery`), which Spark forgets 20 days after the post came
+in.  A post that is older than everything seen so far still passes.
+
+State is held in RocksDB, on the executors' disks, with its changes in the
+checkpoint folder; so a micro-batch costs what its own rows cost, however long
+the stream has run.
 
 Models are resolved once, when a checkpoint is first used, and the choice is
 stored next to the checkpoint so that a restarted query keeps it.
@@ -29,12 +25,15 @@ stored next to the checkpoint so that a restarted query keeps it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from textscore.functions.text import is_valid_text
-from textscore.operators.dedupe import POST_COLUMNS, dedupe_post_deliveries
+from textscore.operators.dedupe import FIRST_DELIVERY_ORDER, POST_COLUMNS
 from textscore.operators.head import TOPIC_COLUMNS
 from textscore.operators.lexicon import emoji_names
 from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, resolve_version
@@ -46,6 +45,14 @@ from textscore.sources.tables import ARTICLES, POSTS, read_if_written
 # Longest gap between a post's first delivery and a re-send that must still
 # be recognised as a repeat.
 RESEND_HORIZON = dt.timedelta(days=20)
+# Groups that posts are dealt to; fixed for the life of a checkpoint.
+POST_GROUPS = 1024
+# Settings of queries with expiring state.  Markers are only looked at when rows arrive, so there is
+# no need for micro-batches without rows (with processing time, Spark would run them without end).
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -58,47 +65,51 @@ def read_feed(spark: SparkSession, folder: str, schema, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _index_path(sink: str) -> str:
-    return f"{sink.rstrip('/')}_batches"
+class FirstDelivery(StatefulProcessor):
+    """Passes on the earliest row of every post that has not come up within `horizon`."""
 
+    def __init__(self, horizon: dt.timedelta):
+        self.horizon = horizon
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int, time_col: str | None = None) -> None:
-    """Write one micro-batch as partition batch_id=N (replays overwrite it) and index its time range."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(sink)
-    )
-    if time_col is None:
-        return
-    written = read_if_written(df.sparkSession, f"{sink.rstrip('/')}/batch_id={batch_id}")
-    if written is None:
-        return  # nothing new in this batch, so nothing to index
-    span = written.agg(F.min(time_col).alias("min_time"), F.max(time_col).alias("max_time"))
-    (
-        span.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(_index_path(sink))
-    )
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        """Declare the markers, which expire one by one."""
+        self.seen = handle.getMapState("seen", "post_id bigint", "seen boolean", int(self.horizon.total_seconds() * 1000))
+
+    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+        """One row per post of this group of posts that has no marker yet."""
+        first = earliest_rows(pd.concat(list(rows), ignore_index=True))
+        fresh = [not self.seen.containsKey((post_id,)) for post_id in first["post_id"].tolist()]
+        first = first[fresh]
+        for post_id in first["post_id"].tolist():
+            self.seen.updateValue((post_id,), (True,))
+        if len(first):
+            yield first[POST_COLUMNS]
+
+    def close(self) -> None:
+        """Nothing to release."""
 
 
-def _recent_sink(spark: SparkSession, sink: str, batch_id: int, lower) -> DataFrame | None:
-    """Sink rows of earlier batches whose event-time range reaches `lower` or later."""
-    index = read_if_written(spark, _index_path(sink))
-    if index is None:
-        return None
-    ids = [
-        r["batch_id"]
-        for r in index.where((F.col("batch_id") < batch_id) & (F.col("max_time") >= F.lit(lower))).select("batch_id").collect()
-    ]
-    if not ids:
-        return None
-    paths = [f"{sink.rstrip('/')}/batch_id={i}" for i in ids]
-    return spark.read.option("basePath", sink).parquet(*paths)
+def earliest_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first row of every post by arrival, ties as in `dedupe_post_deliveries`."""
+    repeated = rows.duplicated("post_id", keep=False)
+    if not repeated.any():
+        return rows
+    some = rows[repeated]
+    # Nulls first, and text by its bytes, as Spark compares it.
+    texts = [some[c].map(lambda x: (isinstance(x, str), x.encode() if isinstance(x, str) else b"")) for c in FIRST_DELIVERY_ORDER[1:]]
+    order = pd.Series(zip(some["received_at"], *texts, some["created_at"]), index=some.index)
+    first = [min(of_post, key=order.__getitem__) for of_post in some.groupby("post_id").groups.values()]
+    return pd.concat([rows[~repeated], rows.loc[first]])
+
+
+def first_deliveries(feed: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Each post of a stream once: its earliest delivery, recognising re-sends within the horizon.
+
+    Posts are handled in POST_GROUPS groups, because calling Python once for
+    every post would cost more than all the rest.
+    """
+    group = F.pmod(F.xxhash64("post_id"), F.lit(POST_GROUPS))
+    return feed.withColumn("post_group", group).groupBy("post_group").transformWithStateInPandas(FirstDelivery(horizon), POSTS, outputMode="Append", timeMode="ProcessingTime")
 
 
 def pinned_version(spark: SparkSession, checkpoint: str, registry: DataFrame, model_name: str, stage: str = "production"):
@@ -113,47 +124,20 @@ def pinned_version(spark: SparkSession, checkpoint: str, registry: DataFrame, mo
     return version
 
 
-def unseen(batch: DataFrame, spark: SparkSession, sink: str, keys: list[str], time_col: str, batch_id: int, horizon: dt.timedelta) -> DataFrame:
-    """Rows of `batch` whose key the sink does not hold from an earlier batch within the horizon."""
-    lower = batch.agg(F.min(time_col)).first()[0]
-    if lower is None:
-        return batch
-    recent = _recent_sink(spark, sink, batch_id, lower - horizon)
-    if recent is None:
-        return batch
-    seen = recent.where(F.col(time_col) >= F.lit(lower - horizon)).select(*keys)
-    return batch.join(seen, keys, "left_anti")
-
-
-def stream_dedupe_posts(spark: SparkSession, source: str, sink: str, checkpoint: str, file_glob: str | None = "posts.parquet", horizon: dt.timedelta = RESEND_HORIZON, trigger_once: bool = True):
+def stream_dedupe_posts(spark: SparkSession, source: str, sink: str, checkpoint: str, file_glob: str | None = "posts.parquet", horizon: dt.timedelta = RESEND_HORIZON, trigger_once: bool = True, files_per_trigger: int | None = None):
     """Pass each post on once: its earliest delivery, recognising re-sends within the horizon."""
-    feed = read_feed(spark, source, POSTS, file_glob)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_post_deliveries(batch).persist()
-        fresh = unseen(first, spark, sink, ["post_id"], "received_at", batch_id, horizon)
-        _write_batch(fresh.select(*POST_COLUMNS), sink, batch_id, "received_at")
-        first.unpersist()
-
-    return _start(feed, each, checkpoint, trigger_once)
+    feed = read_feed(spark, source, POSTS, file_glob, files_per_trigger)
+    return _start(first_deliveries(feed, horizon), sink, checkpoint, trigger_once, STATE_SETTINGS)
 
 
 def stream_post_topics(spark: SparkSession, source: str, sink: str, checkpoint: str, lexicon: DataFrame, registry: DataFrame, head_weights: DataFrame, file_glob: str | None = "posts.parquet", horizon: dt.timedelta = RESEND_HORIZON, trigger_once: bool = True, tokenizer=None, encoder=None):
     """Score each post once with the production topic model, fixed for the checkpoint's life."""
     version = pinned_version(spark, checkpoint, registry, TOPIC_SCORER)
     spec = topic_model(head_weights, tokenizer, encoder)
-    emoji = emoji_names(lexicon)
     feed = read_feed(spark, source, POSTS, file_glob)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_post_deliveries(batch).select("post_id", "text", "received_at").persist()
-        fresh = unseen(first, spark, sink, ["post_id"], "received_at", batch_id, horizon)
-        scored = score_texts(fresh, "text", spec, emoji)
-        out = scored.select("post_id", "received_at", F.lit(version.version).alias("model_version"), *TOPIC_COLUMNS)
-        _write_batch(out, sink, batch_id, "received_at")
-        first.unpersist()
-
-    return _start(feed, each, checkpoint, trigger_once)
+    scored = score_texts(first_deliveries(feed, horizon).select("post_id", "text", "received_at"), "text", spec, emoji_names(lexicon))
+    out = scored.select("post_id", "received_at", F.lit(version.version).alias("model_version"), *TOPIC_COLUMNS)
+    return _start(out, sink, checkpoint, trigger_once, STATE_SETTINGS)
 
 
 def stream_article_summaries(
@@ -183,18 +167,24 @@ def stream_article_summaries(
         F.lit(version.version).alias("model_version"),
         summarize_column("document", cfg, summarizer=summarizer).alias("generated_summary"),
     )
-    writer = scored.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(scored, sink, checkpoint, trigger_once)
 
 
-def _start(feed: DataFrame, each, checkpoint: str, trigger_once: bool):
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+def _start(rows: DataFrame, sink: str, checkpoint: str, trigger_once: bool, settings: dict[str, str] | None = None):
+    """Start a query; it keeps the `settings`, while the session gets its own ones back."""
+    conf = rows.sparkSession.conf
+    before = {key: conf.get(key, None) for key in settings or {}}
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    try:
+        for key, value in (settings or {}).items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def read_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink table (committed files only), without a batch partition column."""
-    return spark.read.parquet(sink).drop("batch_id")
+    """The sink table: files of completed micro-batches only."""
+    return spark.read.parquet(sink)
