@@ -172,3 +172,32 @@ def test_run_time_is_right_in_any_time_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert abs(row.stored / 1e6 - time.time()) < 60 and row.literal == row.stored
+
+
+def test_moved_table_survives_a_broken_copy(spark, small):
+    import pytest
+    from collections import Counter
+
+    from textscore.session import path_exists, scratch_path
+
+    res, arts, reg = (read_table(spark, small, t) for t in ("summary_results", "articles", "registry_versions"))
+    target = scratch_path(spark, "moved")
+    with pytest.raises(Exception):
+        RS.move_summary_table_job(spark, res, arts, reg, target, "no-such-format")
+    # A run that stops while copying: one task fails after others have written rows.
+    last = res.agg(F.max("article_id")).first()[0]
+    stops = F.when(F.col("article_id") == last, F.raise_error(F.lit("stopped")).cast("string")).otherwise(F.col("generated_summary"))
+    broken = res.orderBy("article_id").withColumn("generated_summary", stops)
+    with pytest.raises(Exception):
+        RS.move_summary_table_job(spark, broken, arts, reg, target, "orc")
+    assert not path_exists(spark, target)
+    moved = RS.move_summary_table_job(spark, res, arts, reg, target, "orc")
+    assert moved.schema == res.schema
+    new = RS.new_summaries(arts, res, resolve_version(reg, "news_summarizer", stage="production"), RS.run_time())
+    rows, given = Counter(map(tuple, moved.collect())), Counter(map(tuple, res.collect()))
+    added = rows - given
+    assert not given - rows and sorted(r[0] for r in added.elements()) == sorted(r.article_id for r in new.collect())
+    again = RS.move_summary_table_job(spark, res, arts, reg, target, "orc")
+    assert again.count() == sum(rows.values())
+    snapshot = RS.upsert_rescored_summaries_job(spark, arts, again, reg, scratch_path(spark, "snapshot"), "orc")
+    assert snapshot.count() == again.select("article_id", "model_version").distinct().count()

@@ -26,6 +26,24 @@ SCORES_PER_BUCKET = 100_000
 BROADCAST_VALUES = 1_000_000
 
 
+def with_bucket_bounds(per_score: DataFrame, group_cols: list[str], score: str, buckets: int | None = None):
+    """Adds `_bounds`, which cut each group's scores into buckets of a bounded size, for `bucket_of`.
+
+    Also returns how to mark tables with a row per group and bucket for a join: broadcast if they are small.
+    """
+    groups, scores = per_score.agg(F.count_distinct(F.struct(*group_cols)), F.count(F.lit(1))).first()
+    buckets = buckets or 2 + scores // SCORES_PER_BUCKET
+    small = F.broadcast if groups * buckets <= BROADCAST_VALUES else lambda df: df
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = per_score.groupBy(*group_cols).agg(F.percentile_approx(score, fractions, 10000).alias("_bounds"))
+    return per_score.join(small(bounds), group_cols), small
+
+
+def bucket_of(score: Column) -> Column:
+    """The number of a score's bucket, from 0; it never falls as scores rise."""
+    return F.size(F.filter("_bounds", lambda b: b < score))
+
+
 def exact_auc(df: DataFrame, group_cols: list[str], score: str, positive: str, buckets: int | None = None) -> DataFrame:
     """Per group: n_examples, n_positive and auc (null when one class is absent)."""
     pos = F.col(positive).cast("boolean")
@@ -33,16 +51,8 @@ def exact_auc(df: DataFrame, group_cols: list[str], score: str, positive: str, b
         F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")
     )
     per_score = cut_lineage(per_score, "score-counts")
-    groups, scores = per_score.agg(F.count_distinct(F.struct(*group_cols)), F.count(F.lit(1))).first()
-    buckets = buckets or 2 + scores // SCORES_PER_BUCKET
-    small = F.broadcast if groups * buckets <= BROADCAST_VALUES else lambda df: df
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = per_score.groupBy(*group_cols).agg(
-        F.percentile_approx(score, fractions, 10000).alias("_bounds")
-    )
-    tagged = per_score.join(small(bounds), group_cols).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(score)))
-    ).drop("_bounds")
+    bounded, small = with_bucket_bounds(per_score, group_cols, score, buckets)
+    tagged = bounded.withColumn("_b", bucket_of(F.col(score))).drop("_bounds")
     bucket_neg = tagged.groupBy(*group_cols, "_b").agg(F.sum("_n").alias("_bn"))
     below_bucket = bucket_neg.select(
         *group_cols,
@@ -91,15 +101,53 @@ def clipped_overlap(generated: Column, reference: Column) -> Column:
     )
 
 
+def longest_common_subsequence(one: Column, other: Column) -> Column:
+    """The most tokens that two lists share in the same order, with or without others in between.
+
+    For every length found so far, only the earliest place in `other` where a
+    common subsequence of that length can end matters (Hunt and Szymanski,
+    1977).  Each token of `one` moves these places forward in one pass.
+    """
+    none = F.lit(2**31 - 1)
+
+    def take(ends: Column, token: Column) -> Column:
+        places = F.filter(F.transform(other, lambda t, i: F.when(t == token, i)), lambda i: i.isNotNull())
+        return F.filter(F.transform(F.concat(ends, F.array(none)), lambda end, k: _earlier(ends, places, end, k)), lambda end: end < none)
+
+    def _earlier(ends: Column, places: Column, end: Column, k: Column) -> Column:
+        before = F.when(k > 0, F.get(ends, k - 1)).otherwise(F.lit(-1))
+        return F.least(end, F.array_min(F.filter(places, lambda p: p > before)))
+
+    return F.size(F.aggregate(one, F.array().cast("array<int>"), take)).cast("bigint")
+
+
+def word_order_overlap(df: DataFrame, generated: str, reference: str) -> DataFrame:
+    """Adds lcs, precision, recall and f1: as `unigram_overlap`, counting only tokens that keep their order."""
+    return _overlap(df, generated, reference, longest_common_subsequence, "lcs")
+
+
 def unigram_overlap(df: DataFrame, generated: str, reference: str) -> DataFrame:
     """Adds precision, recall and f1 of `generated` against `reference`."""
+    return _overlap(df, generated, reference, clipped_overlap, "_o").drop("_o")
+
+
+def _overlap(df: DataFrame, generated: str, reference: str, common, name: str) -> DataFrame:
     staged = df.withColumn("_g", overlap_tokens(generated)).withColumn("_r", overlap_tokens(reference))
-    staged = staged.withColumn("_o", clipped_overlap(F.col("_g"), F.col("_r")))
-    precision = F.when(F.size("_g") > 0, F.col("_o") / F.size("_g")).otherwise(F.lit(0.0))
-    recall = F.when(F.size("_r") > 0, F.col("_o") / F.size("_r")).otherwise(F.lit(0.0))
+    staged = staged.withColumn(name, common(F.col("_g"), F.col("_r")))
+    precision = F.when(F.size("_g") > 0, F.col(name) / F.size("_g")).otherwise(F.lit(0.0))
+    recall = F.when(F.size("_r") > 0, F.col(name) / F.size("_r")).otherwise(F.lit(0.0))
     out = staged.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
     f1 = F.when(
         (F.col("precision") + F.col("recall")) > 0,
         F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
     ).otherwise(F.lit(0.0))
-    return out.withColumn("f1", f1).drop("_g", "_r", "_o")
+    return out.withColumn("f1", f1).drop("_g", "_r")
+
+
+def unsupported_words(df: DataFrame, generated: str, document: str) -> DataFrame:
+    """Adds n_tokens, unsupported and unsupported_share: tokens of `generated` that `document` never uses."""
+    staged = df.withColumn("_g", overlap_tokens(generated)).withColumn("n_tokens", F.size("_g").cast("bigint"))
+    staged = staged.withColumn("unsupported", F.array_except("_g", overlap_tokens(document)))
+    missing = F.size(F.filter("_g", lambda t: F.array_contains("unsupported", t)))
+    share = F.when(F.col("n_tokens") > 0, missing / F.col("n_tokens")).otherwise(0.0)
+    return staged.withColumn("unsupported_share", share.cast("double")).drop("_g")

@@ -183,6 +183,19 @@ class ExtractiveSummarizer:
         return pd.Series([self.summarize_one(t, k) for t, k in zip(texts, keys)], dtype=object)
 
 
+@dataclass(frozen=True)
+class LeadSummarizerSpec:
+    """The usual baseline for news: a document's first `max_length` words."""
+    config: GenerationConfig
+
+    def load(self):
+        return self
+
+    def predict(self, texts: pd.Series, keys: pd.Series | None = None) -> pd.Series:
+        """One summary per text; null for null."""
+        return pd.Series([None if t is None else " ".join(t.split()[: self.config.max_length]) for t in texts], dtype=object)
+
+
 @dataclass(frozen=True)
 class ExtractiveSummarizerSpec:
     """Picklable spec of the extractive summariser under one generation config."""

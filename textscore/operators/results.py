@@ -30,8 +30,8 @@ from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, ModelVersion,
 from textscore.operators.reports import valid_state
 from textscore.operators.summarize import config_for, summarize_table
 from textscore.operators.topics import encode_posts
-from textscore.session import cut_lineage, scratch_path
-from textscore.sources.tables import ARTICLES, read_if_written
+from textscore.session import cut_lineage, path_exists, rename_folder, scratch_path
+from textscore.sources.tables import ARTICLES, SUMMARY_RESULTS, read_if_written, require_schema
 
 RESULT_COLUMNS = ["article_id", "model_version", "generated_summary", "scored_at"]
 
@@ -96,6 +96,40 @@ def score_production_articles_job(
     return spark.read.format(fmt).load(output_path)
 
 
+def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A summary result table in any format; those that don't store types are read with the declared ones."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(SUMMARY_RESULTS) if fmt in ("csv", "json", "xml") else reader).load(path)
+
+
+def summarize_with_own_model_job(articles: DataFrame, summarizer, model_name: str, config: GenerationConfig, output_path: str, fmt: str = "parquet") -> DataFrame:
+    """Summarise every current article with a caller's model and write the scored table: all article columns, model_name, generated_summary."""
+    scored = summarize_table(current_articles(articles), "article_id", "document", config, summarizer=summarizer)
+    out = scored.select(*ARTICLE_COLUMNS, F.lit(model_name).alias("model_name"), "generated_summary")
+    out.write.format(fmt).mode("errorifexists").save(output_path)
+    return articles.sparkSession.read.format(fmt).load(output_path)
+
+
+def move_summary_table_job(spark: SparkSession, results: DataFrame, articles: DataFrame, registry: DataFrame, target: str, fmt: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
+    """Copy the summary result table to `target` in format `fmt`, once, and append missing summaries there.
+
+    The copy gets its name only when it is complete.  If a run stops halfway,
+    the next one starts a new copy, and never takes the broken one for the
+    table.  A format that can't hold the table fails before anything is scored.
+    Later updates work on the target too: `upsert_rescored_summaries_job` takes
+    the same format.
+    """
+    trial = scratch_path(spark, "format-trial")
+    results.limit(1).write.format(fmt).save(trial)
+    require_schema(read_results(spark, trial, fmt), SUMMARY_RESULTS)
+    if not path_exists(spark, target):
+        copy = f"{target.rstrip('/')}-incomplete-{uuid.uuid4().hex[:12]}"
+        results.write.format(fmt).save(copy)
+        rename_folder(spark, copy, target)
+    append_new_summaries_job(spark, articles, target, registry, fmt, summarizer)
+    return read_results(spark, target, fmt)
+
+
 def new_summaries(articles: DataFrame, results: DataFrame, version: ModelVersion, scored_at: dt.datetime, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Current articles lacking a usable result under `version`, scored now."""
     done = results.where((F.col("model_version") == version.version) & F.col("generated_summary").isNotNull()).select("article_id")
@@ -112,7 +146,7 @@ def new_summaries(articles: DataFrame, results: DataFrame, version: ModelVersion
 def append_new_summaries_job(spark: SparkSession, articles: DataFrame, results_path: str, registry: DataFrame, fmt: str = "parquet", summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """Append summaries for current articles without a usable production result."""
     version = resolve_version(registry, SUMMARIZER, stage="production")
-    results = spark.read.format(fmt).load(results_path)
+    results = read_results(spark, results_path, fmt)
     rows = new_summaries(articles, results, version, run_time(), summarizer)
     return stage_then_append(rows, results_path, fmt)
 

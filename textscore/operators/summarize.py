@@ -11,13 +11,16 @@ Catalyst neither duplicates nor reorders it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textscore.functions.text import WS, is_valid_text
+from textscore.functions.text import WS, is_valid_text, word_count
 from textscore.operators.dedupe import current_articles
 from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, summarize_column
 from textscore.operators.registry import SUMMARIZER, ModelVersion, resolve_version
+from textscore.session import cut_lineage
 
 # Fixed settings of the plain summarisation run.
 DEFAULT_CONFIG = GenerationConfig(min_length=20, max_length=40, truncation=True, do_sample=False)
@@ -74,6 +77,49 @@ def summarize_articles(articles: DataFrame, config: GenerationConfig = DEFAULT_C
     return summarize_table(current, "article_id", "document", config, sample_key="article_id", summarizer=summarizer).select("article_id", "generated_summary")
 
 
+def word_runs(text: Column, n: int) -> Column:
+    """The text cut after every n words, each run from its first word to its last; up to n words stay as they are."""
+    run = f"[^{WS}]++(?:[{WS}]++[^{WS}]++){{0,{n - 1}}}+"
+    return F.when(word_count(text) <= n, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(run), F.lit(0)))
+
+
+def summarize_in_parts(df: DataFrame, keys: list[str], text: str, config: GenerationConfig = DEFAULT_CONFIG, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
+    """(keys, n_words, n_parts, part_summaries, generated_summary): summaries that leave nothing of a long text out.
+
+    A text over the model's input budget is summarised part by part.  Its
+    summaries, joined in order, are treated as a text again, until one is left.
+    Parts are spread over tasks as rows; only their summaries are shuffled, and
+    each round handles only the texts that still have several.  `keys` must be
+    unique, and texts valid.
+    """
+
+    def one_round(texts: DataFrame, more: list[str]) -> DataFrame:
+        parts = texts.select(*keys, *more, F.posexplode(word_runs(F.col("_text"), config.max_input_words)).alias("_at", "_part"))
+        parts = parts.withColumn("_summary", summarize_column("_part", config, summarizer=summarizer))
+        joined = parts.groupBy(*keys, *more).agg(F.sort_array(F.collect_list(F.struct("_at", "_summary"))).alias("_s"))
+        return cut_lineage(joined.select(*keys, *more, F.col("_s._summary").alias("_summaries")), "part-summaries")
+
+    first = latest = one_round(df.select(*keys, word_count(text).alias("n_words"), F.col(text).alias("_text")), ["n_words"])
+    several, finished, before = F.size("_summaries") > 1, [], None
+    while True:
+        finished.append(latest.where(~several).select(*keys, F.get("_summaries", F.lit(0)).alias("generated_summary")))
+        left = latest.where(several).agg(F.sum(word_count(F.array_join("_summaries", " ")))).first()[0]
+        if not left:
+            break
+        if before is not None and left >= before:
+            raise ValueError("summaries don't get shorter than their texts: the summariser ignores max_length")
+        before = left
+        latest = one_round(latest.where(several).select(*keys, F.array_join("_summaries", " ").alias("_text")), [])
+    parts = first.select(*keys, "n_words", F.size("_summaries").alias("n_parts"), F.col("_summaries").alias("part_summaries"))
+    single = parts.where("n_parts = 1").withColumn("generated_summary", F.get("part_summaries", F.lit(0)))
+    if len(finished) == 1:
+        return single
+    later = reduce(DataFrame.unionByName, finished[1:])
+    same = [parts[k].eqNullSafe(later[k]) for k in keys]
+    longer = parts.where("n_parts > 1").join(later, reduce(Column.__and__, same)).select(*[parts[c] for c in parts.columns], "generated_summary")
+    return single.unionByName(longer)
+
+
 def summarize_sampled(articles: DataFrame, seed: int, base: GenerationConfig = DEFAULT_CONFIG, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
     """As `summarize_articles` with sampling on; randomness from (seed, article_id) only."""
     if seed is None:

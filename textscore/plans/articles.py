@@ -15,8 +15,8 @@ from textscore.operators import reports as R
 from textscore.operators import results as RS
 from textscore.operators import sketches as K
 from textscore.operators import summarize as SM
-from textscore.operators.metrics import unigram_overlap
-from textscore.operators.models import ExtractiveSummarizerSpec, model_udf
+from textscore.operators.metrics import unigram_overlap, unsupported_words, word_order_overlap
+from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, LeadSummarizerSpec, model_udf
 from textscore.operators.registry import SUMMARIZER, resolve_model_versions, resolve_version
 from textscore.functions.text import word_count
 from textscore.functions.time import utc_day
@@ -155,6 +155,22 @@ def summarize_split_and_log(spark: SparkSession, root: str, log_path: str | None
     return RS.summarize_split_and_log_job(_articles(spark, root), _registry(spark, root), log, seed, summarizer=summarizer)
 
 
+def summarize_with_own_model(spark: SparkSession, root: str, summarizer=LeadSummarizerSpec, model_name: str = "lead", config: GenerationConfig = SM.DEFAULT_CONFIG, output_path: str | None = None) -> DataFrame:
+    """Summarise current articles with a model of your own (here a baseline: their first words) and write the scored table."""
+    return RS.summarize_with_own_model_job(_articles(spark, root), summarizer, model_name, config, output_path or scratch_path(spark, "own-summaries"))
+
+
+def summarize_long_articles(spark: SparkSession, root: str, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
+    """Summaries of current articles in full: long ones part by part, then their summaries again."""
+    return SM.summarize_in_parts(_current(spark, root), ["article_id"], "document", summarizer=summarizer)
+
+
+def move_summary_table(spark: SparkSession, root: str, target: str | None = None, fmt: str = "orc", summarizer=ExtractiveSummarizerSpec) -> DataFrame:
+    """Move the summary results to a table in another format, and append missing summaries there."""
+    target = target or scratch_path(spark, f"summary-results-{fmt}")
+    return RS.move_summary_table_job(spark, _results(spark, root), _articles(spark, root), _registry(spark, root), target, fmt, summarizer)
+
+
 # ------------------------------------------------------------- reports
 
 
@@ -199,13 +215,17 @@ def check_scoring_inputs(spark: SparkSession, root: str) -> DataFrame:
     return R.check_scoring_inputs(_articles(spark, root), read_table(spark, root, "posts"))
 
 
-def _overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
-    generated = RS.kept_results(_results(spark, root).where(F.col("generated_summary").isNotNull()))
+def _kept_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return RS.kept_results(_results(spark, root).where(F.col("generated_summary").isNotNull()))
+
+
+def _overlap_pairs(spark: SparkSession, root: str, overlap=unigram_overlap) -> DataFrame:
+    generated = _kept_summaries(spark, root)
     refs = D.current_articles(_articles(spark, root), valid_only=False).where(F.col("summary").isNotNull())
     pairs = generated.select("article_id", "model_version", "generated_summary", "scored_at").join(
         refs.select("article_id", "summary"), "article_id"
     )
-    return unigram_overlap(pairs, "generated_summary", "summary")
+    return overlap(pairs, "generated_summary", "summary")
 
 
 def evaluate_summary_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -213,6 +233,18 @@ def evaluate_summary_overlap(spark: SparkSession, root: str) -> DataFrame:
     return _overlap_pairs(spark, root).select("article_id", "model_version", "precision", "recall", "f1")
 
 
+def evaluate_summary_word_order(spark: SparkSession, root: str) -> DataFrame:
+    """Stored summaries against the reference summaries by their longest common word sequence."""
+    return _overlap_pairs(spark, root, word_order_overlap).select("article_id", "model_version", "lcs", "precision", "recall", "f1")
+
+
+def find_unsupported_summary_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of stored summaries that their articles never use, to catch invented names and numbers."""
+    pairs = _kept_summaries(spark, root).join(_current(spark, root).select("article_id", "document"), "article_id")
+    checked = unsupported_words(pairs, "generated_summary", "document")
+    return checked.select("article_id", "model_version", "n_tokens", "unsupported", "unsupported_share")
+
+
 def summary_quality_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Mean overlap with the reference summaries per scoring week (UTC, weeks start on Monday) and version."""
     pairs = _overlap_pairs(spark, root)

@@ -12,7 +12,8 @@ from textscore.operators.dedupe import dedupe_post_deliveries
 from textscore.operators.metrics import exact_auc
 from textscore.operators.results import append_new_topic_scores_job, fill_encoder_cache_job
 from textscore.operators.topics import classify_post_topics
-from textscore.session import scratch_path
+from textscore.operators.thresholds import assign_topics, topic_thresholds
+from textscore.session import cut_lineage, scratch_path
 from textscore.sources import read_table
 
 
@@ -139,3 +140,11 @@ def topic_scores_by_source_model(spark: SparkSession, root: str, tokenizer=None,
         read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon"), read_table(spark, root, "registry_versions"), _weights(spark, root), tokenizer, encoder
     )
     return R.compare_score_sources(live, head_topic_scores(spark, root))
+
+
+def assign_post_topics(spark: SparkSession, root: str, thresholds_path: str | None = None) -> DataFrame:
+    """Learn a score threshold per encoder version and topic from labelled posts, write them, and assign topics to all scored posts."""
+    scores = cut_lineage(head_topic_scores(spark, root), "head-scores")
+    path = thresholds_path or scratch_path(spark, "topic-thresholds")
+    topic_thresholds(scores, L.resolve_post_labels(read_table(spark, root, "post_labels"))).write.mode("errorifexists").parquet(path)
+    return assign_topics(scores, spark.read.parquet(path))

@@ -66,6 +66,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, in any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name, which must be free."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    system = Path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(Path(target)) or not system.rename(Path(source), Path(target)):
+        raise OSError(f"can't rename {source} to {target}")
+
+
 def cut_lineage(df, name: str = "lineage"):
     """Write `df` as a table in the shared checkpoint folder and continue from the written copy.
 
