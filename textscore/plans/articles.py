@@ -23,6 +23,7 @@ from textscore.functions.time import utc_day
 from textscore.session import scratch_path
 from textscore.sources import corpus_split_scan as _split_scan
 from textscore.sources import read_table, table_path
+from textscore.streaming.corpus import read_corpus_table, refresh_corpus
 from textscore import streaming as S
 
 SAMPLE_SEED = 11
@@ -74,6 +75,13 @@ def quarantine_invalid_articles(spark: SparkSession, root: str, clean_path: str
     return spark.read.parquet(quarantine_path)
 
 
+def refresh_article_corpus(spark: SparkSession, root: str, corpus: str | None = None) -> DataFrame:
+    """Ingest job: fold newly arrived articles into a stored corpus that holds each article once, and return it."""
+    corpus = corpus or scratch_path(spark, "article-corpus")
+    refresh_corpus(spark, root, corpus)
+    return read_corpus_table(spark, corpus)
+
+
 def resolve_model_version(spark: SparkSession, root: str) -> DataFrame:
     """Highest registered version and its saved settings per model and requested stage."""
     return resolve_model_versions(_registry(spark, root))
