@@ -28,3 +28,28 @@ def test_batches_depend_on_seed_and_key_only(spark):
     assert a != c
     order = [k for k, _ in sorted(a.items(), key=lambda kv: kv[1])]
     assert order != sorted(order)
+
+
+def test_every_epoch_is_a_new_order_of_all_examples(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from textscore.operators.batches import epoch_batches, permuted_position, ranked_examples
+
+    for n in (1, 2, 7, 64, 97):
+        rows = spark.range(n).select(*[permuted_position("id", n, 5, e, rounds=8).alias(f"e{e}") for e in range(3)]).toPandas()
+        assert all(sorted(rows[c]) == list(range(n)) for c in rows)
+
+    ranked, n = ranked_examples(spark.range(3000).withColumnRenamed("id", "post_id"), seed=4)
+    every = ranked.crossJoin(spark.range(5).select(F.col("id").alias("epoch")))
+    placed = epoch_batches(every, n, F.col("epoch"), 32, 4).toPandas()
+    placed["at"] = placed.batch_id * 32 + placed.slot
+    orders = placed.pivot(index="post_id", columns="epoch", values="at").to_numpy()
+    assert n == 3000 and all(sorted(o) == list(range(3000)) for o in orders.T)
+    # Unrelated orders: neither positions nor neighbours agree more than by chance.
+    assert abs(np.corrcoef(orders.T) - np.eye(5)).max() < 0.08
+    by_place = np.argsort(orders, axis=0)
+    pairs = [set(zip(o, o[1:])) for o in by_place.T]
+    assert max(len(a & b) for i, a in enumerate(pairs) for b in pairs[:i]) < 12
+    again = epoch_batches(ranked.repartition(3), n, 2, 32, 4).toPandas().set_index("post_id")
+    assert (again.batch_id * 32 + again.slot).sort_index().tolist() == orders[:, 2].tolist()

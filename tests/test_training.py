@@ -98,3 +98,21 @@ def test_another_model_runs_in_the_same_job(spark, small):
                 return [[2.0] * 5 for _ in texts]
 
         TR.score_posts_with_own_model(spark, small, model=Wrong(1.0))
+
+
+def test_trained_head_ranks_held_out_posts(spark):
+    from textscore.operators.metrics import exact_auc
+    from textscore.operators.reports import stack_topics
+    from textscore.plans import heads as H
+    from textscore.sources import read_table
+
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    path = tempfile.mkdtemp(prefix="head-") + "/h"
+    rows = TR.train_topic_head(spark, large, head_path=path)
+    assert rows.where(~TR.held_out()).count() == 0
+    long = stack_topics(rows, ["label"]).withColumn("positive", F.col("label") == F.col("topic_index"))
+    assert all(r.auc >= 0.8 for r in exact_auc(long, ["topic_index"], "score", "positive").collect())
+    head = spark.read.parquet(path)
+    assert head.schema == read_table(spark, large, "head_weights").schema and head.count() == 768
+    scored = H.head_topic_scores(spark, large, head_weights=head).where("politics is not null")
+    assert scored.where("politics < 0.4576 or politics > 0.6988").count() == 0 < scored.count()

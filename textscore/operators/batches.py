@@ -9,11 +9,16 @@ its bucket).  Bucket sizes come from one small aggregate; the per-bucket
 ranking is a window partitioned by bucket, and the bucket count grows with
 the data so each window partition stays bounded.  The result has at most one
 short batch.
+
+Training needs another order in every epoch.  `epoch_batches` derives it from
+the positions of one shuffle: a keyed permutation of the whole numbers below n
+moves every position without looking at the others, so examples are ranked once
+for all epochs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textscore.session import cut_lineage
@@ -55,3 +60,39 @@ def shuffle_batches(examples: DataFrame, batch_size: int = 1, seed: int = 0, key
         "slot", (F.col("_pos") % batch_size).cast("int")
     )
     return out.drop("_h", "_b", "_r", "_off", "_pos")
+
+
+# Rounds after which positions are mixed well.
+PERMUTATION_ROUNDS = 32
+
+
+def permuted_position(position: Column | str, n: int, seed: int, epoch: Column | int, rounds: int = PERMUTATION_ROUNDS) -> Column:
+    """Where an epoch's permutation of 0 to n-1 puts a position.
+
+    Swap-or-not (Hoang, Morris and Rogaway, 2012): each round pairs up all
+    positions, and a hash of the pair decides whether its two members swap.
+    Both members see the same pair, so no two positions ever meet.
+    """
+    key = [F.lit(int(seed)), (epoch if isinstance(epoch, Column) else F.lit(epoch)).cast("bigint")]
+
+    def step(x: Column, i: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(*key, i), F.lit(n)) - x, F.lit(n))
+        swaps = F.xxhash64(*key, i, F.greatest(x, partner)).bitwiseAND(1) == 1
+        return F.when(swaps, partner).otherwise(x)
+
+    start = (F.col(position) if isinstance(position, str) else position).cast("bigint")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step)
+
+
+def ranked_examples(examples: DataFrame, seed: int, key: str = "post_id") -> tuple[DataFrame, int]:
+    """All columns of `examples` with a shuffled `position` from 0, written once for all epochs, and their number."""
+    ranked = shuffle_batches(examples, 1, seed, key).withColumnRenamed("batch_id", "position").drop("slot")
+    ranked = cut_lineage(ranked, "ranked-examples")
+    return ranked, ranked.count()
+
+
+def epoch_batches(ranked: DataFrame, n: int, epoch: Column | int, batch_size: int, seed: int) -> DataFrame:
+    """`ranked_examples` in one epoch's order: batch_id and slot in place of position; each example exactly once."""
+    place = ranked.withColumn("position", permuted_position("position", max(n, 1), seed, epoch))
+    batch, slot = F.floor(F.col("position") / batch_size).cast("bigint"), (F.col("position") % batch_size).cast("int")
+    return place.withColumn("batch_id", batch).withColumn("slot", slot).drop("position")

@@ -29,7 +29,8 @@ from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfi
 from textscore.operators.registry import SUMMARIZER, TOPIC_SCORER, ModelVersion, resolve_version
 from textscore.operators.reports import valid_state
 from textscore.operators.summarize import config_for, summarize_table
-from textscore.operators.topics import encode_posts
+from textscore.operators.lexicon import emoji_names
+from textscore.operators.topics import TopicModelSpec, encode_posts, score_texts
 from textscore.session import cut_lineage, path_exists, rename_folder, scratch_path
 from textscore.sources.tables import ARTICLES, SUMMARY_RESULTS, read_if_written, require_schema
 
@@ -354,3 +355,37 @@ def append_new_topic_scores_job(spark: SparkSession, states: DataFrame, head_wei
         todo = todo.join(existing.select("post_id", "encoder_version"), ["post_id", "encoder_version"], "left_anti")
     scores = head_topic_scores(todo, head_weights).select("post_id", "encoder_version", *TOPIC_COLUMNS)
     return stage_then_append(scores, target_path)
+
+
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """(post_id, edited_at, text): each post's newest text; of equally new ones the smallest, nulls first."""
+    order = F.struct((-F.unix_micros("edited_at")).alias("age"), "text", "edited_at")
+    return edits.groupBy("post_id").agg(F.min(order).alias("_e")).select("post_id", "_e.edited_at", "_e.text")
+
+
+def edited_since_scored(posts: DataFrame, edits: DataFrame, scored_edits: DataFrame | None) -> DataFrame:
+    """The latest edits of known posts whose text isn't the one scored last: that of an earlier run, else the first delivery's."""
+    first = dedupe_post_deliveries(posts).select("post_id", F.col("text").alias("_last"))
+    if scored_edits is not None:
+        again = latest_edits(scored_edits).select("post_id", F.struct("text").alias("_again"))
+        last = F.when(F.col("_again").isNotNull(), F.col("_again.text")).otherwise(F.col("_last"))
+        first = first.join(again, "post_id", "left").select("post_id", last.alias("_last"))
+    changed = latest_edits(edits).join(first, "post_id").where(~F.col("text").eqNullSafe(F.col("_last")))
+    return changed.select("post_id", "edited_at", "text")
+
+
+def rescore_edited_posts_job(posts: DataFrame, edits: DataFrame, scores: DataFrame, lexicon: DataFrame, registry: DataFrame, model: TopicModelSpec, output_path: str, edits_path: str) -> DataFrame:
+    """Score edited posts again; write the scores table with their new rows to `output_path`, a new location.
+
+    The texts scored are added to `edits_path`, so that the next run knows them.
+    They are added last: a run that stops before is done again in full.
+    """
+    spark = posts.sparkSession
+    version = resolve_version(registry, TOPIC_SCORER, stage="production").version
+    todo = edited_since_scored(posts, edits, read_if_written(spark, edits_path))
+    new = score_texts(todo, "text", model, emoji_names(lexicon)).withColumn("model_version", F.lit(version))
+    new = stage(new.select("post_id", "edited_at", "text", "model_version", *TOPIC_COLUMNS))
+    kept = scores.join(new.select("post_id"), "post_id", "left_anti")
+    kept.select(scores.columns).unionByName(new.select(scores.columns)).write.mode("errorifexists").parquet(output_path)
+    new.select("post_id", "edited_at", "text").write.mode("append").parquet(edits_path)
+    return new

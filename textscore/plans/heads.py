@@ -48,9 +48,9 @@ def label_topic_scores(spark: SparkSession, root: str) -> DataFrame:
     return s.select("post_id", "encoder_version", *H.label_topic_scores("scores"))
 
 
-def head_topic_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Five named topic scores per cached encoder state, end to end."""
-    return H.head_topic_scores(_states(spark, root), _weights(spark, root))
+def head_topic_scores(spark: SparkSession, root: str, head_weights: DataFrame | None = None) -> DataFrame:
+    """Five named topic scores per cached encoder state, end to end, with the folder's head or another one."""
+    return H.head_topic_scores(_states(spark, root), head_weights or _weights(spark, root))
 
 
 def check_encoder_states(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:

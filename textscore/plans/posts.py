@@ -19,6 +19,7 @@ from textscore.operators import topics as TP
 from textscore.operators import vocab as V
 from textscore.operators.dedupe import dedupe_post_deliveries, quarantine_posts
 from textscore.operators.lexicon import emoji_names
+from textscore.operators.results import rescore_edited_posts_job
 from textscore.operators.summarize import spread_scan
 from textscore.session import cut_lineage, scratch_path
 from textscore.sources import read_table
@@ -258,13 +259,13 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def classify_post_topics(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
+def classify_post_topics(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None, head_weights: DataFrame | None = None) -> DataFrame:
     """Score every distinct post with the production topic model; write the scores table."""
     scores = TP.classify_post_topics(
         _posts(spark, root),
         read_table(spark, root, "emoji_lexicon"),
         read_table(spark, root, "registry_versions"),
-        read_table(spark, root, "head_weights"),
+        head_weights or read_table(spark, root, "head_weights"),
         tokenizer=tokenizer,
         encoder=encoder,
     )
@@ -273,6 +274,27 @@ def classify_post_topics(spark: SparkSession, root: str, output_path: str | None
     return spark.read.parquet(path)
 
 
+def rescore_edited_posts(spark: SparkSession, root: str, scores_path: str | None = None, output_path: str | None = None, edits_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
+    """Rescore posts that were edited since they were scored, and write the updated scores table.
+
+    `scores_path` is a table of `classify_post_topics` (made first if there is
+    none), `output_path` the place of the updated one, and `edits_path` a table
+    of the texts that earlier runs scored, to which this run adds its own.
+    """
+    head = read_table(spark, root, "head_weights")
+    scores = spark.read.parquet(scores_path) if scores_path else classify_post_topics(spark, root, None, tokenizer, encoder)
+    return rescore_edited_posts_job(
+        _posts(spark, root),
+        read_table(spark, root, "post_edits"),
+        scores,
+        read_table(spark, root, "emoji_lexicon"),
+        read_table(spark, root, "registry_versions"),
+        TP.topic_model(head, tokenizer, encoder),
+        output_path or scratch_path(spark, "post-topics"),
+        edits_path or scratch_path(spark, "scored-edits"),
+    )
+
+
 def classify_documents(spark: SparkSession, root: str, output_path: str | None = None, tokenizer=None, encoder=None) -> DataFrame:
     """Score the text column of the shared document table, keeping every input column."""
     docs = read_table(spark, root, "documents")

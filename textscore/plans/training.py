@@ -18,6 +18,9 @@ model and evaluated per topic by exact ROC area.
 
 A saved model holds its vocabulary, so it scores texts it has never seen:
 `load_topic_model` gives the form that `score_posts_with_own_model` takes.
+
+`train_topic_head` trains the production scorer's head in the same way, on the
+encoder's states, with another order of the examples in every epoch.
 """
 
 from __future__ import annotations
@@ -31,14 +34,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textscore.functions.lookup import lookup_table
+from textscore.functions.text import is_valid_text
 from textscore.operators import batches as B
 from textscore.operators import labels as L
 from textscore.operators import vocab as V
-from textscore.operators.head import TOPIC_COLUMNS, TOPIC_NAMES
+from textscore.operators.dedupe import dedupe_post_deliveries
+from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES, TOPIC_OUTPUTS, head_topic_scores
 from textscore.operators.metrics import exact_auc
-from textscore.operators.topics import score_posts_with_model
+from textscore.operators.registry import TOPIC_SCORER, resolve_version
+from textscore.operators.topics import encode_posts, score_posts_with_model
 from textscore.session import cut_lineage, scratch_path
 from textscore.sources import read_table
+from textscore.sources.tables import HEAD_WEIGHTS
 
 N_TOPICS = len(TOPIC_NAMES)
 HOLDOUT_MODULUS = 5
@@ -48,6 +55,10 @@ LEARNING_RATE = 0.5
 L2 = 1e-4
 BATCH_SIZE = 32
 SEED = 23
+# Training of the head on encoder states, which are wider and denser.
+HEAD_EPOCHS, HEAD_RATE, STATES_PER_SHARD = 6, 0.1, 20_000
+# The head's activation rises with its input from here on.
+RISES_FROM = -0.9
 
 
 def _features(ids: np.ndarray, mask: np.ndarray, width: int) -> np.ndarray:
@@ -66,17 +77,27 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _train_shard(width: int, model_bc, lr: float, l2: float):
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -50, 50)))
+
+
+def _encoded_features(width: int):
+    return lambda batch: _features(np.vstack(batch["input_ids"].to_numpy()), np.vstack(batch["attention_mask"].to_numpy()), width)
+
+
+def _state_features(batch: pd.DataFrame) -> np.ndarray:
+    return np.vstack(batch["state"].to_numpy()).astype(np.float64)
+
+
+def _train_shard(features, likelihood, model_bc, lr: float, l2: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         w = model_bc.value.copy()  # (N_TOPICS, width + 1), last column is the bias
         pdf = pdf.sort_values(["batch_id", "slot"])
         for _, batch in pdf.groupby("batch_id", sort=True):
-            ids = np.vstack(batch["input_ids"].to_numpy())
-            mask = np.vstack(batch["attention_mask"].to_numpy())
-            x = np.hstack([_features(ids, mask, width), np.ones((len(batch), 1))])
+            x = np.hstack([features(batch), np.ones((len(batch), 1))])
             y = np.zeros((len(batch), N_TOPICS))
             y[np.arange(len(batch)), batch["label"].to_numpy()] = 1.0
-            p = _softmax(x @ w.T)
+            p = likelihood(x @ w.T)
             grad = (p - y).T @ x / len(batch) + l2 * w
             w -= lr * grad
         flat = w.ravel()
@@ -85,22 +106,25 @@ def _train_shard(width: int, model_bc, lr: float, l2: float):
     return fit
 
 
+def mixed_model(dealt: DataFrame, w: np.ndarray, features, likelihood, lr: float, l2: float) -> np.ndarray:
+    """One round: every shard trains on its batches from `w`, and the shards' models are averaged."""
+    bc = dealt.sparkSession.sparkContext.broadcast(w)
+    parts = dealt.groupBy("_shard").applyInPandas(_train_shard(features, likelihood, bc, lr, l2), "k long, v double")
+    flat = np.zeros(w.size)
+    for r in parts.groupBy("k").agg(F.avg("v").alias("v")).collect():
+        flat[r["k"]] = r["v"]
+    bc.unpersist()
+    return flat.reshape(w.shape)
+
+
 def train_topic_classifier(batches: DataFrame, width: int, rounds: int = ROUNDS, lr: float = LEARNING_RATE, l2: float = L2) -> np.ndarray:
     """Averaged softmax-regression weights (N_TOPICS x width+1) from a batches table."""
-    spark = batches.sparkSession
     n = batches.count()
     shards = max(1, -(-n // ROWS_PER_SHARD))
     dealt = batches.withColumn("_shard", F.pmod(F.col("batch_id"), F.lit(shards)))
     w = np.zeros((N_TOPICS, width + 1))
     for _ in range(rounds):
-        bc = spark.sparkContext.broadcast(w)
-        parts = dealt.groupBy("_shard").applyInPandas(_train_shard(width, bc, lr, l2), "k long, v double")
-        avg = parts.groupBy("k").agg(F.avg("v").alias("v")).collect()
-        flat = np.zeros(w.size)
-        for r in avg:
-            flat[r["k"]] = r["v"]
-        w = flat.reshape(w.shape)
-        bc.unpersist()
+        w = mixed_model(dealt, w, _encoded_features(width), _softmax, lr, l2)
     return w
 
 
@@ -232,3 +256,50 @@ def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None
         F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
         "auc",
     )
+
+
+def fit_topic_head(examples: DataFrame, epochs: int = HEAD_EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
+    """A new topic head, as a table of the form of head_weights, from (post_id, state, label) examples.
+
+    Every epoch takes each example once, in a new order.  The weights are then
+    scaled so that no example's input to the activation falls below the range
+    in which scores rise with it.  Outputs that name no topic are zero.
+    """
+    ranked, n = B.ranked_examples(examples, seed)
+    if not n:
+        raise ValueError("there are no examples to train the head on")
+    shards = max(1, -(-n // STATES_PER_SHARD))
+    w = np.zeros((N_TOPICS, STATE_WIDTH + 1))
+    for epoch in range(epochs):
+        dealt = B.epoch_batches(ranked, n, epoch, batch_size, seed).withColumn("_shard", F.pmod(F.col("batch_id"), F.lit(shards)))
+        w = mixed_model(dealt, w, _state_features, _sigmoid, HEAD_RATE / (1 + 0.3 * epoch), L2)
+
+    bc = examples.sparkSession.sparkContext.broadcast(w)
+
+    @F.pandas_udf("double")
+    def lowest(states: pd.Series) -> pd.Series:
+        return pd.Series((np.vstack(states.to_numpy()) @ bc.value[:, :-1].T + bc.value[:, -1]).min(axis=1))
+
+    low = ranked.agg(F.min(lowest("state"))).first()[0]
+    w = w * min(1.0, RISES_FROM / min(low, RISES_FROM))
+    head = np.zeros((STATE_WIDTH, STATE_WIDTH + 1))
+    head[TOPIC_OUTPUTS] = w
+    rows = [(i, row[:-1], row[-1]) for i, row in enumerate(head.tolist())]
+    return examples.sparkSession.createDataFrame(rows, HEAD_WEIGHTS)
+
+
+def train_topic_head(spark: SparkSession, root: str, head_path: str | None = None, epochs: int = HEAD_EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED, tokenizer=None, encoder=None) -> DataFrame:
+    """Train the topic head on labelled posts, write it, and score the held-out posts with it.
+
+    Scoring jobs take the written table as their `head_weights`.
+    """
+    version = resolve_version(read_table(spark, root, "registry_versions"), TOPIC_SCORER, stage="production").version
+    labels = L.resolve_post_labels(read_table(spark, root, "post_labels")).select("post_id", "label")
+    texts = dedupe_post_deliveries(read_table(spark, root, "posts")).where(is_valid_text("text")).select("post_id", "text")
+    states = encode_posts(texts.join(labels, "post_id", "left_semi"), read_table(spark, root, "emoji_lexicon"), tokenizer, encoder)
+    examples = cut_lineage(states.join(labels, "post_id"), "head-examples")
+    path = head_path or scratch_path(spark, "topic-head")
+    fit_topic_head(examples.where(~held_out()), epochs, batch_size, seed).write.mode("errorifexists").parquet(path)
+    held = examples.where(held_out())
+    scores = head_topic_scores(held.withColumn("encoder_version", F.lit(version)), spark.read.parquet(path))
+    return held.select("post_id", "label").join(scores, "post_id").select("post_id", "label", *TOPIC_COLUMNS)

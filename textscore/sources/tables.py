@@ -37,6 +37,15 @@ ARTICLES = T.StructType(
     ]
 )
 
+POST_EDITS = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("edited_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 POST_LABELS = T.StructType(
     [
         T.StructField("post_id", T.LongType()),
@@ -107,6 +116,7 @@ DOCUMENTS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "posts": POSTS,
     "articles": ARTICLES,
+    "post_edits": POST_EDITS,
     "post_labels": POST_LABELS,
     "encoder_states": ENCODER_STATES,
     "summary_results": SUMMARY_RESULTS,
