@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textscore.functions.joins import join_with_nulls
 from textscore.functions.text import WS, is_valid_text, word_count
 from textscore.operators.dedupe import current_articles
 from textscore.operators.models import ExtractiveSummarizerSpec, GenerationConfig, summarize_column
@@ -115,9 +116,7 @@ def summarize_in_parts(df: DataFrame, keys: list[str], text: str, config: Genera
     if len(finished) == 1:
         return single
     later = reduce(DataFrame.unionByName, finished[1:])
-    same = [parts[k].eqNullSafe(later[k]) for k in keys]
-    longer = parts.where("n_parts > 1").join(later, reduce(Column.__and__, same)).select(*[parts[c] for c in parts.columns], "generated_summary")
-    return single.unionByName(longer)
+    return single.unionByName(join_with_nulls(parts.where("n_parts > 1"), later, keys))
 
 
 def summarize_sampled(articles: DataFrame, seed: int, base: GenerationConfig = DEFAULT_CONFIG, summarizer=ExtractiveSummarizerSpec) -> DataFrame:

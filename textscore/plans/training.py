@@ -33,14 +33,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textscore.functions.joins import join_with_nulls
 from textscore.functions.lookup import lookup_table
 from textscore.functions.text import is_valid_text
+from textscore.functions.time import utc_day
 from textscore.operators import batches as B
 from textscore.operators import labels as L
 from textscore.operators import vocab as V
 from textscore.operators.dedupe import dedupe_post_deliveries
+from textscore.operators.digest import summarize_groups
 from textscore.operators.head import STATE_WIDTH, TOPIC_COLUMNS, TOPIC_NAMES, TOPIC_OUTPUTS, head_topic_scores
 from textscore.operators.metrics import exact_auc
+from textscore.operators.models import ExtractiveSummarizerSpec
 from textscore.operators.registry import TOPIC_SCORER, resolve_version
 from textscore.operators.topics import encode_posts, score_posts_with_model
 from textscore.session import cut_lineage, scratch_path
@@ -200,16 +204,40 @@ def score_posts_with_own_model(spark: SparkSession, root: str, model=None, model
     five scores from 0 to 1 for each normalised text, in topic order.  Without
     one, `fit_topic_classifier` first fits and saves a model from the same tables.
     """
-    if model is None:
-        model_path = scratch_path(spark, "topic-classifier")
-        fit_and_save(spark, root, model_path)
-        model = load_topic_model(spark, model_path)
-    scored = score_posts_with_model(read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon"), model)
+    scored = score_posts_with_model(read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon"), model or _fitted_model(spark, root))
     path = output_path or scratch_path(spark, "own-topic-scores")
     scored.select("post_id", F.lit(model_name).alias("model_name"), *TOPIC_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def _fitted_model(spark: SparkSession, root: str) -> FittedTopicModel:
+    path = scratch_path(spark, "topic-classifier")
+    fit_and_save(spark, root, path)
+    return load_topic_model(spark, path)
+
+
+def digest_topics_by_day(spark: SparkSession, root: str, model=None, output_path: str | None = None, summarizer=ExtractiveSummarizerSpec) -> DataFrame:
+    """One short digest per day, language and topic of what its posts say, written as a table.
+
+    Topics come from `model`, as in `score_posts_with_own_model`; a post belongs
+    to the topic with its highest score.  Every post with text counts.
+    """
+    lexicon = read_table(spark, root, "emoji_lexicon")
+    posts = dedupe_post_deliveries(read_table(spark, root, "posts")).where(is_valid_text("text"))
+    scored = score_posts_with_model(posts, lexicon, model or _fitted_model(spark, root))
+    scores = F.array(*TOPIC_COLUMNS)
+    topic = F.element_at(F.array(*map(F.lit, TOPIC_NAMES)), F.array_position(scores, F.array_max(scores)).cast("int"))
+    rows = posts.join(scored.select("post_id", topic.alias("topic")), "post_id")
+    rows = cut_lineage(rows.select(utc_day("created_at").alias("day"), "lang", "topic", "created_at", "post_id", "text"), "posts-by-topic")
+    keys = ["day", "lang", "topic"]
+    minute = F.floor(F.unix_micros("created_at") / 60_000_000)
+    digests = summarize_groups(rows, keys, ["created_at", "post_id"], "text", minute, summarizer=summarizer)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_posts"))
+    path = output_path or scratch_path(spark, "topic-digests")
+    join_with_nulls(counts, digests, keys).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fit_and_save(spark: SparkSession, root: str, model_path: str) -> tuple[DataFrame, np.ndarray]:
     """Fit the classifier and save it with its vocabulary; returns all labelled examples and the weights."""
     posts, lex = read_table(spark, root, "posts"), read_table(spark, root, "emoji_lexicon")
