@@ -147,3 +147,34 @@ def test_url_rules(spark):
     got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_rules.filter_urls(rows, rules).collect()}
     assert got == cases
     assert url_rules.filter_urls(rows.limit(0), rules).count() == 0
+
+
+def test_encoding_equals_the_tokenizer_on_mixed_texts():
+    """Special tokens, upper case, odd white space and a memo that overflows."""
+    import random
+
+    import pyarrow as pa
+
+    from textscore.llm import subwords
+
+    tokenizer_json = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = subwords.ChunkEncoder(tokenizer_json)
+    random_ = random.Random(3)
+    pieces = ["Hello", "hello", "(world)", "l'été", "don't", "<|endoftext|>", "<|ENDOFTEXT|>", "x y", " ", "ÜBER", "über", "1,5", "a\x1cb", "日本", "…", "ﬁ", "é", "</w>"]
+    texts = [None, "", " \t"] + [random_.choice([" ", "\n", "\x0b ", "  "]).join(random_.choices(pieces, k=random_.randrange(1, 9))) for _ in range(300)]
+    for i in range(0, len(texts), 50):
+        part = pa.array(texts[i : i + 50], pa.string())
+        if i % 100:
+            encoder._forget()
+        ids, bounds = encoder.encode_array(part)
+        assert [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])] == [encoder.encode_whole(t or "") for t in texts[i : i + 50]]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    from textscore.llm.language_id import identify_languages, train_language_model
+
+    rows = [(i, t, l) for i, (t, l) in enumerate([("the cat sat", "en"), ("die Katze saß", "de")] * 5)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(0, "½ ² ③ Ⅷ"), (1, "½ cat"), (2, "12 !"), (3, None)], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(texts, model).collect()}
+    assert got == {0: "und", 1: "en", 2: "und", 3: "und"}

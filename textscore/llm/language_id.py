@@ -122,7 +122,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, lang_column:
             scorer.learn({w for ws in words for w in ws})
             langs, scores = [], []
             for found in words:
-                if not found:
+                # Numerals such as ½ pass for words, but aren't letters.
+                if not any(c.isalpha() for word in found for c in word):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

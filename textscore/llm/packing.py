@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textscore.llm.arrow import text_chunks
-from textscore.llm.subwords import chunk_encoder
+from textscore.llm.arrow import CHUNK_BYTES, text_slices
+from textscore.llm.subwords import chunk_encoder, with_end
 from textscore.session import cut_lineage
 
 ROWS_PER_SHARD = 200_000
@@ -36,15 +36,13 @@ def cut_pieces(documents: DataFrame, tokenizer_json: str, end_id: int, capacity:
 
     def encode(batches):
         encoder = chunk_encoder(tokenizer_json)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        step = 4 * capacity
-        for rows, texts in text_chunks(batches):
+        for rows in text_slices(batches, CHUNK_BYTES):
+            ids, bounds = with_end(*encoder.encode_array(rows.column("text")), end_id)
             out: list[tuple] = []
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode_all(texts)):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for doc_id, begin, end in zip(rows.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                for piece, at in enumerate(range(begin, end, capacity)):
+                    part = ids[at : min(at + capacity, end)]
+                    out.append((doc_id, piece, at - begin, len(part), zlib.crc32(part)))
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*out), types)], names)

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textscore.llm.arrow import text_chunks
-from textscore.llm.subwords import chunk_encoder
+from textscore.llm.arrow import CHUNK_BYTES, text_slices
+from textscore.llm.subwords import chunk_encoder, with_end
 from textscore.session import cut_lineage
 
 
@@ -30,12 +30,9 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
 
     def encode(batches):
         encoder = chunk_encoder(tokenizer_json)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for rows, texts in text_chunks(batches):
-            encoded = [ids + end for ids in encoder.encode_all(texts)]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(encoded), dtype="<i4"))
-            ids = pa.ListArray.from_arrays(pa.array(offsets), values)
+        for rows in text_slices(batches, CHUNK_BYTES):
+            ids, bounds = with_end(*encoder.encode_array(rows.column("text")), end_id)
+            ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), ids], ["doc_id", "text_hash", "ids"])
 
     ordered = (
@@ -88,8 +85,8 @@ def token_store_index(spark: SparkSession, path: str) -> DataFrame:
     )
     measured = cut_lineage(measured, "token-index")
     # One row per file: a small table, whatever the corpus.
-    files = measured.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = measured.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
     in_file = Window.partitionBy("file").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     placed = measured.withColumn("in_file", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))

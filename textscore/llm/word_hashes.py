@@ -42,12 +42,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A null text has no words.  Working memory follows the longest word or
     1 MB, besides a few bytes per byte of text.
     """
+    hashes, firsts, _, _ = hashed_words(texts)
+    return hashes, firsts
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_hashes`, and the bytes of all texts with the places where words start."""
     texts = texts.cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64), data, np.zeros(0, dtype=np.int64)
     word = ~_SPACE[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
@@ -67,7 +73,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             up, down = _powers(_BASE, len(values)), _powers(pow(_BASE, -1, 2**64), len(values))
         hashes[at:last] = np.add.reduceat(values * up[: len(values)], begin) * down[begin]
         at = last
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return mix(hashes), np.searchsorted(starts, bounds), data, starts
 
 
 _WEIGHTS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
