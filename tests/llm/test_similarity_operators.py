@@ -64,6 +64,22 @@ def test_join_finds_every_link(spark):
     assert jaccard_join.link_documents(rows.limit(0)).count() == 0
 
 
+def test_bitmaps_never_rule_out_a_link(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (1, 2, 63, 64, 65, 130, 1000, 1025, 5000):
+        for other in (n, n + n // 5):
+            for changed in (0, n // 20, n // 9, n):
+                pool = rng.integers(0, 2**64, n + changed + other, dtype=np.uint64)
+                a, b = pool[:n], pool[changed : changed + other]
+                bits = [jaccard_join._parities(s).tolist() for s in (a, b)]
+                rows.append((*bits, len(set(a.tolist()) ^ set(b.tolist())), changed == n > 1))
+    found = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>, differing int, apart boolean").withColumn("bits", jaccard_join._differing_bits("a", "b")).collect()
+    assert all(r.bits <= r.differing and r.bits % 2 == r.differing % 2 for r in found)
+    # Sets without common shingles are told apart.
+    assert all(9 * r.bits > r.differing for r in found if r.apart)
+
+
 def test_shingles_of_one_short_text():
     for n in range(8):
         (found,) = word_hashes.shingle_sets(pa.array([" ".join("abcdefgh"[:n])]))

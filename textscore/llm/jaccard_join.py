@@ -14,7 +14,8 @@ inverted lists are.  Sets near the boundary are filed in both ways.
 Equal sets are merged first.  A list is not expanded into all its pairs: its
 sets are compared with one leader, what links to it becomes one component, and
 only sets of different components that may still be similar are compared
-afterwards.  Every comparison uses the full sets.
+afterwards.  A bitmap of each set rules out most pairs that don't link; every
+other comparison uses the full sets.
 """
 
 from __future__ import annotations
@@ -107,10 +108,32 @@ def _keys(ordered: np.ndarray, small: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(keys), np.concatenate(positions)) if keys else (ordered[:0], np.zeros(0, int))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with about a bit for each shingle: whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    Its length is a power of two; the two halves of a bitmap, combined by XOR,
+    are the bitmap of half that length.
+    """
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).view(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _differing_bits(a: str, b: str) -> F.Column:
+    """In how many bits two bitmaps differ; the longer one is halved first."""
+    def halved(x, other):
+        half = F.size(other)
+        return F.when(F.size(x) == 2 * half, F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+
+    bits = F.zip_with(halved(a, b), halved(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def file_sets(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id (a hash of the set; null if empty), keys and positions.
+    """Per document: doc_id, n_shingles, set_id (a hash of the set; null if empty), keys, positions and parities.
 
-    Within a task only the first of equal sets carries keys.
+    Within a task only the first of equal sets carries keys and parities.
     """
     common, ranks, list_length = common_shingles(documents)
     small = small_set_limit(list_length)
@@ -118,24 +141,26 @@ def file_sets(documents: DataFrame) -> DataFrame:
     def file(batches):
         filed: set[int] = set()
         for rows in text_slices(batches):
-            columns: list[list] = [[], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for found in shingle_sets(rows.column("text"), WIDTH):
                 set_id = _set_id(found) if len(found) else None
-                keys = positions = found[:0]
+                keys = positions = parities = found[:0]
                 if len(found) and set_id not in filed:
                     if len(filed) < 200_000:
                         filed.add(set_id)
+                    parities = _parities(found)
                     if len(common):
                         at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                         rank = np.where(common[at] == found, ranks[at], 0)
                         found = found[np.argsort(rank, kind="stable")]
                     keys, positions = _keys(found, small)
-                for column, value in zip(columns, (len(found), set_id, keys.view(np.int64), positions.astype(np.int32))):
+                for column, value in zip(columns, (len(found), set_id, keys.view(np.int64), positions.astype(np.int32), parities.view(np.int64))):
                     column.append(value)
-            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["doc_id", "n_shingles", "set_id", "keys", "positions"])
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()))
+            names = ["doc_id", "n_shingles", "set_id", "keys", "positions", "parities"]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))], names)
 
-    return documents.select("doc_id", "text").mapInArrow(file, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, positions array<int>")
+    return documents.select("doc_id", "text").mapInArrow(file, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, positions array<int>, parities array<bigint>")
 
 
 def _may_link(a: str, b: str) -> F.Column:
@@ -188,11 +213,13 @@ def link_documents(documents: DataFrame) -> DataFrame:
     return placed.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _full_sets(pairs: DataFrame, documents: DataFrame, filed: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the sets in `pairs`, computed again from one document of each."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = filed.where(F.size("keys") > 0).select("set_id", "doc_id").join(wanted, "set_id", "left_semi")
-    chosen = cut_lineage(chosen.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "paired-sets")
+def _of_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of `sets` that occur in `pairs`."""
+    return sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+
+
+def _full_sets(chosen: DataFrame, documents: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the sets (set_id, doc_id) in `chosen`, computed again from their documents."""
     if chosen.count() <= BROADCAST_SETS:
         chosen = F.broadcast(chosen)
 
@@ -208,7 +235,14 @@ def _full_sets(pairs: DataFrame, documents: DataFrame, filed: DataFrame) -> Data
 
 def _similar(pairs: DataFrame, documents: DataFrame, filed: DataFrame) -> DataFrame:
     """The pairs (a, b) that link, by their full sets."""
-    sets = _full_sets(pairs, documents, filed)
+    known = _of_pairs(pairs, filed.where(F.size("keys") > 0).select("set_id", "doc_id", "n_shingles", "parities"))
+    known = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parities").alias("bits"))
+    known = cut_lineage(known, "paired-sets")
+    a, b = (known.select(F.col("set_id").alias(side), F.col("n").alias(f"_{side}n"), F.col("bits").alias(f"_{side}bits")) for side in "ab")
+    may_link = (100 + PERCENT) * _differing_bits("_abits", "_bbits") <= (100 - PERCENT) * (F.col("_an") + F.col("_bn"))
+    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(may_link).select("a", "b"), "likely-pairs")
+
+    sets = _full_sets(cut_lineage(_of_pairs(pairs, known.select("set_id", "doc_id")), "likely-sets"), documents)
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_x"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_y"))
     shared = F.size(F.array_intersect("_x", "_y"))
