@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
-WIDTH, CLASSES, WINDOW, LANES = 32, 48, 32, 64
-RATE, CLIP = 0.01, 1.0
+WIDTH, CLASSES, WINDOW, LANES = 32, 48, 32, 256
+RATE, CLIP = 0.02, 1.0
 
 
 def _sigmoid(x):
@@ -29,7 +29,7 @@ class GatedModel:
         share = np.cumsum(np.sqrt(counts)) / max(1.0, np.sqrt(counts).sum())
         cut = np.minimum((share * CLASSES).astype(int), CLASSES - 1)
         used, self.class_of = np.unique(cut, return_inverse=True)
-        self.class_of = np.append(self.class_of, len(used))
+        self.class_of = np.append(self.class_of, len(used)).astype(np.int16)
         self.first = np.searchsorted(self.class_of, np.arange(len(used) + 2))
         totals = np.append(np.bincount(self.class_of[:n], counts, len(used)), others) + 0.5
         f = np.float32
@@ -52,19 +52,21 @@ class GatedModel:
 
     def log_probs(self, h: np.ndarray, words: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each word after its state; with `grads`, also the loss's slope by state."""
-        w = self.weights
-        out, back = self._softmax(h, w["class"], w["class_bias"], self.class_of[words], grads, "class", slice(None))
-        order = np.argsort(self.class_of[words], kind="stable")
-        edges = np.searchsorted(self.class_of[words][order], np.arange(len(self.first)))
-        for c in range(len(self.first) - 2):
-            rows = order[edges[c] : edges[c + 1]]
-            if len(rows):
-                part = slice(self.first[c], self.first[c + 1])
-                more, slope = self._softmax(h[rows], w["word"][:, part], w["word_bias"][part], words[rows] - part.start, grads, "word", part)
-                out[rows] += more
-                if grads is not None:
-                    back[rows] += slope
-        return out, back
+        w, classes = self.weights, self.class_of[words]
+        # Sorted by class, so that each class works on neighbouring rows.
+        order = np.argsort(classes, kind="stable")
+        h, words, classes = h[order], words[order], classes[order]
+        out, back = self._softmax(h, w["class"], w["class_bias"], classes, grads, "class", slice(None))
+        edges = np.searchsorted(classes, np.arange(len(self.first)))
+        for c in np.flatnonzero(np.diff(edges)[: len(self.first) - 2]):
+            rows, part = slice(edges[c], edges[c + 1]), slice(self.first[c], self.first[c + 1])
+            more, slope = self._softmax(h[rows], w["word"][:, part], w["word_bias"][part], words[rows] - part.start, grads, "word", part)
+            out[rows] += more
+            if grads is not None:
+                back[rows] += slope
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return out[place], None if grads is None else back[place]
 
     @staticmethod
     def _softmax(h, weight, bias, target, grads, name, part):
@@ -88,9 +90,13 @@ class GatedModel:
         words = np.concatenate(texts) if texts else np.zeros(0, int)
         begins = np.zeros(len(words), bool)
         begins[np.cumsum([0, *map(len, texts)])[:-1]] = True
-        lanes = max(1, min(LANES, len(words) // WINDOW))
-        length = len(words) // lanes
-        words, begins = (v[: lanes * length].reshape(lanes, length) for v in (words, begins))
+        read = len(words)
+        lanes = max(1, min(LANES, read // WINDOW))
+        length = -(-read // lanes)
+        # The last rows are filled up with -1, which is neither predicted nor learnt from.
+        fill = lanes * length - read
+        words = np.pad(words, (0, fill), constant_values=-1).reshape(lanes, length)
+        begins = np.pad(begins, (0, fill)).reshape(lanes, length)
         h = np.zeros((lanes, WIDTH), np.float32)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -100,33 +106,36 @@ class GatedModel:
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 self.weights[k] -= (RATE / (1 - 0.9**n)) * mean[k] / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
-        return words.size
+        return read
 
     def _window(self, h, words, begins):
-        kept, states = [], []
+        kept = []
+        real = words.T.ravel() >= 0
+        words = np.maximum(words, 0)
         for t in range(words.shape[1]):
-            h = h * ~begins[:, t, None]
-            states.append(h)
-            h, saved = self.step(h, words[:, t])
+            h, saved = self.step(h * ~begins[:, t, None], words[:, t])
             kept.append(saved)
+        before, z, r, new, a = (np.stack(part) for part in zip(*kept))
         grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        _, slopes = self.log_probs(np.concatenate(states), words.T.ravel(), grads)
-        slopes = slopes.reshape(len(states), len(h), WIDTH)
-        dh, into = np.zeros_like(h), []
-        for t in reversed(range(len(states))):
-            before, z, r, new, a = kept[t]
-            dn = dh * (1 - z) * (1 - new * new)
-            dz, dr = dh * (before - new) * z * (1 - z), dn * a * r * (1 - r)
-            da = np.concatenate([dz, dr, dn * r], axis=1)
-            grads["h"] += before.T @ da
-            into.append(np.concatenate([dz, dr, dn], axis=1))
-            dh = (dh * z + da @ self.weights["h"].T + slopes[t]) * ~begins[:, t, None]
-        read = words.T[::-1].ravel()
-        order = np.argsort(read, kind="stable")
-        numbers, first = np.unique(read[order], return_index=True)
-        grads["x"][numbers] = np.add.reduceat(np.concatenate(into)[order], first, axis=0)
+        states, slopes = before.reshape(-1, WIDTH), np.zeros_like(before)
+        slopes.reshape(-1, WIDTH)[real] = self.log_probs(states[real], words.T.ravel()[real], grads)[1]
+        # How far a change of the state comes from the candidate and from each gate.
+        by_new = (1 - z) * (1 - new * new)
+        by_z, by_r = (before - new) * z * (1 - z), by_new * a * r * (1 - r)
+        dh, dn = np.zeros_like(h), np.empty_like(before)
+        back = np.empty((*z.shape[:2], 3 * WIDTH), h.dtype)
+        for t in reversed(range(len(kept))):
+            dn[t] = dh * by_new[t]
+            back[t] = np.concatenate([dh * by_z[t], dh * by_r[t], dn[t] * r[t]], axis=1)
+            dh = (dh * z[t] + back[t] @ self.weights["h"].T + slopes[t]) * ~begins[:, t, None]
+        grads["h"] += states.T @ back.reshape(-1, 3 * WIDTH)
+        # A word's own weights reach the candidate past the reset gate.
+        back[..., 2 * WIDTH :] = dn
+        order = np.argsort(words.T.ravel(), kind="stable")
+        numbers, first = np.unique(words.T.ravel()[order], return_index=True)
+        grads["x"][numbers] = np.add.reduceat(back.reshape(-1, 3 * WIDTH)[order], first, axis=0)
         for g in grads.values():
-            g /= words.size
+            g /= max(1, real.sum())
             np.clip(g, -CLIP, CLIP, out=g)
         return h, grads
 
