@@ -130,12 +130,26 @@ def test_leaks_with_replaced_words_are_found(spark):
         texts[20 + i] = " ".join(rng.choices(words, k=80) + item[:6])  # a short shared phrase is no leak
     texts |= {30: None, 31: "", 32: "too short"}
     rows = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], SCHEMA)
-    assert {(r.doc_id, r.item_id) for r in benchmark_overlap.find_benchmark_items(rows, bench).collect()} == {(i + k, i) for i in range(3) for k in (0, 10)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlap.find_benchmark_items(rows, bench).collect()} == {(i + k, i) for i in range(3) for k in (0, 10)} | {(32, 3)}
     kept = benchmark_overlap.drop_contaminated(rows, bench)
-    assert {r.doc_id for r in kept.collect()} == {20, 21, 22, 30, 31, 32}
+    assert {r.doc_id for r in kept.collect()} == {20, 21, 22, 30, 31}
     assert "Python" not in kept._jdf.queryExecution().toString() and "Arrow" not in kept._jdf.queryExecution().toString()
 
 
+def test_short_items_are_found_as_whole_phrases(spark):
+    rng = random.Random(6)
+    items = [rng.choices("abcdef", k=n) for n in (1, 2, 2, 3, 4, 5, 6, 7)] + [["never"], []]
+    texts = [rng.choices("abcdefgh", k=rng.choice([0, 1, 3, 7, 60, 900])) for _ in range(80)]
+    want = {(d, i, len(t)) for d, text in enumerate(texts) for i, t in enumerate(items) if t and f" {' '.join(t)} " in f" {' '.join(text)} "}
+    assert {n for _, _, n in want} >= {1, 2, 3, 4}
+    bench = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in enumerate(items)] * 2, "item_id bigint, text string")
+    rows = spark.createDataFrame([(d, ", ".join(t), 0) for d, t in enumerate(texts)] * 2, SCHEMA)
+    got = benchmark_overlap.find_benchmark_items(rows, bench)
+    assert sorted((r.doc_id, r.item_id, r.n_equal) for r in got.collect()) == sorted(want)
+    assert benchmark_overlap.find_benchmark_items(rows, bench.limit(0)).count() == 0
+    assert benchmark_overlap.find_benchmark_items(rows.limit(0), bench).count() == 0
+
+
 def test_leaks_with_many_replaced_words_are_found(spark):
     rng = random.Random(4)
     items = {n: [f"i{n}x{k}" for k in range(n)] for n in (8, 10, 13, 20, 50)}
@@ -192,6 +206,14 @@ def test_model_probabilities_sum_to_one_and_gradients_are_right():
         assert slope == pytest.approx(grads[name][at], rel=0.02)
 
 
+def test_the_last_words_of_a_slice_train_the_model():
+    texts = [np.zeros(70, int), np.array([1, 2])]
+    model, without = (GatedModel(np.array([50, 30, 9]), 12) for _ in range(2))
+    assert model.train(texts) == 72 and without.train(texts[:1]) == 70
+    # Word 2 is the very last; where it is read, its score must rise.
+    assert model.score([np.array([1, 2])]) > without.score([np.array([1, 2])])
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark, medium):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     rows = text_likelihood.score_texts(documents, F.col("doc_id") % 5 == 1).collect()
