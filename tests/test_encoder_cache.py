@@ -56,3 +56,9 @@ def test_largest_difference_names_its_topic(spark):
     )
     (row,) = compare_score_sources(live, cached).collect()
     assert (row.post_id, row.model_version, row.topic, round(row.max_abs_diff, 9), row.cached_politics) == (1, 1, "Politics", 0.1, 0.6)
+
+
+def test_new_states_are_written_only_once(spark, small):
+    path = scratch_path(spark, "cache")
+    new = H.fill_encoder_cache(spark, small, path)
+    assert new.count() > 0 and all(path in file for file in new.inputFiles())
