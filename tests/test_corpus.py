@@ -83,3 +83,11 @@ def test_documents_are_not_shuffled_to_find_new_ones(spark, small, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert stored.count() > 0
+
+
+def test_a_feed_table_may_be_a_folder_of_files(spark, small):
+    folder, corpus = tempfile.mkdtemp(prefix="tables-"), scratch_path(spark, "corpus")
+    articles = read_table(spark, small, "articles")
+    articles.repartition(3).write.parquet(f"{folder}/articles.parquet")
+    C.refresh_corpus(spark, folder, corpus)
+    assert same_rows(C.read_corpus_table(spark, corpus), latest_article_versions(articles.where(is_valid_text("document"))))

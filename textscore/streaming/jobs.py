@@ -56,13 +56,16 @@ STATE_SETTINGS = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """A file feed as a stream: every new file in `folder` (matching `file_glob`) is read once."""
+    """A file feed as a stream: every new file in `folder` is read once.
+
+    With `file_glob`, only what has a matching name is read: a file, or all
+    files of a folder, as tables are stored in either form.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # In braces even a plain name is a pattern; Spark accepts no single file otherwise.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 class FirstDelivery(StatefulProcessor):
