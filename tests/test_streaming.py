@@ -201,3 +201,19 @@ def test_earliest_rows_break_ties_like_the_batch_job(spark):
     expected = {tuple(r) for r in dedupe_post_deliveries(spark.createDataFrame(rows, POSTS)).collect()}
     got = S.jobs.earliest_rows(pd.DataFrame(rows, columns=POST_COLUMNS))
     assert {tuple(None if pd.isna(x) else x for x in r) for r in got.itertuples(index=False)} == expected
+
+
+def _tables_in_folders(spark, root, *names):
+    """The tables, each as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in names:
+        read_table(spark, root, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_article_stream_reads_a_table_of_several_files(spark, small):
+    from textscore.plans import articles as A
+
+    folder = _tables_in_folders(spark, small, "articles", "registry_versions")
+    one, several = (A.stream_article_summaries(spark, root).drop("ingested_at") for root in (small, folder))
+    assert several.count() == one.count() > 0 == several.exceptAll(one).count()
