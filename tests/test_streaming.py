@@ -217,3 +217,11 @@ def test_article_stream_reads_a_table_of_several_files(spark, small):
     folder = _tables_in_folders(spark, small, "articles", "registry_versions")
     one, several = (A.stream_article_summaries(spark, root).drop("ingested_at") for root in (small, folder))
     assert several.count() == one.count() > 0 == several.exceptAll(one).count()
+
+
+def test_post_dedupe_reads_a_table_of_several_files(spark, small):
+    from textscore.plans import posts as P
+
+    folder = _tables_in_folders(spark, small, "posts")
+    out, expected = P.stream_dedupe_posts(spark, folder), P.dedupe_post_deliveries_job(spark, small)
+    assert out.count() == expected.count() > 0 == out.exceptAll(expected).count()

@@ -81,8 +81,9 @@ class FirstDelivery(StatefulProcessor):
     def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
         """One row per post of this group of posts that has no marker yet."""
         first = earliest_rows(pd.concat(list(rows), ignore_index=True))
-        fresh = [not self.seen.containsKey((post_id,)) for post_id in first["post_id"].tolist()]
-        first = first[fresh]
+        # Each question about the state is a trip to the JVM: a group without any marker needs one in all.
+        if self.seen.exists():
+            first = first[[not self.seen.containsKey((post_id,)) for post_id in first["post_id"].tolist()]]
         for post_id in first["post_id"].tolist():
             self.seen.updateValue((post_id,), (True,))
         if len(first):
