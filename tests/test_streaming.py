@@ -225,3 +225,11 @@ def test_post_dedupe_reads_a_table_of_several_files(spark, small):
     folder = _tables_in_folders(spark, small, "posts")
     out, expected = P.stream_dedupe_posts(spark, folder), P.dedupe_post_deliveries_job(spark, small)
     assert out.count() == expected.count() > 0 == out.exceptAll(expected).count()
+
+
+def test_post_scoring_reads_a_table_of_several_files(spark, small):
+    from textscore.plans import posts as P
+
+    folder = _tables_in_folders(spark, small, "posts", "emoji_lexicon", "registry_versions", "head_weights")
+    out, expected = P.stream_post_topics(spark, folder).drop("received_at"), P.classify_post_topics(spark, small)
+    assert out.count() == expected.count() > 0 == out.exceptAll(expected).count()
