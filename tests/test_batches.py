@@ -53,3 +53,13 @@ def test_every_epoch_is_a_new_order_of_all_examples(spark):
     assert max(len(a & b) for i, a in enumerate(pairs) for b in pairs[:i]) < 12
     again = epoch_batches(ranked.repartition(3), n, 2, 32, 4).toPandas().set_index("post_id")
     assert (again.batch_id * 32 + again.slot).sort_index().tolist() == orders[:, 2].tolist()
+
+
+def test_shards_are_small_and_stay_where_they_lie(spark):
+    from textscore.operators.batches import ranked_examples
+
+    ranked, n = ranked_examples(spark.range(5000).withColumnRenamed("id", "post_id"), seed=4, rows_per_shard=500)
+    sizes = ranked.groupBy("shard").count()
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert n == 5000 and sizes.count() == 10 and max(r["count"] for r in sizes.collect()) < 700
+    assert sorted(r.position for r in ranked.collect()) == list(range(5000))

@@ -18,10 +18,12 @@ for all epochs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textscore.session import cut_lineage
+from textscore.session import cut_lineage, scratch_path
 
 # Target number of examples per bucket; the bucket count follows from it.
 ROWS_PER_BUCKET = 1_000_000
@@ -42,6 +44,15 @@ def shuffle_batches(examples: DataFrame, batch_size: int = 1, seed: int = 0, key
     examples = cut_lineage(examples, "examples")
     if buckets is None:
         buckets = max(1, -(-examples.count() // ROWS_PER_BUCKET))
+    placed = _with_positions(examples, buckets, seed, key)
+    out = placed.withColumn("batch_id", F.floor(F.col("_pos") / batch_size).cast("bigint")).withColumn(
+        "slot", (F.col("_pos") % batch_size).cast("int")
+    )
+    return out.drop("_b", "_pos")
+
+
+def _with_positions(examples: DataFrame, buckets: int, seed: int, key: str) -> DataFrame:
+    """All columns of `examples` plus each row's bucket `_b` and its position `_pos` in the shuffled order; buckets lie whole in their partitions."""
     h = shuffle_key(seed, key)
     bucket = F.least(
         F.floor((h.cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64) * F.lit(buckets)).cast("int"),
@@ -54,12 +65,9 @@ def shuffle_batches(examples: DataFrame, batch_size: int = 1, seed: int = 0, key
         "_b", (F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, subset=["_off"])
     within = Window.partitionBy("_b").orderBy("_h", key)
-    ranked = tagged.withColumn("_r", F.row_number().over(within) - 1)
+    ranked = tagged.repartition(buckets, "_b").withColumn("_r", F.row_number().over(within) - 1)
     placed = ranked.join(F.broadcast(offsets), "_b").withColumn("_pos", F.col("_off") + F.col("_r"))
-    out = placed.withColumn("batch_id", F.floor(F.col("_pos") / batch_size).cast("bigint")).withColumn(
-        "slot", (F.col("_pos") % batch_size).cast("int")
-    )
-    return out.drop("_h", "_b", "_r", "_off", "_pos")
+    return placed.drop("_h", "_r", "_off")
 
 
 # Rounds after which positions are mixed well.
@@ -84,11 +92,20 @@ def permuted_position(position: Column | str, n: int, seed: int, epoch: Column |
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step)
 
 
-def ranked_examples(examples: DataFrame, seed: int, key: str = "post_id") -> tuple[DataFrame, int]:
-    """All columns of `examples` with a shuffled `position` from 0, written once for all epochs, and their number."""
-    ranked = shuffle_batches(examples, 1, seed, key).withColumnRenamed("batch_id", "position").drop("slot")
-    ranked = cut_lineage(ranked, "ranked-examples")
-    return ranked, ranked.count()
+def ranked_examples(examples: DataFrame, seed: int, key: str = "post_id", rows_per_shard: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+    """All columns of a stored table with a shuffled `position` from 0 and a `shard`, and the number of rows.
+
+    Shards are random parts of about `rows_per_shard` rows.  The result is a
+    table bucketed by shard: every epoch reads its shards where they lie, and
+    wide examples are shuffled once, not once an epoch.
+    """
+    n = examples.count()
+    shards = max(1, -(-n // rows_per_shard))
+    ranked = _with_positions(examples, shards, seed, key).withColumnsRenamed({"_b": "shard", "_pos": "position"})
+    path = scratch_path(examples.sparkSession, "ranked-examples")
+    name = f"ranked_examples_{uuid.uuid4().hex[:16]}"
+    ranked.write.format("parquet").bucketBy(shards, "shard").option("path", path).saveAsTable(name)
+    return examples.sparkSession.table(name), n
 
 
 def epoch_batches(ranked: DataFrame, n: int, epoch: Column | int, batch_size: int, seed: int) -> DataFrame:

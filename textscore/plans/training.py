@@ -93,11 +93,12 @@ def _state_features(batch: pd.DataFrame) -> np.ndarray:
     return np.vstack(batch["state"].to_numpy()).astype(np.float64)
 
 
-def _train_shard(features, likelihood, model_bc, lr: float, l2: float):
+def _train_shard(features, likelihood, model_bc, lr: float, l2: float, batch_size: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         w = model_bc.value.copy()  # (N_TOPICS, width + 1), last column is the bias
         pdf = pdf.sort_values(["batch_id", "slot"])
-        for _, batch in pdf.groupby("batch_id", sort=True):
+        for start in range(0, len(pdf), batch_size):
+            batch = pdf.iloc[start : start + batch_size]
             x = np.hstack([features(batch), np.ones((len(batch), 1))])
             y = np.zeros((len(batch), N_TOPICS))
             y[np.arange(len(batch)), batch["label"].to_numpy()] = 1.0
@@ -110,10 +111,10 @@ def _train_shard(features, likelihood, model_bc, lr: float, l2: float):
     return fit
 
 
-def mixed_model(dealt: DataFrame, w: np.ndarray, features, likelihood, lr: float, l2: float) -> np.ndarray:
-    """One round: every shard trains on its batches from `w`, and the shards' models are averaged."""
+def mixed_model(dealt: DataFrame, w: np.ndarray, features, likelihood, lr: float, l2: float, batch_size: int = BATCH_SIZE) -> np.ndarray:
+    """One round: every shard trains on its rows from `w`, in order and `batch_size` at a time, and the shards' models are averaged."""
     bc = dealt.sparkSession.sparkContext.broadcast(w)
-    parts = dealt.groupBy("_shard").applyInPandas(_train_shard(features, likelihood, bc, lr, l2), "k long, v double")
+    parts = dealt.groupBy("shard").applyInPandas(_train_shard(features, likelihood, bc, lr, l2, batch_size), "k long, v double")
     flat = np.zeros(w.size)
     for r in parts.groupBy("k").agg(F.avg("v").alias("v")).collect():
         flat[r["k"]] = r["v"]
@@ -125,7 +126,7 @@ def train_topic_classifier(batches: DataFrame, width: int, rounds: int = ROUNDS,
     """Averaged softmax-regression weights (N_TOPICS x width+1) from a batches table."""
     n = batches.count()
     shards = max(1, -(-n // ROWS_PER_SHARD))
-    dealt = batches.withColumn("_shard", F.pmod(F.col("batch_id"), F.lit(shards)))
+    dealt = batches.withColumn("shard", F.pmod(F.col("batch_id"), F.lit(shards)))
     w = np.zeros((N_TOPICS, width + 1))
     for _ in range(rounds):
         w = mixed_model(dealt, w, _encoded_features(width), _softmax, lr, l2)
@@ -289,18 +290,18 @@ def fit_topic_classifier(spark: SparkSession, root: str, model_path: str | None
 def fit_topic_head(examples: DataFrame, epochs: int = HEAD_EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
     """A new topic head, as a table of the form of head_weights, from (post_id, state, label) examples.
 
-    Every epoch takes each example once, in a new order.  The weights are then
+    `examples` is a stored table: it is read several times.  Every epoch takes
+    each example once, in a new order within its shard.  The weights are then
     scaled so that no example's input to the activation falls below the range
     in which scores rise with it.  Outputs that name no topic are zero.
     """
-    ranked, n = B.ranked_examples(examples, seed)
+    ranked, n = B.ranked_examples(examples, seed, rows_per_shard=STATES_PER_SHARD)
     if not n:
         raise ValueError("there are no examples to train the head on")
-    shards = max(1, -(-n // STATES_PER_SHARD))
     w = np.zeros((N_TOPICS, STATE_WIDTH + 1))
     for epoch in range(epochs):
-        dealt = B.epoch_batches(ranked, n, epoch, batch_size, seed).withColumn("_shard", F.pmod(F.col("batch_id"), F.lit(shards)))
-        w = mixed_model(dealt, w, _state_features, _sigmoid, HEAD_RATE / (1 + 0.3 * epoch), L2)
+        dealt = B.epoch_batches(ranked, n, epoch, batch_size, seed)
+        w = mixed_model(dealt, w, _state_features, _sigmoid, HEAD_RATE / (1 + 0.3 * epoch), L2, batch_size)
 
     bc = examples.sparkSession.sparkContext.broadcast(w)
 
