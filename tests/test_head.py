@@ -86,3 +86,20 @@ def test_projection_size_check(spark):
             H.load_head_matrix(df)
     finally:
         H.MAX_HEAD_ELEMENTS = H_LIMIT
+
+
+def test_projection_takes_little_more_memory_than_its_result():
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    rng = np.random.default_rng(1)
+    head = rng.standard_normal((768, 768)), rng.standard_normal(768)
+    states = pa.array(list(rng.standard_normal((8000, 768)).astype(np.float32)), pa.list_(pa.float32()))
+    project = H.project_udf(H.HeadSpec("a head made up for this test", SimpleNamespace(value=head))).func
+    tracemalloc.start()
+    out = project(states)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(out) == 8000 and peak < 1.5 * out.nbytes

@@ -2,10 +2,11 @@
 
 score[i] = sigmoid(gelu(tanh(bias[i] + sum_j weights[i][j] * state[j])))
 
-The 768 x 768 projection is a matrix product, done in NumPy inside an
-Arrow-batched pandas UDF against weights broadcast once per executor (the
-weight table's size is checked before it is collected).  The element-wise
-activations are plain Spark higher-order functions and stay in the JVM.
+The 768 x 768 projection is a matrix product, done in NumPy inside an Arrow
+UDF against weights broadcast once per executor (the weight table's size is
+checked before it is collected).  The element-wise activations are Arrow UDFs
+too: Spark runs the steps of one row after each other in the same Python
+worker, on whole arrays and a slice at a time.
 
 Only five of the head's outputs are ever named as topics, so the end-to-end
 scorer projects onto those five rows alone instead of all 768.
@@ -14,11 +15,11 @@ scorer projects onto those five rows alone instead of all 768.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,9 @@ TOPIC_LABELS = ["Technology", "Environment", "Politics", "Entertainment", "Envir
 # Largest weight matrix (in elements) that is collected and broadcast.
 MAX_HEAD_ELEMENTS = 16 * 1024 * 1024
 
+# States projected, and array elements activated, at once.
+CHUNK_ROWS, CHUNK_VALUES = 512, 1 << 16
+
 
 def column_name(label: str) -> str:
     """'Health & Wellness' -> 'health_wellness': lower case, blanks and '&' folded to one '_'."""
@@ -106,36 +110,37 @@ def broadcast_head(head_weights: DataFrame, rows: list[int] | None = None) -> He
     return HeadSpec(token=uuid.uuid4().hex, broadcast=sc.broadcast((w, b)))
 
 
-def valid_matrix(states: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
+def list_array(values: pa.Array, lengths: np.ndarray, present: np.ndarray) -> pa.Array:
+    """An array column from the elements of all its rows; rows that aren't `present` are null."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~present))
+
+
+def valid_matrix(states: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of valid states (not null, `width` finite elements) and their mask."""
-    present = states.notna().to_numpy()
-    lengths = np.zeros(len(states), dtype=np.int64)
-    lengths[present] = states[present].map(len).to_numpy()
-    right = present & (lengths == width)
-    if not right.any():
-        return np.zeros((0, width)), right
+    right = pc.fill_null(pc.equal(pc.list_value_length(states), width), False)
     # Null elements become NaN here and fail the finiteness test with them.
-    mat = np.vstack(states[right].to_numpy()).astype(np.float64)
+    mat = states.filter(right).flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)
     finite = np.isfinite(mat).all(axis=1)
-    ok = right.copy()
-    ok[np.flatnonzero(right)[~finite]] = False
+    ok = right.to_numpy(zero_copy_only=False).copy()
+    ok[np.flatnonzero(ok)[~finite]] = False
     return mat[finite], ok
 
 
 def project_udf(spec: HeadSpec, width: int = STATE_WIDTH):
     """state ARRAY<FLOAT> -> bias + W @ state as ARRAY<DOUBLE>; invalid states give null."""
 
-    def fn(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def fn(states: pa.Array) -> pa.Array:
         w, b = load_cached(spec)
-        for states in batches:
-            mat, ok = valid_matrix(states, width)
-            projected = mat @ w.T + b
-            out = np.empty(len(states), dtype=object)
-            out[:] = None
-            out[np.flatnonzero(ok)] = list(projected)
-            yield pd.Series(out)
+        out, valid, n = np.empty((len(states), len(b))), np.zeros(len(states), bool), 0
+        for start in range(0, len(states), CHUNK_ROWS):
+            mat, ok = valid_matrix(states.slice(start, CHUNK_ROWS), width)
+            out[n : n + len(mat)] = mat @ w.T + b
+            valid[start : start + len(ok)] = ok
+            n += len(mat)
+        return list_array(pa.array(out[:n].ravel()), valid * len(b), valid)
 
-    return F.pandas_udf(fn, T.ArrayType(T.DoubleType())).asNondeterministic()
+    return F.arrow_udf(fn, T.ArrayType(T.DoubleType()))
 
 
 def dense_projection(states: DataFrame, head_weights: DataFrame, rows: list[int] | None = None) -> DataFrame:
@@ -154,42 +159,62 @@ _SQRT2 = float(np.sqrt(2.0))
 _TWO_OVER_SQRT_PI = float(2.0 / np.sqrt(np.pi))
 
 
-def _erf_small(z: Column) -> Column:
-    """erf for |z| <= 1 as a Spark expression (Horner form of the series)."""
+def _erf_small(z: np.ndarray) -> np.ndarray:
+    """erf for |z| <= 1 (Horner form of the series)."""
     z2 = z * z
-    coeffs = []
+    acc = np.zeros_like(z)
     fact = 1.0
+    coeffs = []
     for n in range(_ERF_TERMS):
         if n > 0:
             fact *= n
         coeffs.append((-1) ** n / (fact * (2 * n + 1)))
-    acc = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        acc = acc * z2 + F.lit(c)
-    return F.lit(_TWO_OVER_SQRT_PI) * z * acc
+    for c in reversed(coeffs):
+        acc = acc * z2 + c
+    return _TWO_OVER_SQRT_PI * z * acc
+
+
+def tanh_gelu_values(x: np.ndarray) -> np.ndarray:
+    """gelu(tanh(x)) with exact (erf) GELU."""
+    t = np.tanh(x)
+    return 0.5 * t * (1.0 + _erf_small(t / _SQRT2))
+
+
+def sigmoid_values(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x))."""
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def head_scores_np(projected: np.ndarray) -> np.ndarray:
+    """sigmoid(gelu(tanh(x))), for scorers that run the whole head inside a UDF."""
+    return sigmoid_values(tanh_gelu_values(projected))
 
 
-def tanh_gelu_value(x: Column) -> Column:
-    """gelu(tanh(x)) with exact (erf) GELU, as a Spark expression."""
-    t = F.tanh(x)
-    return F.lit(0.5) * t * (F.lit(1.0) + _erf_small(t / F.lit(_SQRT2)))
+def for_each_element(function):
+    """A UDF applying a NumPy function to every element of an array column; nulls stay null."""
 
+    def fn(arrays: pa.Array) -> pa.Array:
+        flat = arrays.flatten()
+        values = flat.to_numpy(zero_copy_only=False)
+        out = np.empty(len(values))
+        for start in range(0, len(values), CHUNK_VALUES):
+            part = slice(start, start + CHUNK_VALUES)
+            out[part] = function(values[part])
+        nulls = flat.is_null().to_numpy(zero_copy_only=False) if flat.null_count else None
+        lengths = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        return list_array(pa.array(out, mask=nulls), lengths, arrays.is_valid().to_numpy(zero_copy_only=False))
 
-def sigmoid_value(x: Column) -> Column:
-    """1 / (1 + exp(-x)) as a Spark expression."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+    return F.arrow_udf(fn, T.ArrayType(T.DoubleType()))
 
 
 def tanh_gelu(projected: Column | str) -> Column:
     """gelu(tanh(x)) for every element of an array column."""
-    c = F.col(projected) if isinstance(projected, str) else projected
-    return F.transform(c, tanh_gelu_value)
+    return for_each_element(tanh_gelu_values)(projected)
 
 
 def sigmoid_scores(activated: Column | str) -> Column:
     """The sigmoid of every element of an array column."""
-    c = F.col(activated) if isinstance(activated, str) else activated
-    return F.transform(c, sigmoid_value)
+    return for_each_element(sigmoid_values)(activated)
 
 
 def label_topic_scores(scores: Column | str, positions: list[int] | None = None) -> list[Column]:
@@ -202,31 +227,9 @@ def label_topic_scores(scores: Column | str, positions: list[int] | None = None)
 def head_topic_scores(states: DataFrame, head_weights: DataFrame) -> DataFrame:
     """Five named topic scores per (post_id, encoder_version); invalid states give nulls.
 
-    Projects only onto the five named output rows; activations run in the JVM.
+    Projects only onto the five named output rows.
     """
-    spec = broadcast_head(head_weights, TOPIC_OUTPUTS)
-    projected = states.select("post_id", "encoder_version", project_udf(spec)(F.col("state")).alias("p"))
-    scored = projected.select("post_id", "encoder_version", sigmoid_scores(tanh_gelu("p")).alias("s"))
+    # Nondeterministic, so that a filter on the scores doesn't compute them twice.
+    project = project_udf(broadcast_head(head_weights, TOPIC_OUTPUTS)).asNondeterministic()
+    scored = states.select("post_id", "encoder_version", sigmoid_scores(tanh_gelu(project("state"))).alias("s"))
     return scored.select("post_id", "encoder_version", *label_topic_scores("s", list(range(len(TOPIC_COLUMNS)))))
-
-
-# Same activation in NumPy, for scorers that run the head inside a UDF.
-def _erf_small_np(z: np.ndarray) -> np.ndarray:
-    z2 = z * z
-    acc = np.zeros_like(z)
-    fact = 1.0
-    coeffs = []
-    for n in range(_ERF_TERMS):
-        if n > 0:
-            fact *= n
-        coeffs.append((-1) ** n / (fact * (2 * n + 1)))
-    for c in reversed(coeffs):
-        acc = acc * z2 + c
-    return _TWO_OVER_SQRT_PI * z * acc
-
-
-def head_scores_np(projected: np.ndarray) -> np.ndarray:
-    """sigmoid(gelu(tanh(x))) in NumPy, for scorers that run the head inside a UDF."""
-    t = np.tanh(projected)
-    g = 0.5 * t * (1.0 + _erf_small_np(t / _SQRT2))
-    return 1.0 / (1.0 + np.exp(-g))
