@@ -103,3 +103,14 @@ def test_projection_takes_little_more_memory_than_its_result():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(out) == 8000 and peak < 1.5 * out.nbytes
+
+
+def test_activations_run_in_the_worker_of_the_projection(spark, small):
+    for job in (HP.tanh_gelu,):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1 and "lambda" not in plan
+
+
+def test_activations_keep_nulls(spark):
+    df = spark.createDataFrame([([0.0, None],), (None,), ([],)], "x array<double>")
+    assert [r.s for r in df.select(H.sigmoid_scores(H.tanh_gelu("x")).alias("s")).collect()] == [[0.5, None], None, []]
