@@ -46,13 +46,15 @@ def post_token_arrays(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def token_frequencies(tokens: DataFrame) -> DataFrame:
-    """(lang, token, n, n_posts) from (post_id, lang, tokens).
+    """(lang, token, n, n_posts) from (post_id, lang, tokens), one row per post.
 
-    Counts per post first, where deduplicated posts already lie together, then
-    per language.
+    A post's tokens are sorted, so that each one's first occurrence is known
+    within the row, and a task only holds the counts of its distinct tokens.
     """
-    per_post = tokens.select("post_id", "lang", F.explode("tokens").alias("token")).groupBy("post_id", "lang", "token").count()
-    return per_post.groupBy("lang", "token").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("n_posts"))
+    ordered = tokens.select("lang", F.array_sort("tokens").alias("_t"))
+    marked = F.transform("_t", lambda t, i: F.struct(t.alias("token"), ((i == 0) | ~t.eqNullSafe(F.get("_t", i - 1))).alias("first")))
+    each = ordered.select("lang", F.inline(marked))
+    return each.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("n_posts"))
 
 
 def build_vocabulary(tokens: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
