@@ -106,7 +106,7 @@ def test_projection_takes_little_more_memory_than_its_result():
 
 
 def test_activations_run_in_the_worker_of_the_projection(spark, small):
-    for job in (HP.tanh_gelu, HP.label_topic_scores):
+    for job in (HP.tanh_gelu, HP.sigmoid_scores, HP.label_topic_scores):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1 and "lambda" not in plan
 
