@@ -114,3 +114,13 @@ def test_activations_run_in_the_worker_of_the_projection(spark, small):
 def test_activations_keep_nulls(spark):
     df = spark.createDataFrame([([0.0, None],), (None,), ([],)], "x array<double>")
     assert [r.s for r in df.select(H.sigmoid_scores(H.tanh_gelu("x")).alias("s")).collect()] == [[0.5, None], None, []]
+
+
+def test_projection_gets_few_states_at_once(spark, small):
+    import pyarrow as pa
+
+    states = spark.range(0, 5000, 1, 1).select(F.col("id").alias("post_id"), F.lit(1).alias("encoder_version"), F.array_repeat(F.lit(0.5).cast("float"), 768).alias("state"))
+    H.dense_projection(states, read_table(spark, small, "head_weights"))
+    batch = F.arrow_udf(lambda s: pa.array([len(s)] * len(s), pa.int32()), "int")
+    # What a worker writes for a batch, 768 doubles a state, fits a socket's 4 MB.
+    assert 0 < states.select(batch("state").alias("n")).agg(F.max("n")).first()[0] * 768 * 8 < 4 << 20

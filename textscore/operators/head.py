@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textscore.operators.models import load_cached
+from textscore.session import limit_batches
 
 STATE_WIDTH = 768
 
@@ -146,6 +147,7 @@ def project_udf(spec: HeadSpec, width: int = STATE_WIDTH):
 def dense_projection(states: DataFrame, head_weights: DataFrame, rows: list[int] | None = None) -> DataFrame:
     """(post_id, encoder_version, projected): the head's linear layer on every cached state."""
     spec = broadcast_head(head_weights, rows)
+    limit_batches(states.sparkSession)
     return states.select("post_id", "encoder_version", project_udf(spec)(F.col("state")).alias("projected"))
 
 

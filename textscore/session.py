@@ -19,6 +19,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Of wide rows, as many as give a Python worker less to write than a socket holds (4 MB by default).
+BATCH_BYTES = 1_500_000
+
 
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "textscore") -> SparkSession:
     """A session with the settings the jobs are written for (returns the active one if it exists)."""
@@ -66,6 +70,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of `BATCH_BYTES`, unless the session has a limit of its own.
+
+    By default a batch has 10,000 rows, however wide.  A worker that writes tens
+    of MB at once reads nothing meanwhile; its input piles up until the connection
+    stalls, and the task never ends.  The setting stays, as results are computed
+    later.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, in any file system that Spark reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
