@@ -6,6 +6,7 @@ import os
 import random
 import string
 import tempfile
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -214,6 +215,25 @@ def test_the_last_words_of_a_slice_train_the_model():
     assert model.score([np.array([1, 2])]) > without.score([np.array([1, 2])])
 
 
+def test_scoring_takes_no_more_memory_for_more_texts():
+    model = GatedModel(np.arange(2000, 0, -1), 12)
+    texts = [np.arange(i, i + 40) % 2001 for i in range(8000)]
+    tracemalloc.start()
+    scores = model.score(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+    assert scores[[5, 7000]] == pytest.approx([model.score([texts[i]])[0] for i in (5, 7000)], rel=1e-5)
+
+
+def test_model_probabilities_with_large_weights():
+    model = GatedModel(np.array([50, 30, 9, 5, 2]), 12)
+    for name in ("class", "word"):
+        model.weights[name] += np.float32(200) * np.arange(len(model.weights[name]), dtype=np.float32)[:, None]
+    found = model.log_probs(np.ones((6, 32), np.float32), np.arange(6))[0]
+    assert np.isfinite(found).all() and np.exp(found).sum() == pytest.approx(1)
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark, medium):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     rows = text_likelihood.score_texts(documents, F.col("doc_id") % 5 == 1).collect()

@@ -13,10 +13,12 @@ import numpy as np
 
 WIDTH, CLASSES, WINDOW, LANES = 32, 48, 32, 256
 RATE, CLIP = 0.02, 1.0
-
-
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-x))
+# Weights updated, states compared with all classes, and texts scored at once: few enough to stay in the processor's cache.
+BLOCK, ROWS, SCORED = 1 << 14, 1024, 512
+# Exponentials of numbers up to this one can be summed and multiplied in single precision.
+SAFE = 40
+# Rows of a word seen more often are summed by themselves.
+OFTEN = 12
 
 
 class GatedModel:
@@ -36,54 +38,71 @@ class GatedModel:
         self.weights = {
             "x": (rng.standard_normal((n + 1, 3 * WIDTH)) * 0.1).astype(f),
             "h": (rng.standard_normal((WIDTH, 3 * WIDTH)) / np.sqrt(WIDTH)).astype(f),
-            "class": np.zeros((WIDTH, len(totals)), f),
+            "class": np.zeros((len(totals), WIDTH), f),
             "class_bias": np.log(totals / totals.sum()).astype(f),
-            "word": np.zeros((WIDTH, n), f),
+            "word": np.zeros((n, WIDTH), f),
             "word_bias": np.log(counts + 0.5).astype(f),
         }
 
     def step(self, h: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one word in every row, and what the way back needs."""
-        g, a = self.weights["x"][words], h @ self.weights["h"]
-        gates = _sigmoid(g[:, : 2 * WIDTH] + a[:, : 2 * WIDTH])
+        g, weight = self.weights["x"].take(words, axis=0), self.weights["h"]
+        gates, a = h @ weight[:, : 2 * WIDTH], h @ weight[:, 2 * WIDTH :]
+        gates += g[:, : 2 * WIDTH]
+        # The sigmoid, by way of tanh.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         z, r = gates[:, :WIDTH], gates[:, WIDTH:]
-        new = np.tanh(g[:, 2 * WIDTH :] + r * a[:, 2 * WIDTH :])
-        return new + z * (h - new), (h, z, r, new, a[:, 2 * WIDTH :])
+        new = r * a
+        new += g[:, 2 * WIDTH :]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, (h, z, r, new, a)
 
     def log_probs(self, h: np.ndarray, words: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log-probability of each word after its state; with `grads`, also the loss's slope by state."""
+        """Natural log-probability of each word after its state; with `grads`, also the mean loss's slope by state."""
         w, classes = self.weights, self.class_of[words]
         # Sorted by class, so that each class works on neighbouring rows.
         order = np.argsort(classes, kind="stable")
-        h, words, classes = h[order], words[order], classes[order]
-        out, back = self._softmax(h, w["class"], w["class_bias"], classes, grads, "class", slice(None))
-        edges = np.searchsorted(classes, np.arange(len(self.first)))
-        for c in np.flatnonzero(np.diff(edges)[: len(self.first) - 2]):
-            rows, part = slice(edges[c], edges[c + 1]), slice(self.first[c], self.first[c + 1])
-            more, slope = self._softmax(h[rows], w["word"][:, part], w["word_bias"][part], words[rows] - part.start, grads, "word", part)
-            out[rows] += more
-            if grads is not None:
-                back[rows] += slope
+        h, words, classes = h.take(order, axis=0), words[order], classes[order]
+        out, back = np.zeros(len(h)), None if grads is None else np.zeros_like(h)
+
+        def predict(name, choices):
+            weight, bias = w[name], w[f"{name}_bias"]
+            across = np.ascontiguousarray(weight.T)
+            # States lie between -1 and 1, which bounds the scores.
+            safe = (np.abs(across).sum(axis=0) + np.abs(bias)).max(initial=0) < SAFE
+            for rows, part, target in choices:
+                some = h[rows]
+                scores = some @ across[:, part]
+                scores += bias[part]
+                if not safe:
+                    scores -= scores.max(axis=1, keepdims=True)
+                at = np.arange(len(some)), target
+                picked = scores[at]
+                np.exp(scores, out=scores)
+                total = scores @ np.ones(scores.shape[1], scores.dtype)
+                out[rows] += picked - np.log(total)
+                if grads is not None:
+                    # The narrow factors are divided by the totals, not the scores.
+                    scores[at] -= total
+                    share = 1 / (total * len(h))
+                    grads[name][part] += scores.T @ (some * share[:, None])
+                    grads[f"{name}_bias"][part] += share @ scores
+                    back[rows] += (scores @ weight[part]) * share[:, None]
+
+        blocks = (slice(i, i + ROWS) for i in range(0, len(h), ROWS))
+        predict("class", ((rows, slice(0, len(w["class"])), classes[rows]) for rows in blocks))
+        edges, first = np.searchsorted(classes, np.arange(len(self.first), dtype=classes.dtype)).tolist(), self.first.tolist()
+        groups = ((slice(*edges[c : c + 2]), slice(*first[c : c + 2])) for c in range(len(first) - 2) if edges[c] < edges[c + 1])
+        predict("word", ((rows, part, words[rows] - part.start) for rows, part in groups))
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return out[place], None if grads is None else back[place]
-
-    @staticmethod
-    def _softmax(h, weight, bias, target, grads, name, part):
-        scores = h @ weight + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        rows = np.arange(len(h))
-        picked = scores[rows, target]
-        np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        out = (picked - np.log(total)).astype(np.float64)
-        if grads is None:
-            return out, None
-        scores /= total[:, None]
-        scores[rows, target] -= 1
-        grads[name][:, part] += h.T @ scores
-        grads[f"{name}_bias"][part] += scores.sum(axis=0)
-        return out, scores @ weight.T
+        return out[place], None if grads is None else back.take(place, axis=0)
 
     def train(self, texts: list[np.ndarray]) -> int:
         """One pass over whole texts (arrays of word numbers); returns the number of words read."""
@@ -98,69 +117,124 @@ class GatedModel:
         words = np.pad(words, (0, fill), constant_values=-1).reshape(lanes, length)
         begins = np.pad(begins, (0, fill)).reshape(lanes, length)
         h = np.zeros((lanes, WIDTH), np.float32)
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        # All weights in one row, and their slopes in another.
+        weights = np.concatenate([v.ravel() for v in self.weights.values()])
+        self.weights = self._named(weights)
+        slopes, mean, square = (np.zeros_like(weights) for _ in range(3))
+        grads = self._named(slopes)
+        # Kept from window to window, as new memory costs time.
+        room = np.empty((6, WINDOW, lanes, WIDTH), h.dtype)
         for n, at in enumerate(range(0, length, WINDOW), 1):
-            h, grads = self._window(h, words[:, at : at + WINDOW], begins[:, at : at + WINDOW])
-            for k, g in grads.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= (RATE / (1 - 0.9**n)) * mean[k] / (np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6)
+            slopes[:] = 0
+            h, _ = self._window(h, words[:, at : at + WINDOW], begins[:, at : at + WINDOW], grads, room)
+            # Adam, with sums in place of means.
+            scale = 0.1 / np.sqrt(1 - 0.99**n)
+            rate, least = float(0.1 * RATE / (1 - 0.9**n) / scale), float(1e-6 / scale)
+            for i in range(0, len(weights), BLOCK):
+                w, g, m, s = (v[i : i + BLOCK] for v in (weights, slopes, mean, square))
+                if g @ g > CLIP * CLIP:
+                    np.clip(g, -CLIP, CLIP, out=g)
+                m *= 0.9
+                m += g
+                g *= g
+                s *= 0.99
+                s += g
+                np.sqrt(s, out=g)
+                g += least
+                np.divide(m, g, out=g)
+                g *= rate
+                w -= g
         return read
 
-    def _window(self, h, words, begins):
-        kept = []
-        real = words.T.ravel() >= 0
+    def _named(self, row: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of one long row in the shapes of the weights."""
+        ends = np.cumsum([v.size for v in self.weights.values()])[:-1]
+        return {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), np.split(row, ends))}
+
+    def _window(self, h, words, begins, grads=None, room=None):
+        """Read a window; returns the last state and the slopes of the mean loss, added to `grads` if given."""
+        grads = grads or {k: np.zeros_like(v) for k, v in self.weights.items()}
+        room = np.empty((6, WINDOW, *h.shape), h.dtype) if room is None else room
+        words, goes_on = words.T, (~begins.T[:, :, None]).astype(h.dtype)
+        real = words.ravel() >= 0
         words = np.maximum(words, 0)
-        for t in range(words.shape[1]):
-            h, saved = self.step(h * ~begins[:, t, None], words[:, t])
-            kept.append(saved)
-        before, z, r, new, a = (np.stack(part) for part in zip(*kept))
-        grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        states, slopes = before.reshape(-1, WIDTH), np.zeros_like(before)
-        slopes.reshape(-1, WIDTH)[real] = self.log_probs(states[real], words.T.ravel()[real], grads)[1]
-        # How far a change of the state comes from the candidate and from each gate.
-        by_new = (1 - z) * (1 - new * new)
-        by_z, by_r = (before - new) * z * (1 - z), by_new * a * r * (1 - r)
-        dh, dn = np.zeros_like(h), np.empty_like(before)
-        back = np.empty((*z.shape[:2], 3 * WIDTH), h.dtype)
-        for t in reversed(range(len(kept))):
-            dn[t] = dh * by_new[t]
-            back[t] = np.concatenate([dh * by_z[t], dh * by_r[t], dn[t] * r[t]], axis=1)
-            dh = (dh * z[t] + back[t] @ self.weights["h"].T + slopes[t]) * ~begins[:, t, None]
-        grads["h"] += states.T @ back.reshape(-1, 3 * WIDTH)
-        # A word's own weights reach the candidate past the reset gate.
-        back[..., 2 * WIDTH :] = dn
-        order = np.argsort(words.T.ravel(), kind="stable")
-        numbers, first = np.unique(words.T.ravel()[order], return_index=True)
-        grads["x"][numbers] = np.add.reduceat(back.reshape(-1, 3 * WIDTH)[order], first, axis=0)
-        for g in grads.values():
-            g /= max(1, real.sum())
-            np.clip(g, -CLIP, CLIP, out=g)
+        # How far a change of the state comes from each gate, the candidate's recurrent part and the candidate.
+        before, keep, by_z, by_r, by_a, by_new = room[:, : len(words)]
+        for t in range(len(words)):
+            h, (before[t], keep[t], r, new, a) = self.step(h * goes_on[t], words[t])
+            change = 1 - keep[t]
+            np.subtract(before[t], new, out=by_z[t])
+            by_z[t] *= keep[t]
+            by_z[t] *= change
+            new *= new
+            np.subtract(1, new, out=by_new[t])
+            by_new[t] *= change
+            np.multiply(by_new[t], r, out=by_a[t])
+            np.multiply(by_a[t], a, out=by_r[t])
+            by_r[t] *= 1 - r
+        states, words = before.reshape(-1, WIDTH), words.ravel()
+        slopes = np.zeros_like(before)
+        slopes.reshape(-1, WIDTH)[real] = self.log_probs(states[real], words[real], grads)[1]
+        dh, weight = np.zeros_like(h), np.ascontiguousarray(self.weights["h"].T)
+        back = np.empty((len(words), 3 * WIDTH), h.dtype)
+        for t in reversed(range(len(before))):
+            rows = back[t * len(h) : (t + 1) * len(h)]
+            for i, by in enumerate((by_z, by_r, by_a)):
+                np.multiply(by[t], dh, out=rows[:, i * WIDTH : (i + 1) * WIDTH])
+            by_new[t] *= dh
+            dh *= keep[t]
+            dh += rows @ weight
+            dh += slopes[t]
+            dh *= goes_on[t]
+            grads["h"] += before[t].T @ rows
+            # A word's own weights reach the candidate past the reset gate.
+            rows[:, 2 * WIDTH :] = by_new[t]
+        self._sum_by_word(words, back, grads["x"])
         return h, grads
 
+    def _sum_by_word(self, words, rows, sums):
+        """Write the sum of each word's rows to its place in `sums`."""
+        # Short integers sort faster.
+        order = np.argsort(words.astype(np.uint16) if len(self.class_of) <= 1 << 16 else words, kind="stable")
+        first = np.flatnonzero(np.diff(words[order], prepend=-1))
+        count = np.diff(first, append=len(words))
+        often = count > OFTEN
+        for begin, n in zip(first[often].tolist(), count[often].tolist()):
+            sums[words[order[begin]]] = rows.take(order[begin : begin + n], axis=0).sum(axis=0)
+        # Of all other words the first rows, then the second ones, and so on.
+        for i in range(OFTEN):
+            some = order[first[~often & (count > i)] + i]
+            sums[words[some]] += rows.take(some, axis=0)
+
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text (at least one word each)."""
+        result = np.empty(len(texts))
+        # Texts of similar length go together.
+        order = np.argsort([-len(t) for t in texts], kind="stable")
+        for at in range(0, len(order), SCORED):
+            some = order[at : at + SCORED]
+            result[some] = self._score_sorted([texts[i] for i in some])
+        return result
+
+    def _score_sorted(self, texts: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(t) for t in texts])
-        order = np.argsort(-sizes, kind="stable")
         total, h = np.zeros(len(texts)), np.zeros((len(texts), WIDTH), np.float32)
-        for at in range(0, int(sizes.max(initial=0)), WINDOW):
+        states, read, rows, held = [], [], [], 0
+        for at in range(0, int(sizes[0]), WINDOW):
             n = int((sizes > at).sum())
             words = np.full((WINDOW, n), -1)
-            for row, i in enumerate(order[:n]):
-                part = texts[i][at : at + WINDOW]
+            for row, text in enumerate(texts[:n]):
+                part = text[at : at + WINDOW]
                 words[: len(part), row] = part
-            states, read, rows = [], [], []
-            for t in range(WINDOW):
-                # Texts are sorted by length, so those that go on come first.
-                m = int((words[t] >= 0).sum())
-                if not m:
-                    break
-                states.append(h[:m].copy())
-                read.append(words[t, :m])
+            # Texts are sorted by length, so those that go on come first.
+            for some, m in zip(words[: sizes[0] - at], (words >= 0).sum(axis=1).tolist()):
+                states.append(h[:m])
+                read.append(some[:m])
                 rows.append(np.arange(m))
-                h[:m], _ = self.step(h[:m], words[t, :m])
-            total[:n] += np.bincount(np.concatenate(rows), self.log_probs(np.concatenate(states), np.concatenate(read))[0], n)
-        result = np.empty(len(texts))
-        result[order] = total
-        return result
+                h, _ = self.step(h[:m], some[:m])
+                held += m
+            if held >= WINDOW * SCORED // 2 or at + WINDOW >= sizes[0]:
+                found, _ = self.log_probs(np.concatenate(states), np.concatenate(read))
+                total += np.bincount(np.concatenate(rows), found, len(total))
+                states, read, rows, held = [], [], [], 0
+        return total
